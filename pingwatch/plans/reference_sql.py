@@ -396,3 +396,29 @@ SELECT id AS bus_id, cidade, codigo_cidade, adaptado, agencia, codigo_linha AS l
        atualizado_em AS updated_at, recebido_em
 FROM pings
 """
+
+DAILY_LINE_PROFILE_SQL = f"""
+SELECT codigo_linha AS line_code, {_utc_date('atualizado_em')} AS report_date, count(*) AS total_rows,
+       count(*) FILTER (WHERE velocidade = 0) AS zero_rows,
+       count(*) FILTER (WHERE velocidade IS NULL) AS null_rows,
+       {_pct('count(*) FILTER (WHERE velocidade = 0)', 'count(*)')} AS percent_zero,
+       {_pct('count(*) FILTER (WHERE velocidade IS NULL)', 'count(*)')} AS percent_null
+FROM pings WHERE atualizado_em IS NOT NULL GROUP BY 1, 2
+"""
+
+# Headline figures of every check, in the order the checks run.
+_CHECK_FIGURES = (
+    ("zero", ZERO_SPEED_SUMMARY_SQL, ("avg_percent_zero", "lines_over_threshold", "percent_lines_over_threshold")),
+    ("null", NULL_SPEED_SUMMARY_SQL, ("total_lines", "all_null_lines", "percent_all_null", "no_null_lines",
+                                      "percent_no_null", "partly_null_lines", "percent_partly_null")),
+    ("duplicates", DUPLICATE_RATE_SQL, ("total_rows", "distinct_rows", "percent_duplicates")),
+    ("domain", SPEED_DOMAIN_SQL, ("total_valid", "above_110", "percent_above_110", "above_140", "percent_above_140")),
+    ("interval", AVG_INTERVAL_OVERALL_SQL, ("overall_avg_seconds",)),
+    ("gaps", GAP_METRICS_GLOBAL_SQL, ("total_intervals", "total_gaps", "total_gap_seconds", "gap_rate")),
+)
+
+ALL_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{check}' AS check_name, '{metric}' AS metric, CAST({metric} AS DOUBLE) AS value FROM ({sql})"
+    for check, sql, metrics in _CHECK_FIGURES
+    for metric in metrics
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from pingwatch.plans import jobs, quality
+from pingwatch.plans import all_checks, jobs, profiles, quality
 from pingwatch.plans import reference_sql as R
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (quality.hourly_interval_profile, R.HOURLY_INTERVAL_PROFILE_SQL),
     (quality.silent_at_end_buses, R.SILENT_AT_END_BUSES_SQL),
     (quality.map_columns_to_roles, R.MAP_COLUMNS_TO_ROLES_SQL),
+    (all_checks.all_checks_run, R.ALL_CHECKS_SQL),
+    (profiles.daily_line_profile_upsert, R.DAILY_LINE_PROFILE_SQL),
 ]
 
 
