@@ -26,6 +26,11 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# On read, an unquoted empty field stands for NULL and a quoted one ("") for
+# the empty string. Spark maps a field equal to ``nullValue`` to NULL after
+# parsing, so the reader's ``nullValue`` is a marker no written value can
+# take, which the parser substitutes for unquoted empty fields only.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
 
 
 class ProfileKindError(ValueError):
@@ -62,10 +67,10 @@ def read_profile(spark: SparkSession, path: str, kind: str) -> DataFrame:
     by position.
     """
     schema = profile_schema(kind)
-    header = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path).columns
+    header = spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path).columns
     if header != schema.fieldNames():
         raise ProfileKindError(f"{path} holds columns {header}, not a {kind!r} profile {schema.fieldNames()}")
-    return spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
+    return spark.read.options(**_CSV_READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
 
 
 def write_metrics(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -78,7 +83,7 @@ def write_metrics(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_metrics(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 # Report layouts: (label, column, format); format is "raw", "2dp" or "count".
