@@ -45,12 +45,13 @@ def gap_thresholds(intervals: Intervals, k: float = GAP_MULTIPLIER, include_null
 
 def _thresholds_by_bucket(intervals: Intervals, stats: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Attach each bus's statistics to every one of its buckets (0 for light buses)."""
-    hb = intervals.heavy_buckets
-    joined = stats.join(F.broadcast(hb), stats["bus_id"].eqNullSafe(hb["bus_id"]), "left")
+    hb = intervals.heavy_buckets.select(F.col("bus_id").alias("_hb_bus"), F.col("bucket").alias("_hb_bucket"))
+    hb = F.broadcast(hb) if intervals.broadcast_buckets else hb
+    joined = stats.join(hb, F.col("bus_id").eqNullSafe(F.col("_hb_bus")), "left")
     return joined.select(
-        stats["bus_id"],
-        F.coalesce(hb["bucket"], F.lit(0).cast("long")).alias("bucket"),
-        *[stats[c] for c in columns],
+        "bus_id",
+        F.coalesce(F.col("_hb_bucket"), F.lit(0).cast("long")).alias("bucket"),
+        *columns,
     )
 
 

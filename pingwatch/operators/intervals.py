@@ -63,6 +63,8 @@ class Intervals:
     rows: DataFrame
     heavy_buckets: DataFrame
     keys: DataFrame
+    # Whether ``heavy_buckets`` has a proven size bound (distinct keys / heavy_rows) and may be broadcast.
+    broadcast_buckets: bool = True
 
 
 def timed_keys(

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pingwatch.operators import accuracy, completeness, consistency, gaps, temporal
 from pingwatch.operators.intervals import weighted_intervals
 from pingwatch.plans.feeds import pings
-from pingwatch.session import stable_output
+from pingwatch.session import path_exists, stable_output
 from pingwatch.sources.sinks import write_metrics, write_report
 
 FIGURES_SCHEMA = StructType(
@@ -31,14 +31,6 @@ FIGURES_SCHEMA = StructType(
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly distributed) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def figures(summary: DataFrame, check: str, metrics: list[str]) -> DataFrame:
     """Unpivot a one-row summary into ``check_name, metric, value`` rows."""
     stacked = F.array(
