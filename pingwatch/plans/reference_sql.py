@@ -125,6 +125,11 @@ SELECT bus_id, avg(time_diff) AS avg_seconds, {_hhmmss('avg(time_diff)')} AS avg
 FROM intervals GROUP BY bus_id
 """
 
+AVG_INTERVAL_TEXT_SQL = f"""
+WITH {INTERVALS_CTE}
+SELECT bus_id, {_hhmmss('avg(time_diff)')} AS avg_interval FROM intervals GROUP BY bus_id
+"""
+
 GAP_METRICS_BY_BUS_SQL = f"""
 WITH {INTERVALS_CTE}
 SELECT bus_id, total_intervals, total_gaps, total_gap_seconds, gap_rate FROM per_bus_gaps

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from pingwatch.plans import all_checks, jobs, profiles, quality
+from pingwatch.plans import all_checks, jobs, profiles, quality, storage
 from pingwatch.plans import reference_sql as R
 
 CASES = [
@@ -60,3 +60,16 @@ CASES = [
 def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
     data_dir = str(data_root / scale)
     assert_same_rows(query(spark, data_dir), duck(data_dir), sql)
+
+
+STORED = [
+    (storage.stored_null_profile, R.NULL_SPEED_BY_LINE_SQL),
+    (storage.stored_zero_profile, R.ZERO_SPEED_BY_LINE_SQL),
+    (storage.overwritten_interval_metrics, R.AVG_INTERVAL_TEXT_SQL),
+    (storage.new_gap_metrics, R.GAP_METRICS_BY_BUS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", STORED, ids=[c[0].__name__ for c in STORED])
+def test_stored_results_match_reference_sql(spark, odd_dir, query, sql):
+    assert_same_rows(query(spark, odd_dir), duck(odd_dir), sql)
