@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingwatch.operators import accuracy, completeness, consistency, gaps, scorecards, silences, temporal
+from pingwatch.operators import accuracy, completeness, consistency, gaps, learned, scorecards, silences, temporal
 from pingwatch.operators.approx import (
     approx_distinct_buses_by_line as _approx_distinct,
     approx_fleet_interval_quantiles as _approx_fleet,
@@ -282,3 +282,16 @@ def cross_feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_columns_to_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operator A's feed with its columns renamed to roles by its role map."""
     return pings(spark, data_dir)
+
+
+# Learned --------------------------------------------------------------------
+
+
+def learned_reporting_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals unusual for their line and hour, by a robust model learned from the feed."""
+    return learned.reporting_anomalies(_intervals(spark, data_dir, label="line_code"))
+
+
+def learned_speed_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's speed scored against its line-hour model and its previous report's position."""
+    return learned.speed_plausibility(pings(spark, data_dir))
