@@ -14,11 +14,11 @@ millions of times, can hold a large share of all rows. This module therefore
 1. collapses repeated ``(bus, time)`` keys into one row with a ``copies``
    count before anything is shuffled by bus (map-side partial aggregation, so
    a flood of identical copies never reaches one task);
-2. splits every *heavy* bus (more than ``heavy_rows`` distinct times) into
-   time buckets of about ``bucket_rows`` distinct times each; light buses
-   keep a single bucket 0. Heavy buses are found by one aggregate and form a
-   table whose size is bounded by ``distinct keys / heavy_rows``, so it is
-   broadcast safely;
+2. splits every *heavy* bus (more than ``heavy_rows`` timed reports) into
+   time buckets of about ``bucket_rows`` reports each; light buses keep a
+   single bucket 0. Heavy buses are found by one aggregate, run beside the
+   key aggregation, and form a table whose size is bounded by
+   ``rows / heavy_rows``, so it is broadcast safely;
 3. takes the lag inside each ``(bus, bucket)`` window partition. The first
    ping of a bucket gets its predecessor from a *boundary row*: the largest
    time of the bus's previous non-empty bucket, unioned into the bucket
@@ -42,9 +42,9 @@ from pyspark.sql import functions as F
 
 from pingwatch.functions.columns import epoch_seconds
 
-# Buses with more distinct report times than this are split into time buckets.
+# Buses with more timed reports than this are split into time buckets.
 HEAVY_ROWS = 1_000_000
-# Target number of distinct report times per bucket of a heavy bus.
+# Target number of reports per bucket of a heavy bus.
 BUCKET_ROWS = 250_000
 
 
@@ -63,7 +63,7 @@ class Intervals:
     rows: DataFrame
     heavy_buckets: DataFrame
     keys: DataFrame
-    # Whether ``heavy_buckets`` has a proven size bound (distinct keys / heavy_rows) and may be broadcast.
+    # Whether ``heavy_buckets`` has a proven size bound (rows / heavy_rows) and may be broadcast.
     broadcast_buckets: bool = True
 
 
@@ -88,9 +88,15 @@ def timed_keys(
     )
 
 
-def _heavy_buses(keys: DataFrame, heavy_rows: int, bucket_rows: int) -> DataFrame:
+def _heavy_buses(timed: DataFrame, heavy_rows: int, bucket_rows: int) -> DataFrame:
+    """Buses with more than ``heavy_rows`` timed reports, with their bucket width.
+
+    Counted on the raw rows, in a stage independent of the key aggregation so
+    the two run side by side. Which buses are split only shapes the work, never
+    the result.
+    """
     sec = epoch_seconds("updated_at")
-    per_bus = keys.groupBy("bus_id").agg(
+    per_bus = timed.groupBy("bus_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi")
     )
     width = F.greatest(
@@ -120,7 +126,10 @@ def weighted_intervals(
     """
     keys = timed_keys(pings, entity, time, label)
     extra = ["label"] if label is not None else []
-    heavy = _heavy_buses(keys, heavy_rows, bucket_rows)
+    timed = pings.select(F.col(entity).alias("bus_id"), F.col(time).alias("updated_at")).where(
+        F.col("updated_at").isNotNull()
+    )
+    heavy = _heavy_buses(timed, heavy_rows, bucket_rows)
 
     sec = epoch_seconds("updated_at")
     bucket = F.coalesce(F.floor((sec - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long"))

@@ -1,8 +1,10 @@
 """End-to-end jobs: read a feed, measure one quality dimension, store the results.
 
 Each job reads operator A's feed with its declared schema, renames columns by
-the role map, runs the operators as one lazy plan per output, writes its
-outputs and returns the figures as a ``DataFrame``. Output folders default to
+the role map, runs the operators, writes its outputs and returns the figures
+as a ``DataFrame``. A job reads the feed once: its (small) result is stored
+first and every written output and the returned figures derive from the
+stored copy. Output folders default to
 places under the session's output root (see :mod:`pingwatch.session`).
 Profiles chain straight into their summaries in one plan; where a job also
 stores the profile, the summary is computed from the stored copy, reloaded
@@ -12,17 +14,25 @@ with a header check so that a profile of the other kind is rejected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from pingwatch.operators import accuracy, completeness, consistency, gaps, temporal
-from pingwatch.operators.intervals import weighted_intervals
+from pingwatch.functions.columns import hhmmss
+from pingwatch.operators import accuracy, completeness, consistency, gaps
+from pingwatch.operators.intervals import interval_moments, weighted_intervals
 from pingwatch.plans.feeds import pings
 from pingwatch.session import fresh_output, stable_output
 from pingwatch.sources.sinks import read_metrics, read_profile, write_metrics, write_profile, write_report
 
 
-def _text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Compute ``df`` once into Parquet at ``path`` and return the stored copy.
+
+    Jobs derive their written outputs and their returned figures from this
+    copy, so the feed is read once per job however many outputs it has.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def zero_speed_profile_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +70,7 @@ def null_speed_report_job(spark: SparkSession, data_dir: str, output: str | None
 def duplicate_rate_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Share of repeated vehicle-and-timestamp reports, written as a text report."""
     output = output or stable_output(spark, "duplicate_rate", data_dir)
-    summary = completeness.duplicate_rate(pings(spark, data_dir))
+    summary = stored(completeness.duplicate_rate(pings(spark, data_dir)), f"{output}/figures")
     write_report(summary, "duplicates", f"{output}/report")
     return summary
 
@@ -69,6 +79,7 @@ def speed_domain_job(spark: SparkSession, data_dir: str, output: str | None = No
     """Valid speeds above 110 and 140 km/h, written as a text report."""
     output = output or stable_output(spark, "speed_domain", data_dir)
     summary = consistency.speed_domain_summary(consistency.valid_speed_pings(pings(spark, data_dir)))
+    summary = stored(summary, f"{output}/figures")
     write_report(summary, "domain", f"{output}/report")
     return summary
 
@@ -87,11 +98,19 @@ def avg_interval_job(spark: SparkSession, data_dir: str, output: str | None = No
     figures with the numeric mean.
     """
     output = output or stable_output(spark, "avg_interval", data_dir)
-    intervals = weighted_intervals(pings(spark, data_dir))
-    per_bus = temporal.avg_interval_by_bus(intervals)
+    moments = interval_moments(weighted_intervals(pings(spark, data_dir)).rows, ["bus_id"])
+    per_bus = stored(
+        moments.select(
+            "bus_id", "total_intervals", "total_seconds", "avg_seconds", hhmmss("avg_seconds").alias("avg_interval")
+        ),
+        f"{output}/per_bus_figures",
+    )
     write_metrics(per_bus.select("bus_id", "avg_interval"), f"{output}/per_bus", mode="overwrite")
-    write_metrics(temporal.avg_interval_overall(intervals).select("overall_avg"), f"{output}/overall", mode="overwrite")
-    return per_bus
+    pooled = per_bus.agg(
+        F.try_divide(F.sum("total_seconds").cast("double"), F.sum("total_intervals")).alias("overall_avg_seconds")
+    )
+    write_metrics(pooled.select(hhmmss("overall_avg_seconds").alias("overall_avg")), f"{output}/overall", mode="overwrite")
+    return per_bus.select("bus_id", "avg_seconds", "avg_interval")
 
 
 GAP_BUS_SCHEMA = StructType(
@@ -114,6 +133,6 @@ def gap_rate_job(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or fresh_output(spark, "gap_rate")
     per_bus = gaps.gap_metrics_by_bus(weighted_intervals(pings(spark, data_dir)))
     write_metrics(per_bus, f"{output}/per_bus", mode="errorifexists")
-    stored = read_metrics(spark, f"{output}/per_bus", GAP_BUS_SCHEMA)
-    write_metrics(gaps.gap_metrics_global(stored), f"{output}/fleet", mode="errorifexists")
-    return stored
+    per_bus_stored = read_metrics(spark, f"{output}/per_bus", GAP_BUS_SCHEMA)
+    write_metrics(gaps.gap_metrics_global(per_bus_stored), f"{output}/fleet", mode="errorifexists")
+    return per_bus_stored

@@ -32,9 +32,19 @@ def read_feed(spark: SparkSession, path: str | list[str], schema: StructType | s
     )
 
 
+_TABLE_SCHEMAS: dict[str, StructType] = {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored under ``data_dir``.
+
+    The schema found in the files' footers is remembered per path, so
+    repeated reads of a table skip schema discovery.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if path not in _TABLE_SCHEMAS:
+        _TABLE_SCHEMAS[path] = spark.read.parquet(path).schema
+    return spark.read.schema(_TABLE_SCHEMAS[path]).parquet(path)
 
 
 def apply_declared_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -45,6 +55,9 @@ def apply_declared_schema(df: DataFrame, schema: StructType) -> DataFrame:
     feed already stored with those types the casts are no-ops.
     """
     names = [f.name for f in schema.fields]
+    current = df.schema
+    if [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     if all(n in df.columns for n in names):
         sources = [F.col(f"`{n}`") for n in names]
     else:
@@ -66,13 +79,14 @@ def map_columns(df: DataFrame, roles: Mapping[str, str]) -> DataFrame:
     skipped. Two output columns with the same name raise ``SchemaError``.
     """
     rename = {}
+    columns = df.columns
     for role, column in roles.items():
-        if column in df.columns:
+        if column in columns:
             if column in rename and rename[column] != role:
                 raise SchemaError(f"column {column!r} is mapped to two roles")
             rename[column] = role
-    out_names = [rename.get(c, c) for c in df.columns]
+    out_names = [rename.get(c, c) for c in columns]
     duplicates = sorted({n for n in out_names if out_names.count(n) > 1})
     if duplicates:
         raise SchemaError(f"renaming would give duplicate columns: {duplicates}")
-    return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, out_names)])
+    return df.toDF(*out_names)
