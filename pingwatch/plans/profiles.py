@@ -1,13 +1,17 @@
 """A stored per-line, per-day speed profile kept current as reports arrive.
 
 Reports arrive in batches by the UTC date they reached the collector
-(``recebido_em``), late reports for earlier days included. After each batch
-every report date it touched is recomputed over all rows received so far and
-written with dynamic partition overwrite into a table partitioned by
-``report_date``: touched dates are replaced, new ones inserted, untouched
-ones left alone. Recomputing a whole touched date gives the same rows as
-recomputing only its touched lines (untouched lines saw no new rows), and
-rerunning a batch rewrites the same partitions with the same rows.
+(``recebido_em``), late reports for earlier days included. The stored table
+keeps counts per ``(line, report date)``, partitioned by report date, and
+each row records the last arrival batch merged into it (``applied_through``).
+
+Merging a batch reads only that batch's rows: its counts per ``(line, report
+date)`` are added to the stored counts of the report dates it touches, and
+those partitions are rewritten with dynamic partition overwrite (untouched
+dates stay as they are). Counts are additive, so this equals recomputing the
+touched keys over everything received so far, without rescanning earlier
+arrivals. A partition whose rows already record this batch is left alone, so
+rerunning a batch, or resuming one that stopped part way, changes nothing.
 """
 
 from __future__ import annotations
@@ -20,20 +24,18 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from pingwatch.functions.columns import pct, utc_date
 from pingwatch.plans.feeds import pings
-from pingwatch.session import stable_output
+from pingwatch.session import path_exists, stable_output
 
-PROFILE_SCHEMA = StructType(
+STORED_SCHEMA = StructType(
     [
         StructField("line_code", StringType(), True),
         StructField("total_rows", LongType(), True),
         StructField("zero_rows", LongType(), True),
         StructField("null_rows", LongType(), True),
-        StructField("percent_zero", DoubleType(), True),
-        StructField("percent_null", DoubleType(), True),
+        StructField("applied_through", DateType(), True),
         StructField("report_date", DateType(), True),
     ]
 )
-COLUMNS = ["line_code", "report_date", "total_rows", "zero_rows", "null_rows", "percent_zero", "percent_null"]
 
 
 def arrivals(feed: DataFrame, received: str = "recebido_em") -> DataFrame:
@@ -46,32 +48,57 @@ def arrivals(feed: DataFrame, received: str = "recebido_em") -> DataFrame:
     )
 
 
-def profile_for_dates(rows: DataFrame) -> DataFrame:
-    """Per line and report date: totals, zero and missing speeds, with shares."""
+def batch_counts(rows: DataFrame, arrival_date: dt.date) -> DataFrame:
+    """Counts of one arrival batch per ``(line, report date)``."""
     v = F.col("bus_speed")
-    agg = rows.groupBy("line_code", "report_date").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(v == F.lit(0.0)).alias("zero_rows"),
-        F.count_if(v.isNull()).alias("null_rows"),
-    )
-    return agg.select(
-        "line_code",
-        "total_rows",
-        "zero_rows",
-        "null_rows",
-        pct("zero_rows", "total_rows").alias("percent_zero"),
-        pct("null_rows", "total_rows").alias("percent_null"),
-        "report_date",
+    return (
+        rows.where(F.col("arrival_date") == F.lit(arrival_date))
+        .groupBy("line_code", "report_date")
+        .agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(v == F.lit(0.0)).alias("zero_rows"),
+            F.count_if(v.isNull()).alias("null_rows"),
+        )
     )
 
 
-def upsert_batch(rows: DataFrame, arrival_date: dt.date, table: str) -> None:
-    """Recompute the report dates touched by one arrival date and overwrite just those partitions."""
-    received = rows.where(F.col("arrival_date") <= F.lit(arrival_date))
-    touched = rows.where(F.col("arrival_date") == F.lit(arrival_date)).select("report_date").distinct()
-    recomputed = profile_for_dates(received.join(F.broadcast(touched), "report_date", "left_semi"))
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    if path_exists(spark, table):
+        return spark.read.schema(STORED_SCHEMA).parquet(table)
+    return spark.createDataFrame([], STORED_SCHEMA)
+
+
+def merge_batch(spark: SparkSession, rows: DataFrame, arrival_date: dt.date, table: str) -> None:
+    """Add one arrival batch's counts into the report dates it touches."""
+    delta = batch_counts(rows, arrival_date)
+    touched = delta.select("report_date").distinct()
+    old = _stored(spark, table).join(F.broadcast(touched), "report_date", "left_semi")
+    done = old.where(F.col("applied_through") >= F.lit(arrival_date)).select("report_date").distinct()
+    old = old.join(F.broadcast(done), "report_date", "left_anti")
+    delta = delta.join(F.broadcast(done), "report_date", "left_anti")
+    o = old.select(
+        F.col("line_code").alias("_oline"),
+        F.col("report_date").alias("_odate"),
+        F.col("total_rows").alias("_ot"),
+        F.col("zero_rows").alias("_oz"),
+        F.col("null_rows").alias("_on"),
+    )
+    merged = delta.join(
+        o, delta["line_code"].eqNullSafe(o["_oline"]) & (delta["report_date"] == o["_odate"]), "full"
+    ).select(
+        F.coalesce("line_code", "_oline").alias("line_code"),
+        (F.coalesce("total_rows", F.lit(0)) + F.coalesce("_ot", F.lit(0))).cast("long").alias("total_rows"),
+        (F.coalesce("zero_rows", F.lit(0)) + F.coalesce("_oz", F.lit(0))).cast("long").alias("zero_rows"),
+        (F.coalesce("null_rows", F.lit(0)) + F.coalesce("_on", F.lit(0))).cast("long").alias("null_rows"),
+        F.lit(arrival_date).alias("applied_through"),
+        F.coalesce("report_date", "_odate").alias("report_date"),
+    )
+    # The new partitions replace the ones they were computed from, so stage them first.
+    staged = f"{table}-staged/{arrival_date.isoformat()}"
+    merged.write.mode("overwrite").parquet(staged)
     (
-        recomputed.write.mode("overwrite")
+        spark.read.schema(STORED_SCHEMA).parquet(staged)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")
         .parquet(table)
@@ -83,12 +110,25 @@ def arrival_dates(rows: DataFrame) -> list[dt.date]:
     return [r.arrival_date for r in rows.select("arrival_date").distinct().orderBy("arrival_date").collect()]
 
 
+def stored_profile(spark: SparkSession, table: str) -> DataFrame:
+    """The profile as stored: counts with their shares, per line and report date."""
+    return _stored(spark, table).select(
+        "line_code",
+        "report_date",
+        "total_rows",
+        "zero_rows",
+        "null_rows",
+        pct("zero_rows", "total_rows").alias("percent_zero"),
+        pct("null_rows", "total_rows").alias("percent_null"),
+    )
+
+
 def run_upserts(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
-    """Process every arrival-date batch in order, then return the stored profile."""
+    """Merge every arrival-date batch in order, then return the stored profile."""
     rows = arrivals(feed)
     for day in arrival_dates(rows):
-        upsert_batch(rows, day, table)
-    return spark.read.schema(PROFILE_SCHEMA).parquet(table).select(*COLUMNS)
+        merge_batch(spark, rows, day, table)
+    return stored_profile(spark, table)
 
 
 def daily_line_profile_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
