@@ -427,3 +427,123 @@ ALL_CHECKS_SQL = "\nUNION ALL\n".join(
     for check, sql, metrics in _CHECK_FIGURES
     for metric in metrics
 )
+
+
+# ---- Operator B's raw CSV lines -------------------------------------------------
+
+_FEED_B_SPEC = "feed_schema WHERE feed = 'b' AND trim(spec) <> ''"
+_ISO_TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _field(i: int) -> str:
+    raw = f"f[{i}]"
+    inner = f"CASE WHEN {raw} LIKE '\"%\"' AND length({raw}) >= 2 THEN replace({raw}[2:-2], '\"\"', '\"') ELSE {raw} END"
+    return f"NULLIF({inner}, '')"
+
+
+def _typed(text: str, kind: str) -> str:
+    if kind == "string":
+        return text
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+    if kind == "double":
+        return (f"CASE WHEN {text} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+                f"WHEN regexp_full_match({text}, '{_NUMBER}') THEN TRY_CAST({text} AS DOUBLE) END")
+    if kind == "boolean":
+        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if kind == "timestamp":
+        zoned = (f"CASE WHEN regexp_matches({text}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
+                 f"THEN {text} ELSE {text} || '+00:00' END")
+        return f"CASE WHEN regexp_full_match({text}, '{_ISO_TS}') THEN TRY_CAST({zoned} AS TIMESTAMPTZ) END"
+    raise ValueError(kind)
+
+
+# Operator B's declared columns, in order, with their types (feed b of feed_schema).
+FEED_B_COLUMNS = (
+    ("veh_code", "string"), ("route_no", "string"), ("route_dir", "int"), ("speed_kmh", "double"),
+    ("gps_lat", "double"), ("gps_lon", "double"), ("accessible", "boolean"), ("event_time", "timestamp"),
+)
+
+FEED_B_LINES_CTE = f"""
+header AS (SELECT string_agg(trim(split_part(spec, ':', 1)), ',' ORDER BY line_no) AS h FROM {_FEED_B_SPEC}),
+cleaned AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', '') AS t
+  FROM feed_lines
+),
+data_lines AS (
+  SELECT c.*, regexp_extract_all(',' || c.t, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f
+  FROM cleaned c, header
+  WHERE c.line_no <> 1 AND trim(c.t) <> '' AND c.t <> header.h
+),
+typed AS (
+  SELECT {', '.join(f"{_typed(_field(i + 1), kind)} AS {name}" for i, (name, kind) in enumerate(FEED_B_COLUMNS))},
+         file_name, line_no, line, f
+  FROM data_lines
+)"""
+
+READ_FEED_CSV_SQL = f"""
+WITH {FEED_B_LINES_CTE}
+SELECT {', '.join(name for name, _ in FEED_B_COLUMNS)}, file_name, line_no FROM typed
+"""
+
+CSV_FEED_MALFORMED_LINES_SQL = f"""
+WITH {FEED_B_LINES_CTE},
+checked AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN len(f) <> {len(FEED_B_COLUMNS)} THEN 'field_count'
+              ELSE concat_ws(',', {', '.join(
+                  f"CASE WHEN {_field(i + 1)} IS NOT NULL AND {name} IS NULL THEN '{name}' END"
+                  for i, (name, kind) in enumerate(FEED_B_COLUMNS) if kind != 'string')}) END AS reason
+  FROM typed
+)
+SELECT file_name, line_no, line, reason FROM checked WHERE reason <> ''
+"""
+
+CSV_FEED_INGEST_SQL = f"""
+WITH {FEED_B_LINES_CTE}
+SELECT veh_code AS bus_id, route_no AS line_code, route_dir AS line_direction, speed_kmh AS bus_speed,
+       gps_lat, gps_lon, accessible, event_time AS updated_at, file_name, line_no,
+       {_utc_date('event_time')} AS report_date
+FROM typed
+"""
+
+
+def _feed_headline(feed: str, source: str) -> str:
+    """Headline figures of one feed given as a relation with role-named columns."""
+    return f"""
+SELECT '{feed}' AS feed, r.total_rows, r.percent_null_speed, r.percent_zero_speed, r.percent_duplicates,
+       r.percent_above_110, g.total_intervals, g.total_gaps, g.gap_rate
+FROM (
+  SELECT count(*) AS total_rows,
+         {_pct('count(*) FILTER (WHERE bus_speed IS NULL)', 'count(*)')} AS percent_null_speed,
+         {_pct('count(*) FILTER (WHERE bus_speed = 0)', 'count(*)')} AS percent_zero_speed,
+         {_pct('count(*) - (SELECT count(*) FROM (SELECT DISTINCT bus_id, updated_at FROM ' + source + '))', 'count(*)')}
+             AS percent_duplicates,
+         {_pct('count(*) FILTER (WHERE bus_speed >= 0 AND bus_speed > 110)', 'count(*) FILTER (WHERE bus_speed >= 0)')}
+             AS percent_above_110
+  FROM {source}
+) r,
+(
+  WITH l AS (SELECT bus_id, updated_at AS t, lag(updated_at) OVER (PARTITION BY bus_id ORDER BY updated_at) AS p
+             FROM {source} WHERE updated_at IS NOT NULL),
+  i AS (SELECT bus_id, {_sec('t')} - {_sec('p')} AS d FROM l WHERE p IS NOT NULL AND bus_id IS NOT NULL),
+  s AS (SELECT bus_id, avg(d) + 3 * stddev_samp(d) AS thr FROM i GROUP BY bus_id)
+  SELECT count(*) AS total_intervals,
+         CAST(sum(CASE WHEN i.d > s.thr THEN 1 ELSE 0 END) AS BIGINT) AS total_gaps,
+         CASE WHEN count(*) = 0 THEN NULL
+              ELSE CAST(sum(CASE WHEN i.d > s.thr THEN 1 ELSE 0 END) AS DOUBLE) / count(*) END AS gap_rate
+  FROM i JOIN s ON i.bus_id = s.bus_id
+) g
+"""
+
+
+CROSS_FEED_QUALITY_SQL = f"""
+WITH {FEED_B_LINES_CTE},
+feed_a AS (SELECT id AS bus_id, velocidade AS bus_speed, atualizado_em AS updated_at FROM pings),
+feed_b AS (SELECT veh_code AS bus_id, speed_kmh AS bus_speed, event_time AS updated_at FROM typed)
+{_feed_headline('a', 'feed_a')}
+UNION ALL
+{_feed_headline('b', 'feed_b')}
+"""

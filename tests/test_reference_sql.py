@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from pingwatch.plans import all_checks, jobs, profiles, quality, storage
+from pingwatch.plans import all_checks, ingest, jobs, profiles, quality, storage
 from pingwatch.plans import reference_sql as R
 
 CASES = [
@@ -52,6 +52,10 @@ CASES = [
     (quality.map_columns_to_roles, R.MAP_COLUMNS_TO_ROLES_SQL),
     (all_checks.all_checks_run, R.ALL_CHECKS_SQL),
     (profiles.daily_line_profile_upsert, R.DAILY_LINE_PROFILE_SQL),
+    (ingest.read_feed_csv, R.READ_FEED_CSV_SQL),
+    (ingest.csv_feed_malformed_lines, R.CSV_FEED_MALFORMED_LINES_SQL),
+    (ingest.csv_feed_ingest_job, R.CSV_FEED_INGEST_SQL),
+    (quality.cross_feed_quality_summary, R.CROSS_FEED_QUALITY_SQL),
 ]
 
 
