@@ -547,3 +547,26 @@ feed_b AS (SELECT veh_code AS bus_id, speed_kmh AS bus_speed, event_time AS upda
 UNION ALL
 {_feed_headline('b', 'feed_b')}
 """
+
+
+# ---- Streaming results (their final state over the whole table) ---------------
+
+SILENCE_ALERTS_SQL = f"""
+WITH l AS (SELECT id, atualizado_em AS t, lag(atualizado_em) OVER (PARTITION BY id ORDER BY atualizado_em) AS p
+           FROM pings WHERE atualizado_em IS NOT NULL AND id IS NOT NULL)
+SELECT id AS bus_id, p AS silent_from, t AS silent_until, {_sec('t')} - {_sec('p')} AS silent_seconds
+FROM l WHERE p IS NOT NULL AND {_sec('t')} - {_sec('p')} > 1800
+"""
+
+LINE_QUALITY_WINDOWS_SQL = f"""
+WITH r AS (
+  SELECT codigo_linha AS line_code, velocidade AS v, recebido_em,
+         to_timestamp((epoch_us(atualizado_em) // 300000000) * 300) AS window_start
+  FROM pings WHERE atualizado_em IS NOT NULL)
+SELECT line_code, window_start, count(*) AS total_rows,
+       count(*) FILTER (WHERE v = 0) AS zero_rows, count(*) FILTER (WHERE v IS NULL) AS null_rows,
+       {_pct('count(*) FILTER (WHERE v = 0)', 'count(*)')} AS percent_zero,
+       {_pct('count(*) FILTER (WHERE v IS NULL)', 'count(*)')} AS percent_null
+FROM r WHERE epoch_us(recebido_em) <= epoch_us(window_start) + 900000000
+GROUP BY line_code, window_start
+"""
