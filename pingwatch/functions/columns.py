@@ -54,18 +54,3 @@ def hhmmss(seconds: Column | str) -> Column:
         F.pmod(s, F.lit(60)),
     )
     return F.when(s.isNotNull(), text)
-
-
-def count_where(condition: Column) -> Column:
-    """Number of rows where ``condition`` is true; never NULL (0 on no rows)."""
-    return F.count_if(condition)
-
-
-def flag(condition: Column) -> Column:
-    """0/1 integer flag that is 0, not NULL, when the condition is NULL."""
-    return F.when(condition, F.lit(1)).otherwise(F.lit(0))
-
-
-def greater_than(value: Column, limit) -> Column:
-    """``value > limit`` where NaN counts as greater than every number (Spark's ordering)."""
-    return value > F.lit(limit)

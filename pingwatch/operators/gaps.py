@@ -114,10 +114,3 @@ def gap_metrics_global(per_bus: DataFrame) -> DataFrame:
         F.sum("total_gap_seconds").cast("long").alias("total_gap_seconds"),
     )
     return agg.withColumn("gap_rate", ratio("total_gaps", "total_intervals"))
-
-
-def gap_rows(flagged: DataFrame) -> DataFrame:
-    """The gap intervals themselves (gaps are steps between distinct times, so weight 1)."""
-    return flagged.where(F.col("is_gap") == 1).select(
-        "bus_id", "bucket", "prev_time", "updated_at", "time_diff", "gap_threshold"
-    )

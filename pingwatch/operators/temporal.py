@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingwatch.functions.columns import epoch_seconds, hhmmss, pct, utc_date, utc_hour
+from pingwatch.functions.columns import epoch_seconds, hhmmss, pct, utc_hour
 from pingwatch.operators.intervals import Intervals
 
 # Interval histogram buckets: (label, lowest whole second, highest or None for open-ended).
@@ -146,8 +146,3 @@ def late_arrival_profile(
         "ahead_rows",
         "max_delay_seconds",
     )
-
-
-def interval_date(col: str = "updated_at"):
-    """UTC date an interval belongs to (that of its later ping)."""
-    return utc_date(col)

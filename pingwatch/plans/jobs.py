@@ -87,7 +87,6 @@ def speed_domain_job(spark: SparkSession, data_dir: str, output: str | None = No
 AVG_INTERVAL_SCHEMA = StructType(
     [StructField("bus_id", StringType(), True), StructField("avg_interval", StringType(), True)]
 )
-OVERALL_INTERVAL_SCHEMA = StructType([StructField("overall_avg", StringType(), True)])
 
 
 def avg_interval_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
