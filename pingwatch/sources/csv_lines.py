@@ -41,14 +41,19 @@ def clean_line(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Array of raw fields (quotes kept) of a CSV line."""
-    return F.split(text, FIELD_SPLIT, -1)
+    """Array of raw fields (quotes kept) of a CSV line.
+
+    Lines without a double quote take the plain single-character split; only
+    lines with quotes need the quote-aware pattern.
+    """
+    return F.when(F.instr(text, '"') > 0, F.split(text, FIELD_SPLIT, -1)).otherwise(F.split(text, ",", -1))
 
 
 def unquote(field: Column) -> Column:
-    """Field text without surrounding double quotes; empty becomes NULL."""
+    """Field text without surrounding double quotes (a doubled quote inside is one quote); empty becomes NULL."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.when(
-        field.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+        quoted, F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(field)
     return F.when(inner != F.lit(""), inner)
 
@@ -84,14 +89,27 @@ def data_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_feed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One typed row per data line, repeats kept, with ``file_name`` and ``line_no``."""
+def field_texts(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Data lines with each declared field's unquoted text in ``_t0``, ``_t1``, ... and the field count."""
     parsed = data_lines(lines, schema)
-    cols = [
-        typed_value(unquote(F.get(F.col("_fields"), i)), f.dataType).alias(f.name)
-        for i, f in enumerate(schema.fields)
-    ]
-    return parsed.select(*cols, F.col("file_name"), F.col("line_no"))
+    return parsed.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.size("_fields").alias("_count"),
+        *[unquote(F.get(F.col("_fields"), i)).alias(f"_t{i}") for i in range(len(schema.fields))],
+    )
+
+
+def read_feed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One typed row per data line, repeats kept, with ``file_name`` and ``line_no``.
+
+    Field texts are extracted in one projection and typed in the next, so each
+    field is split out and unquoted once.
+    """
+    texts = field_texts(lines, schema)
+    cols = [typed_value(F.col(f"_t{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    return texts.select(*cols, F.col("file_name"), F.col("line_no"))
 
 
 def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -103,15 +121,8 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     once and checked in a second projection, which keeps the generated code
     small.
     """
-    parsed = data_lines(lines, schema)
+    texts = field_texts(lines, schema)
     typed = [(i, f) for i, f in enumerate(schema.fields) if not isinstance(f.dataType, StringType)]
-    texts = parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_fields").alias("_count"),
-        *[unquote(F.get(F.col("_fields"), i)).alias(f"_t{i}") for i, _ in typed],
-    )
     bad = [
         F.when(F.col(f"_t{i}").isNotNull() & typed_value(F.col(f"_t{i}"), f.dataType).isNull(), F.lit(f.name))
         for i, f in typed
