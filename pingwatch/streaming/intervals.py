@@ -1,27 +1,27 @@
 """Reporting intervals kept current as reports stream in, late reports included.
 
-State is keyed by ``(bus, hour bucket of the report time)`` and holds the
-bucket's distinct report times with their copy counts, so no key's state
-grows with a vehicle's whole history; a placeholder id flooding the feed
-spreads over its hours.
-
-Each micro-batch goes through two steps:
-
-1. A stateful step (``applyInPandasWithState``) merges the batch's times into
-   each touched bucket and emits the *changes* to that bucket's intervals as
-   signed rows: an interval split by a late report is retracted (-1) and its
-   two halves added (+1); a repeated time adds 0-second intervals. It also
-   emits the bucket's new first and last time.
-2. ``foreachBatch`` reconciles the intervals that cross bucket boundaries
-   (first time of a bucket against the last time of the bus's previous
-   non-empty bucket) from the stored bucket summaries of the touched buses,
-   and writes all changes, the new summaries and the silence alerts as the
-   batch's partition of three Parquet tables. Rewriting a batch's partition
-   on replay makes every table exactly-once across restarts.
-
-The net intervals are the sum of the changes; readers below turn them into
-intervals, per-bus means, gap metrics (thresholds over each bus's whole
-history) and the current set of silence alerts.
+Two chained streaming queries, each with bounded state per key and an
+exactly-once Parquet file sink:
+
+1. **Bucket stage**, keyed by ``(bus, hour bucket of the report time)``. The
+   state holds the bucket's distinct report times with their copy counts, so
+   no key grows with a vehicle's whole history; a placeholder id flooding
+   the feed spreads over its hours. Each micro-batch merges the new times
+   and emits the *changes* to the bucket's intervals as signed rows: an
+   interval split by a late report is retracted (-1) and its two halves
+   added (+1); a repeated time adds 0-second intervals. It also emits the
+   bucket's first and last time.
+2. **Boundary stage** reads the bucket stage's output as a stream, keyed by
+   bus. Its state is one ``(first, last)`` pair per non-empty hour of the
+   bus, and it emits the signed changes to the intervals that cross bucket
+   boundaries (a bucket's first time against the last time of the previous
+   non-empty bucket). Bucket summaries only widen, so several summaries of
+   one bucket in a batch merge by min and max, in any order.
+
+The current intervals are the sums of the signed rows of both sinks; the
+readers below turn them into intervals, per-bus means, gap metrics
+(thresholds over each bus's whole history) and silence alerts. Restarting
+either query from its checkpoint neither loses nor repeats a change.
 """
 
 from __future__ import annotations
@@ -30,14 +30,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pingwatch.operators.intervals import Intervals, expand_weights
-from pingwatch.session import path_exists
 
 BUCKET_SECONDS = 3600
 ALERT_SECONDS = 1800
@@ -54,18 +53,6 @@ CHANGE_SCHEMA = StructType(
         StructField("change", LongType(), False),
     ]
 )
-CHANGELOG_SCHEMA = StructType(
-    [f for f in CHANGE_SCHEMA.fields if f.name != "kind"] + [StructField("batch_id", LongType(), True)]
-)
-SUMMARY_SCHEMA = StructType(
-    [
-        StructField("bus_id", StringType(), True),
-        StructField("bucket", LongType(), False),
-        StructField("lo", LongType(), False),
-        StructField("hi", LongType(), False),
-        StructField("batch_id", LongType(), True),
-    ]
-)
 
 
 def _rows(kind, bus, bucket, u, p, change) -> pd.DataFrame:
@@ -75,7 +62,7 @@ def _rows(kind, bus, bucket, u, p, change) -> pd.DataFrame:
         {
             "kind": kind,
             "bus_id": bus,
-            "bucket": bucket,
+            "bucket": np.asarray(bucket, dtype="int64") if np.ndim(bucket) else bucket,
             "updated_at": u,
             "prev_time": p,
             "time_diff": np.floor_divide(u, MICROS) - np.floor_divide(p, MICROS),
@@ -123,9 +110,9 @@ def _bucket_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     yield pd.concat(out, ignore_index=True)
 
 
-def interval_changes(stream: DataFrame, entity: str = "id", time: str = "atualizado_em",
-                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Stateful step: signed interval changes within buckets plus bucket summaries, as a stream."""
+def bucket_changes(stream: DataFrame, entity: str = "id", time: str = "atualizado_em",
+                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Bucket stage: signed interval changes within buckets plus bucket summaries, as a stream."""
     prepared = stream.where(F.col(time).isNotNull()).select(
         F.col(entity).alias("bus_id"),
         F.floor(F.unix_seconds(F.col(time)) / F.lit(bucket_seconds)).cast("long").alias("bucket"),
@@ -140,90 +127,90 @@ def interval_changes(stream: DataFrame, entity: str = "id", time: str = "atualiz
     )
 
 
-def _boundaries(summaries: DataFrame) -> DataFrame:
-    w = Window.partitionBy("bus_id").orderBy("bucket")
-    return summaries.select(
-        "bus_id",
-        "bucket",
-        F.col("lo").alias("updated_at"),
-        F.lag("hi").over(w).alias("prev_time"),
-    ).where(F.col("prev_time").isNotNull())
-
-
-def _latest_summaries(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SUMMARY_SCHEMA).drop("batch_id")
-    stored = spark.read.schema(SUMMARY_SCHEMA).parquet(path).where(F.col("batch_id") < F.lit(before_batch))
-    latest = stored.groupBy("bus_id", "bucket").agg(F.max_by(F.struct("lo", "hi"), "batch_id").alias("s"))
-    return latest.select("bus_id", "bucket", F.col("s.lo").alias("lo"), F.col("s.hi").alias("hi"))
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
+def _boundary_pairs(buckets: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> set[tuple[int, int, int]]:
+    """``(bucket, first time, last time of the previous non-empty bucket)`` for consecutive buckets."""
+    return {(int(buckets[i]), int(lo[i]), int(hi[i - 1])) for i in range(1, buckets.size)}
+
+
+def _boundary_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (bus,) = key
+    new = pd.concat(list(batches), ignore_index=True)
+    if new.empty:
+        return
+    if state.exists:
+        old = pd.DataFrame({"bucket": state.get[0], "lo": state.get[1], "hi": state.get[2]})
+    else:
+        old = pd.DataFrame({"bucket": pd.Series(dtype="int64"), "lo": pd.Series(dtype="int64"),
+                            "hi": pd.Series(dtype="int64")})
+    incoming = new.rename(columns={"prev_time": "lo", "updated_at": "hi"})[["bucket", "lo", "hi"]]
+    merged = (
+        pd.concat([old, incoming], ignore_index=True)
+        .groupby("bucket", as_index=False)
+        .agg(lo=("lo", "min"), hi=("hi", "max"))
+        .sort_values("bucket")
+    )
+    before = _boundary_pairs(old["bucket"].to_numpy(), old["lo"].to_numpy(), old["hi"].to_numpy())
+    after = _boundary_pairs(merged["bucket"].to_numpy(), merged["lo"].to_numpy(), merged["hi"].to_numpy())
+    state.update((merged["bucket"].tolist(), merged["lo"].tolist(), merged["hi"].tolist()))
+    removed = sorted(before - after)
+    added = sorted(after - before)
+    if not removed and not added:
+        return
+    rows = removed + added
+    yield _rows(
+        "change",
+        bus,
+        [r[0] for r in rows],
+        [r[1] for r in rows],
+        [r[2] for r in rows],
+        [-1] * len(removed) + [1] * len(added),
     )
 
 
-def reconcile_batch(batch: DataFrame, batch_id: int, output: str, alert_seconds: int = ALERT_SECONDS) -> None:
-    """Second step for one micro-batch: add boundary changes, then store changes, summaries, alerts."""
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        changes = batch.where(F.col("kind") == "change").drop("kind")
-        summaries = batch.where(F.col("kind") == "bucket").select(
-            "bus_id", "bucket", F.col("prev_time").alias("lo"), F.col("updated_at").alias("hi")
-        )
-        touched = summaries.select("bus_id").distinct()
-        old = _latest_summaries(spark, f"{output}/summaries", batch_id)
-        old = old.join(touched, old["bus_id"].eqNullSafe(touched["bus_id"]), "left_semi")
-        kept = old.join(
-            summaries,
-            old["bus_id"].eqNullSafe(summaries["bus_id"]) & (old["bucket"] == summaries["bucket"]),
-            "left_anti",
-        )
-        new = kept.unionByName(summaries)
-        boundary = (
-            _boundaries(new)
-            .withColumn("change", F.lit(1).cast("long"))
-            .unionByName(_boundaries(old).withColumn("change", F.lit(-1).cast("long")))
-            .groupBy("bus_id", "bucket", "updated_at", "prev_time")
-            .agg(F.sum("change").cast("long").alias("change"))
-            .where(F.col("change") != 0)
-            .withColumn(
-                "time_diff",
-                F.floor(F.col("updated_at") / F.lit(MICROS)).cast("long")
-                - F.floor(F.col("prev_time") / F.lit(MICROS)).cast("long"),
-            )
-        )
-        all_changes = changes.unionByName(boundary).persist()
-        _write_partition(all_changes, f"{output}/changes", batch_id)
-        _write_partition(summaries, f"{output}/summaries", batch_id)
-        alerts = all_changes.where(F.col("bus_id").isNotNull() & (F.col("time_diff") > F.lit(alert_seconds)))
-        _write_partition(alerts, f"{output}/alerts", batch_id)
-        all_changes.unpersist()
-    finally:
-        batch.unpersist()
-
-
-def start_interval_tracking(stream: DataFrame, output: str, checkpoint: str, entity: str = "id",
-                            time: str = "atualizado_em", available_now: bool = True) -> StreamingQuery:
-    """Start the two-step interval stream; tables go under ``output``."""
+def boundary_changes(bucket_rows: DataFrame) -> DataFrame:
+    """Boundary stage: signed changes to the intervals crossing bucket boundaries, as a stream."""
+    summaries = bucket_rows.where(F.col("kind") == "bucket")
+    return summaries.groupBy("bus_id").applyInPandasWithState(
+        _boundary_changes,
+        outputStructType=CHANGE_SCHEMA,
+        stateStructType="buckets array<bigint>, lo array<bigint>, hi array<bigint>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
-        interval_changes(stream, entity, time)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: reconcile_batch(batch, batch_id, output))
+        df.writeStream.outputMode("append").format("parquet").option("path", path)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _net(spark: SparkSession, path: str) -> DataFrame:
-    changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(path)
+def start_bucket_stage(stream: DataFrame, output: str, checkpoint: str, entity: str = "id",
+                       time: str = "atualizado_em", available_now: bool = True) -> StreamingQuery:
+    """Start the bucket stage; its rows go to ``output/buckets``."""
+    return _sink(bucket_changes(stream, entity, time), f"{output}/buckets", f"{checkpoint}/buckets", available_now)
+
+
+def start_boundary_stage(spark: SparkSession, output: str, checkpoint: str, available_now: bool = True,
+                         files_per_trigger: int = 8) -> StreamingQuery:
+    """Start the boundary stage over the bucket stage's sink; its rows go to ``output/boundaries``."""
+    bucket_rows = (
+        spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(f"{output}/buckets")
+    )
+    return _sink(boundary_changes(bucket_rows), f"{output}/boundaries", f"{checkpoint}/boundaries", available_now)
+
+
+def _changes(spark: SparkSession, output: str) -> DataFrame:
+    inside = spark.read.schema(CHANGE_SCHEMA).parquet(f"{output}/buckets").where(F.col("kind") == "change")
+    across = spark.read.schema(CHANGE_SCHEMA).parquet(f"{output}/boundaries")
+    return inside.unionByName(across)
+
+
+def _net(changes: DataFrame) -> DataFrame:
     return (
         changes.groupBy("bus_id", "bucket", "updated_at", "prev_time", "time_diff")
         .agg(F.sum("change").alias("weight"))
@@ -242,18 +229,25 @@ def _net(spark: SparkSession, path: str) -> DataFrame:
 
 def tracked_intervals(spark: SparkSession, output: str) -> Intervals:
     """The current net intervals as weighted intervals, usable by every interval operator."""
-    rows = _net(spark, f"{output}/changes")
+    rows = _net(_changes(spark, output))
     return Intervals(rows, rows.select("bus_id", "bucket").distinct(), rows, broadcast_buckets=False)
 
 
 def current_intervals(spark: SparkSession, output: str) -> DataFrame:
     """One row per current interval: ``bus_id, updated_at, prev_time, time_diff``."""
-    return expand_weights(_net(spark, f"{output}/changes")).select("bus_id", "updated_at", "prev_time", "time_diff")
+    return expand_weights(_net(_changes(spark, output))).select("bus_id", "updated_at", "prev_time", "time_diff")
+
+
+def alert_changes(spark: SparkSession, output: str, alert_seconds: int = ALERT_SECONDS) -> DataFrame:
+    """Raised (+1) and withdrawn (-1) silence alerts in the order the stages emitted them."""
+    return _changes(spark, output).where(
+        F.col("bus_id").isNotNull() & (F.col("time_diff") > F.lit(alert_seconds))
+    )
 
 
-def current_alerts(spark: SparkSession, output: str) -> DataFrame:
+def current_alerts(spark: SparkSession, output: str, alert_seconds: int = ALERT_SECONDS) -> DataFrame:
     """Silence alerts still standing after every withdrawal: ``bus_id, silent_from, silent_until, silent_seconds``."""
-    return expand_weights(_net(spark, f"{output}/alerts")).select(
+    return expand_weights(_net(alert_changes(spark, output, alert_seconds))).select(
         "bus_id",
         F.col("prev_time").alias("silent_from"),
         F.col("updated_at").alias("silent_until"),

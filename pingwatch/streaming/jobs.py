@@ -21,7 +21,8 @@ from pingwatch.streaming.windows import current_windows, start_line_windows
 from pingwatch.streaming.intervals import (
     current_alerts,
     current_intervals,
-    start_interval_tracking,
+    start_boundary_stage,
+    start_bucket_stage,
     tracked_intervals,
 )
 
@@ -81,7 +82,8 @@ def track_intervals(spark: SparkSession, landing: str, schema: StructType, outpu
                     checkpoint: str, files_per_trigger: int = 1) -> None:
     """Bring the interval tables under ``output`` up to date with every landed file."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
-    _await(start_interval_tracking(stream, output, checkpoint))
+    _await(start_bucket_stage(stream, output, checkpoint))
+    _await(start_boundary_stage(spark, output, checkpoint))
 
 
 def run_ping_intervals(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
