@@ -72,9 +72,8 @@ def typed_value(text: Column, data_type: DataType) -> Column:
         low = F.lower(text)
         return F.when(low == F.lit("true"), F.lit(True)).when(low == F.lit("false"), F.lit(False))
     if isinstance(data_type, TimestampType):
-        iso = F.regexp_replace(text, " ", "T")
-        zoned = F.when(iso.rlike(OFFSET_TEXT), iso).otherwise(F.concat(iso, F.lit("Z")))
-        return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(zoned))
+        zone = F.when(text.rlike(OFFSET_TEXT), F.lit("")).otherwise(F.lit("Z"))
+        return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(F.concat(F.replace(text, F.lit(" "), F.lit("T")), zone)))
     raise TypeError(f"unsupported declared type {data_type}")
 
 
@@ -101,6 +100,34 @@ def field_texts(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _parser(data_type: DataType):
+    """One-argument parsing function for ``transform``."""
+    return lambda text: typed_value(text, data_type)
+
+
+def _typed_fields(texts: DataFrame, schema: StructType) -> dict[int, Column]:
+    """Typed value of every declared field, keyed by position.
+
+    Fields of one type are parsed together by one ``transform`` over an array
+    of their texts, so each parsing rule appears once in the plan however
+    many fields use it; this keeps generated code small when the parse is
+    fused with the steps that consume it.
+    """
+    out: dict[int, Column] = {}
+    groups: dict[str, list[int]] = {}
+    for i, f in enumerate(schema.fields):
+        if isinstance(f.dataType, StringType):
+            out[i] = F.col(f"_t{i}")
+        else:
+            groups.setdefault(f.dataType.simpleString(), []).append(i)
+    for positions in groups.values():
+        data_type = schema.fields[positions[0]].dataType
+        parsed = F.transform(F.array(*[F.col(f"_t{i}") for i in positions]), _parser(data_type))
+        for k, i in enumerate(positions):
+            out[i] = parsed[k]
+    return out
+
+
 def read_feed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """One typed row per data line, repeats kept, with ``file_name`` and ``line_no``.
 
@@ -108,7 +135,8 @@ def read_feed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     field is split out and unquoted once.
     """
     texts = field_texts(lines, schema)
-    cols = [typed_value(F.col(f"_t{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    typed = _typed_fields(texts, schema)
+    cols = [typed[i].alias(f.name) for i, f in enumerate(schema.fields)]
     return texts.select(*cols, F.col("file_name"), F.col("line_no"))
 
 
@@ -117,16 +145,12 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     ``reason`` is ``field_count``, or else the names of the unparsable typed
     columns in schema order joined by ``,``. Output: ``file_name, line_no,
-    line, reason``; well-formed lines give no row. Field texts are extracted
-    once and checked in a second projection, which keeps the generated code
-    small.
+    line, reason``; well-formed lines give no row.
     """
     texts = field_texts(lines, schema)
-    typed = [(i, f) for i, f in enumerate(schema.fields) if not isinstance(f.dataType, StringType)]
-    bad = [
-        F.when(F.col(f"_t{i}").isNotNull() & typed_value(F.col(f"_t{i}"), f.dataType).isNull(), F.lit(f.name))
-        for i, f in typed
-    ]
+    typed = _typed_fields(texts, schema)
+    checked = [(i, f) for i, f in enumerate(schema.fields) if not isinstance(f.dataType, StringType)]
+    bad = [F.when(F.col(f"_t{i}").isNotNull() & typed[i].isNull(), F.lit(f.name)) for i, f in checked]
     reason = F.when(F.col("_count") != F.lit(len(schema.fields)), F.lit("field_count")).otherwise(
         F.concat_ws(",", *bad) if bad else F.lit("")
     )
