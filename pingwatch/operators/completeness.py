@@ -171,3 +171,31 @@ def approx_duplicate_rate(df: DataFrame, keys: Sequence[str] = RECORD_KEY, rsd:
         "distinct_rows_estimate",
         pct(F.col("total_rows") - F.col("distinct_rows_estimate"), "total_rows").alias("percent_duplicates"),
     )
+
+
+def line_direction_balance(df: DataFrame, by: str = "line_code", direction: str = "line_direction") -> DataFrame:
+    """Per line: reports per direction of travel (0, 1, other, missing) and how unbalanced 0 and 1 are.
+
+    ``imbalance`` is ``|d0 - d1| / (d0 + d1)``: 0 when both directions report
+    equally, 1 when one of them never reports; NULL without reports in either.
+    """
+    d = F.col(direction)
+    agg = df.groupBy(F.col(by).alias("line_code")).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(d == F.lit(0)).alias("direction_0_rows"),
+        F.count_if(d == F.lit(1)).alias("direction_1_rows"),
+        F.count_if(d.isNotNull() & ~d.isin(0, 1)).alias("other_direction_rows"),
+        F.count_if(d.isNull()).alias("null_direction_rows"),
+    )
+    both = F.col("direction_0_rows") + F.col("direction_1_rows")
+    return agg.select(
+        "line_code",
+        "total_rows",
+        "direction_0_rows",
+        "direction_1_rows",
+        "other_direction_rows",
+        "null_direction_rows",
+        pct("direction_0_rows", "total_rows").alias("percent_direction_0"),
+        pct("direction_1_rows", "total_rows").alias("percent_direction_1"),
+        F.try_divide(F.abs(F.col("direction_0_rows") - F.col("direction_1_rows")).cast("double"), both).alias("imbalance"),
+    )

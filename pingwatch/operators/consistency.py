@@ -76,3 +76,29 @@ def speed_band_counts(
     )
     total = F.sum("speeds").over(Window.partitionBy())
     return joined.select("band_start", "speeds", pct("speeds", total).alias("percent"))
+
+
+def position_quality_by_line(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Per line: reports with a missing position, at (0, 0), or outside valid coordinates.
+
+    ``out_of_range`` counts positions with ``|lat| > 90`` or ``|lon| > 180`` (NaN
+    included, as above every number). Shares are over all the line's reports.
+    """
+    la, lo = F.col(lat), F.col(lon)
+    present = la.isNotNull() & lo.isNotNull()
+    agg = df.groupBy("line_code").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(~present).alias("missing_position"),
+        F.count_if(present & (la == F.lit(0.0)) & (lo == F.lit(0.0))).alias("zero_position"),
+        F.count_if(present & ((F.abs(la) > F.lit(90.0)) | (F.abs(lo) > F.lit(180.0)))).alias("out_of_range"),
+    )
+    return agg.select(
+        "line_code",
+        "total_rows",
+        "missing_position",
+        "zero_position",
+        "out_of_range",
+        pct("missing_position", "total_rows").alias("percent_missing_position"),
+        pct("zero_position", "total_rows").alias("percent_zero_position"),
+        pct("out_of_range", "total_rows").alias("percent_out_of_range"),
+    )

@@ -115,6 +115,16 @@ def speed_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.speed_band_counts(pings(spark, data_dir))
 
 
+def position_quality_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line: missing, (0, 0) and out-of-range positions."""
+    return consistency.position_quality_by_line(pings(spark, data_dir))
+
+
+def line_direction_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line: reports per direction of travel and their imbalance."""
+    return completeness.line_direction_balance(pings(spark, data_dir))
+
+
 # Temporal -----------------------------------------------------------------
 
 

@@ -570,3 +570,30 @@ SELECT line_code, window_start, count(*) AS total_rows,
 FROM r WHERE epoch_us(recebido_em) <= epoch_us(window_start) + 900000000
 GROUP BY line_code, window_start
 """
+
+
+POSITION_QUALITY_BY_LINE_SQL = f"""
+SELECT codigo_linha AS line_code, count(*) AS total_rows,
+       count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS missing_position,
+       count(*) FILTER (WHERE lat = 0 AND lon = 0) AS zero_position,
+       count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND (abs(lat) > 90 OR abs(lon) > 180)) AS out_of_range,
+       {_pct('count(*) FILTER (WHERE lat IS NULL OR lon IS NULL)', 'count(*)')} AS percent_missing_position,
+       {_pct('count(*) FILTER (WHERE lat = 0 AND lon = 0)', 'count(*)')} AS percent_zero_position,
+       {_pct('count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND (abs(lat) > 90 OR abs(lon) > 180))', 'count(*)')}
+           AS percent_out_of_range
+FROM pings GROUP BY codigo_linha
+"""
+
+LINE_DIRECTION_BALANCE_SQL = f"""
+SELECT codigo_linha AS line_code, count(*) AS total_rows,
+       count(*) FILTER (WHERE sentido = 0) AS direction_0_rows,
+       count(*) FILTER (WHERE sentido = 1) AS direction_1_rows,
+       count(*) FILTER (WHERE sentido IS NOT NULL AND sentido NOT IN (0, 1)) AS other_direction_rows,
+       count(*) FILTER (WHERE sentido IS NULL) AS null_direction_rows,
+       {_pct('count(*) FILTER (WHERE sentido = 0)', 'count(*)')} AS percent_direction_0,
+       {_pct('count(*) FILTER (WHERE sentido = 1)', 'count(*)')} AS percent_direction_1,
+       CASE WHEN count(*) FILTER (WHERE sentido IN (0, 1)) = 0 THEN NULL
+            ELSE CAST(abs(count(*) FILTER (WHERE sentido = 0) - count(*) FILTER (WHERE sentido = 1)) AS DOUBLE)
+                 / count(*) FILTER (WHERE sentido IN (0, 1)) END AS imbalance
+FROM pings GROUP BY codigo_linha
+"""

@@ -56,6 +56,8 @@ CASES = [
     (ingest.csv_feed_malformed_lines, R.CSV_FEED_MALFORMED_LINES_SQL),
     (ingest.csv_feed_ingest_job, R.CSV_FEED_INGEST_SQL),
     (quality.cross_feed_quality_summary, R.CROSS_FEED_QUALITY_SQL),
+    (quality.position_quality_by_line, R.POSITION_QUALITY_BY_LINE_SQL),
+    (quality.line_direction_balance, R.LINE_DIRECTION_BALANCE_SQL),
 ]
 
 
