@@ -111,6 +111,31 @@ def _heavy_buses(timed: DataFrame, heavy_rows: int, bucket_rows: int) -> DataFra
     )
 
 
+def with_time_buckets(
+    df: DataFrame,
+    entity: str = "bus_id",
+    time: str = "updated_at",
+    heavy_rows: int = HEAVY_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """``df`` plus a ``bucket`` column that bounds every ``(entity, bucket)`` group.
+
+    Light entities get bucket 0; an entity with more than ``heavy_rows`` timed
+    rows gets time buckets of about ``bucket_rows`` rows. Rows without a time
+    get bucket 0. Use ``partitionBy(entity, "bucket")`` wherever a window would
+    otherwise sort one entity's whole history in one task.
+    """
+    timed = df.select(F.col(entity).alias("bus_id"), F.col(time).alias("updated_at")).where(
+        F.col("updated_at").isNotNull()
+    )
+    heavy = _heavy_buses(timed, heavy_rows, bucket_rows)
+    joined = df.join(F.broadcast(heavy), df[entity].eqNullSafe(heavy["_hbus"]), "left")
+    bucket = F.coalesce(
+        F.floor((epoch_seconds(F.col(time)) - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long")
+    )
+    return joined.withColumn("bucket", bucket).drop("_hbus", "_lo", "_width", "_last_bucket")
+
+
 def weighted_intervals(
     pings: DataFrame,
     entity: str = "bus_id",

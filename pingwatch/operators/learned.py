@@ -15,9 +15,10 @@ perfectly regular group still scores departures from it.
   silence, or a burst of reports far denser than usual).
 * Speed plausibility: a report's speed is scored against its line-hour model
   and against the speed implied by the distance and time to the bus's
-  previous report in the same hour (a report-to-report neighbour; limiting
-  neighbours to the same bus and hour bounds every window partition). The
-  plausibility is ``exp(-s^2 / 2)`` for the larger of the two scores ``s``.
+  previous report. Vehicles with very many reports are split into time
+  buckets (as for intervals), which bounds every window partition; the first
+  report of such a bucket has no neighbour. The plausibility is
+  ``exp(-s^2 / 2)`` for the larger of the two scores ``s``.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingwatch.functions.columns import utc_hour
-from pingwatch.operators.intervals import Intervals, expand_weights
+from pingwatch.operators.intervals import Intervals, expand_weights, with_time_buckets
 from pingwatch.session import ensure_checkpointing
 
 MAD_SCALE = 1.4826
@@ -137,9 +138,9 @@ def speed_plausibility(df: DataFrame, min_rows: int = MIN_ROWS, plausible: float
         F.when((F.col("lat") != 0) | (F.col("lon") != 0), F.col("lat")).alias("lat"),
         F.when((F.col("lat") != 0) | (F.col("lon") != 0), F.col("lon")).alias("lon"),
         utc_hour("updated_at").alias("hour_of_day"),
-        F.floor(F.unix_seconds("updated_at") / F.lit(3600)).alias("_hour_bucket"),
     )
-    w = Window.partitionBy("bus_id", "_hour_bucket").orderBy("updated_at")
+    w = Window.partitionBy("bus_id", "bucket").orderBy("updated_at")
+    base = with_time_buckets(base)
     seconds = (F.unix_micros("updated_at") - F.unix_micros(F.lag("updated_at").over(w))) / F.lit(1e6)
     km = _haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
     with_neighbour = base.withColumn(
