@@ -14,11 +14,13 @@ perfectly regular group still scores departures from it.
   anomalous when its robust z-score exceeds ``z`` in either direction (a
   silence, or a burst of reports far denser than usual).
 * Speed plausibility: a report's speed is scored against its line-hour model
-  and against the speed implied by the distance and time to the bus's
-  previous report. Vehicles with very many reports are split into time
-  buckets (as for intervals), which bounds every window partition; the first
-  report of such a bucket has no neighbour. The plausibility is
-  ``exp(-s^2 / 2)`` for the larger of the two scores ``s``.
+  and against the speed implied by the distance and time from the bus's
+  previous distinct report time (copies at one time share their mean
+  position). Neighbours are taken over distinct keys, with vehicles of very
+  many reports split into time buckets as for intervals, so no window
+  partition holds a flood of copies or a whole heavy history; the first key
+  of such a bucket has no neighbour. The plausibility is ``exp(-s^2 / 2)``
+  for the larger of the two scores ``s``.
 """
 
 from __future__ import annotations
@@ -139,14 +141,28 @@ def speed_plausibility(df: DataFrame, min_rows: int = MIN_ROWS, plausible: float
         F.when((F.col("lat") != 0) | (F.col("lon") != 0), F.col("lon")).alias("lon"),
         utc_hour("updated_at").alias("hour_of_day"),
     )
+    # Neighbours come from distinct (bus, time) keys: copies collapse map-side
+    # (their position is the mean of the copies'), heavy vehicles are split
+    # into time buckets, and the previous key's time and position join back.
+    keys = (
+        base.where(F.col("bus_id").isNotNull())
+        .groupBy("bus_id", "updated_at")
+        .agg(F.avg("lat").alias("_klat"), F.avg("lon").alias("_klon"))
+    )
     w = Window.partitionBy("bus_id", "bucket").orderBy("updated_at")
-    base = with_time_buckets(base)
-    seconds = (F.unix_micros("updated_at") - F.unix_micros(F.lag("updated_at").over(w))) / F.lit(1e6)
-    km = _haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
-    with_neighbour = base.withColumn(
-        "implied_speed",
-        F.when(F.col("bus_id").isNotNull() & (seconds >= F.lit(1.0)), km / seconds * F.lit(3600.0)),
+    previous = with_time_buckets(keys).select(
+        "bus_id",
+        "updated_at",
+        F.lag("updated_at").over(w).alias("_prev_time"),
+        F.lag("_klat").over(w).alias("_prev_lat"),
+        F.lag("_klon").over(w).alias("_prev_lon"),
     )
+    joined = base.join(previous, ["bus_id", "updated_at"], "left")
+    seconds = (F.unix_micros("updated_at") - F.unix_micros("_prev_time")) / F.lit(1e6)
+    km = _haversine_km(F.col("_prev_lat"), F.col("_prev_lon"), F.col("lat"), F.col("lon"))
+    with_neighbour = joined.withColumn(
+        "implied_speed", F.when(seconds >= F.lit(1.0), km / seconds * F.lit(3600.0))
+    ).drop("_prev_time", "_prev_lat", "_prev_lon")
     scored = _with_model(with_neighbour, "bus_speed", min_rows, MIN_SPEED_SCALE)
     line_z = _z(F.col("bus_speed"), F.col("median"), F.col("scale"))
     neighbour_z = F.when(
