@@ -153,18 +153,20 @@ def _key_text(df: DataFrame, name: str) -> F.Column:
     return F.when(c.isNull(), F.lit("\u0000")).otherwise(F.concat(F.lit("v"), c.cast("string")))
 
 
-def approx_duplicate_rate(df: DataFrame, keys: Sequence[str] = RECORD_KEY, rsd: float = 0.005) -> DataFrame:
-    """Duplicate rate from a HyperLogLog++ estimate of the distinct keys.
+def approx_duplicate_rate(df: DataFrame, keys: Sequence[str] = RECORD_KEY, lg_entries: int = 16) -> DataFrame:
+    """Duplicate rate from a Theta-sketch estimate of the distinct keys.
 
-    No shuffle of the rows: every task folds its keys into a fixed-size
-    sketch. NULL key parts are encoded so that NULL equals NULL. ``rsd`` is
-    the sketch's relative standard deviation (0.005 keeps the error well
-    under 2 %).
+    No shuffle of the rows: every task folds its keys into a fixed-size,
+    mergeable sketch. NULL key parts are encoded so that NULL equals NULL.
+    With ``lg_entries`` 16 the estimate is exact up to 65,536 distinct keys
+    and has a relative standard error near 0.4 % beyond, far inside 2 %.
     """
     key = F.concat_ws("\u0001", *[_key_text(df, k) for k in keys])
     agg = df.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct(key, rsd).alias("distinct_rows_estimate"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(key, lg_entries)), F.lit(0))
+        .cast("long")
+        .alias("distinct_rows_estimate"),
     )
     return agg.select(
         "total_rows",
