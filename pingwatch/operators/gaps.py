@@ -114,3 +114,19 @@ def gap_metrics_global(per_bus: DataFrame) -> DataFrame:
         F.sum("total_gap_seconds").cast("long").alias("total_gap_seconds"),
     )
     return agg.withColumn("gap_rate", ratio("total_gaps", "total_intervals"))
+
+
+def fleet_gap_metrics(intervals: Intervals, k: float = GAP_MULTIPLIER) -> DataFrame:
+    """Fleet totals straight from the flagged intervals (one global aggregate, no per-bus stage).
+
+    Same row as ``gap_metrics_global(gap_metrics_by_bus(intervals))``.
+    """
+    flagged = flagged_intervals(intervals, k)
+    agg = flagged.agg(
+        F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("total_intervals"),
+        F.sum(F.col("is_gap") * F.col("weight")).cast("long").alias("total_gaps"),
+        F.sum(F.when(F.col("is_gap") == 1, F.col("time_diff") * F.col("weight")).otherwise(F.lit(0)))
+        .cast("long")
+        .alias("total_gap_seconds"),
+    )
+    return agg.withColumn("gap_rate", ratio("total_gaps", "total_intervals"))

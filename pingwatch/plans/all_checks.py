@@ -72,7 +72,7 @@ def _interval(spark, feed, out):
 
 
 def _gaps(spark, feed, out):
-    summary = gaps.gap_metrics_global(gaps.gap_metrics_by_bus(weighted_intervals(feed)))
+    summary = gaps.fleet_gap_metrics(weighted_intervals(feed))
     write_metrics(summary, f"{out}/metrics", mode="overwrite")
     return summary, summary.columns
 

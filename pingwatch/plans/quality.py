@@ -162,7 +162,7 @@ def gap_metrics_by_bus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_metrics_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet totals of intervals, silences and silence time, with the pooled rate."""
-    return gaps.gap_metrics_global(gaps.gap_metrics_by_bus(_intervals(spark, data_dir)))
+    return gaps.fleet_gap_metrics(_intervals(spark, data_dir))
 
 
 def gap_metrics_after_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,3 +190,10 @@ def test_approximate_interval_quantiles_are_within_rank_error(spark, odd_dir):
         for level, got in ((0.5, r.p50_seconds), (0.9, r.p90_seconds), (0.99, r.p99_seconds)):
             assert _rank_ok(values, level, got)
         assert r.p50_seconds <= r.p90_seconds <= r.p99_seconds
+
+
+def test_fleet_metrics_equal_rolled_up_bus_metrics(spark, odd_dir):
+    iv = weighted_intervals(pings(spark, odd_dir))
+    direct = gaps.fleet_gap_metrics(iv).collect()[0]
+    rolled = gaps.gap_metrics_global(gaps.gap_metrics_by_bus(iv)).collect()[0]
+    assert tuple(direct) == tuple(rolled)
