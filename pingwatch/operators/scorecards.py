@@ -12,13 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingwatch.functions.columns import pct, utc_date
+from pingwatch.functions.columns import pct, ratio, utc_date
 from pingwatch.operators.completeness import null_category
-from pingwatch.operators.gaps import gap_metrics_by_bus
-from pingwatch.operators.intervals import Intervals, interval_moments
-
-SPEED_LIMITS = (110, 140)
-
+from pingwatch.operators.gaps import flagged_intervals, gap_metrics_by_bus
+from pingwatch.operators.intervals import Intervals
 
 def line_quality_scorecard(df: DataFrame) -> DataFrame:
     """Per line: rows, vehicles, zero and missing speeds, null category, valid and high speeds.
@@ -132,11 +129,22 @@ def bus_quality_scorecard(df: DataFrame, intervals: Intervals, k: float = 3.0) -
         F.count(F.lit(1)).alias("_times"),
         F.sum("null").cast("long").alias("_null"),
     )
-    means = interval_moments(intervals.rows.where(F.col("bus_id").isNotNull()), ["bus_id"]).select(
-        "bus_id", "avg_seconds"
+    flagged = flagged_intervals(intervals, k)
+    per_bus = flagged.groupBy("bus_id").agg(
+        F.sum("weight").alias("total_intervals"),
+        F.sum("time_diff").alias("_seconds"),
+        F.sum(F.col("is_gap") * F.col("weight")).alias("total_gaps"),
+        F.sum(F.when(F.col("is_gap") == 1, F.col("time_diff")).otherwise(F.lit(0))).alias("total_gap_seconds"),
+    )
+    gaps = per_bus.select(
+        "bus_id",
+        "total_intervals",
+        "total_gaps",
+        "total_gap_seconds",
+        ratio("total_gaps", "total_intervals").alias("gap_rate"),
+        (F.col("_seconds").cast("double") / F.col("total_intervals")).alias("avg_seconds"),
     )
-    gaps = gap_metrics_by_bus(intervals, k)
-    joined = rows.join(gaps, "bus_id", "left").join(means, "bus_id", "left")
+    joined = rows.join(gaps, "bus_id", "left")
     return joined.select(
         "bus_id",
         "total_rows",
@@ -151,7 +159,7 @@ def bus_quality_scorecard(df: DataFrame, intervals: Intervals, k: float = 3.0) -
 
 
 def feed_headline(df: DataFrame, intervals: Intervals, feed: str, k: float = 3.0) -> DataFrame:
-    """One row of headline figures for a feed mapped to roles (see :func:`cross_feed` use)."""
+    """One row of headline figures for a feed mapped to roles, for comparing feeds side by side."""
     v = F.col("bus_speed")
     valid = v.isNotNull() & (v >= F.lit(0.0))
     per_key = df.groupBy("bus_id", "updated_at").agg(
