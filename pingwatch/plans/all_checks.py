@@ -11,6 +11,7 @@ figures, so every number returned is a number that was written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,14 +88,22 @@ CHECKS: dict[str, Callable] = {
 }
 
 
-def run_all_checks(spark: SparkSession, feed: DataFrame, output: str) -> DataFrame:
-    """Run every missing check over ``feed`` (mapped to roles), then return all figures."""
-    for name, check in CHECKS.items():
-        out = f"{output}/{name}"
-        if path_exists(spark, f"{out}/figures/_SUCCESS"):
-            continue
-        summary, metrics = check(spark, feed, out)
-        figures(summary, name, metrics).coalesce(1).write.mode("overwrite").parquet(f"{out}/figures")
+def _run_check(spark: SparkSession, feed: DataFrame, name: str, output: str) -> None:
+    out = f"{output}/{name}"
+    summary, metrics = CHECKS[name](spark, feed, out)
+    figures(summary, name, metrics).coalesce(1).write.mode("overwrite").parquet(f"{out}/figures")
+
+
+def run_all_checks(spark: SparkSession, feed: DataFrame, output: str, parallel: int = len(CHECKS)) -> DataFrame:
+    """Run every missing check over ``feed`` (mapped to roles), then return all figures.
+
+    The checks are independent Spark jobs; up to ``parallel`` of them are
+    submitted at once from driver threads, so their stages share the cluster.
+    """
+    missing = [name for name in CHECKS if not path_exists(spark, f"{output}/{name}/figures/_SUCCESS")]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(_run_check, spark, feed, name, output) for name in missing]:
+            done.result()
     paths = [f"{output}/{name}/figures" for name in CHECKS]
     return spark.read.schema(FIGURES_SCHEMA).parquet(*paths)
 
