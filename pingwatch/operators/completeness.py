@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -73,17 +73,22 @@ def null_speed_summary(classes: DataFrame) -> DataFrame:
     return agg.select(*cols)
 
 
-def dedup_pings(df: DataFrame, keys: Sequence[str] = RECORD_KEY, order_by: Sequence | None = None) -> DataFrame:
+def dedup_pings(df: DataFrame, keys: Sequence[str] = RECORD_KEY, order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key, whole and unchanged.
 
     Without ``order_by`` any copy may survive (``dropDuplicates``, planned as
-    a partially aggregated hash/sort aggregate). With ``order_by`` the first
-    copy in that order survives.
+    a partially aggregated hash/sort aggregate). With ``order_by`` (column
+    names, ascending, NULL first) the first copy in that order survives; it is
+    chosen with ``min_by``, which also combines map-side, so a key copied
+    millions of times never gathers its copies in one task.
     """
     if order_by is None:
         return df.dropDuplicates(list(keys))
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    others = [c for c in df.columns if c not in keys]
+    first = df.groupBy(*keys).agg(
+        F.min_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.struct(*[F.col(f"`{c}`") for c in order_by])).alias("_row")
+    )
+    return first.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c) for c in df.columns])
 
 
 def key_counts(df: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:

@@ -152,3 +152,20 @@ def test_interval_scan_reads_two_columns(spark, small_dir):
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
     assert schemas == {"struct<id:string,atualizado_em:timestamp>"}
     assert "PushedFilters: [IsNotNull(atualizado_em)]" in plan
+
+
+def test_ordered_dedup_keeps_the_first_copy(spark):
+    # Made-up copies of two keys, received at different times.
+    rows = [
+        ("A", "2024-01-01 00:00:00", "2024-01-01 00:00:09", 5.0),
+        ("A", "2024-01-01 00:00:00", "2024-01-01 00:00:03", 7.0),
+        ("A", "2024-01-01 00:00:00", "2024-01-01 00:00:05", 9.0),
+        (None, "2024-01-01 00:00:00", "2024-01-01 00:00:02", 1.0),
+        (None, "2024-01-01 00:00:00", "2024-01-01 00:00:01", 2.0),
+    ]
+    df = spark.createDataFrame(rows, "bus_id string, updated_at string, received string, bus_speed double").select(
+        "bus_id", F.col("updated_at").cast("timestamp").alias("updated_at"),
+        F.col("received").cast("timestamp").alias("received"), "bus_speed")
+    out = {r.bus_id: r.bus_speed for r in completeness.dedup_pings(df, order_by=["received"]).collect()}
+    assert out == {"A": 7.0, None: 2.0}
+    assert completeness.dedup_pings(df, order_by=["received"]).columns == df.columns
