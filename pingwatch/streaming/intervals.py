@@ -3,16 +3,17 @@
 Two chained streaming queries, each with bounded state per key and an
 exactly-once Parquet file sink:
 
-1. **Bucket stage**, keyed by ``(bus, hour bucket of the report time)``. The
-   state holds the bucket's distinct report times with their copy counts, so
-   no key grows with a vehicle's whole history; a placeholder id flooding
-   the feed spreads over its hours. Each micro-batch merges the new times
+1. **Bucket stage**, keyed by ``(bus, time bucket of the report time)``
+   (one hour by default, shorter for feeds where one id floods). The state
+   holds the bucket's distinct report times with their copy counts, so no
+   key grows with a vehicle's whole history; a placeholder id flooding the
+   feed spreads over its buckets. Each micro-batch merges the new times
    and emits the *changes* to the bucket's intervals as signed rows: an
    interval split by a late report is retracted (-1) and its two halves
    added (+1); a repeated time adds 0-second intervals. It also emits the
    bucket's first and last time.
 2. **Boundary stage** reads the bucket stage's output as a stream, keyed by
-   bus. Its state is one ``(first, last)`` pair per non-empty hour of the
+   bus. Its state is one ``(first, last)`` pair per non-empty bucket of the
    bus, and it emits the signed changes to the intervals that cross bucket
    boundaries (a bucket's first time against the last time of the previous
    non-empty bucket). Bucket summaries only widen, so several summaries of
@@ -189,9 +190,16 @@ def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> Str
 
 
 def start_bucket_stage(stream: DataFrame, output: str, checkpoint: str, entity: str = "id",
-                       time: str = "atualizado_em", available_now: bool = True) -> StreamingQuery:
-    """Start the bucket stage; its rows go to ``output/buckets``."""
-    return _sink(bucket_changes(stream, entity, time), f"{output}/buckets", f"{checkpoint}/buckets", available_now)
+                       time: str = "atualizado_em", available_now: bool = True,
+                       bucket_seconds: int = BUCKET_SECONDS) -> StreamingQuery:
+    """Start the bucket stage; its rows go to ``output/buckets``.
+
+    ``bucket_seconds`` bounds each key's state to that much of one vehicle's
+    history; shorten it when one id floods the feed. Keep it fixed for the
+    life of a checkpoint.
+    """
+    changes = bucket_changes(stream, entity, time, bucket_seconds)
+    return _sink(changes, f"{output}/buckets", f"{checkpoint}/buckets", available_now)
 
 
 def start_boundary_stage(spark: SparkSession, output: str, checkpoint: str, available_now: bool = True,

@@ -19,6 +19,7 @@ from pingwatch.streaming import aggregates as agg
 from pingwatch.streaming.dedup import start_dedup_sink
 from pingwatch.streaming.windows import current_windows, start_line_windows
 from pingwatch.streaming.intervals import (
+    BUCKET_SECONDS,
     current_alerts,
     current_intervals,
     start_boundary_stage,
@@ -79,10 +80,10 @@ def run_dedup_sink(spark: SparkSession, landing: str, schema: StructType, output
 
 
 def track_intervals(spark: SparkSession, landing: str, schema: StructType, output: str,
-                    checkpoint: str, files_per_trigger: int = 1) -> None:
+                    checkpoint: str, files_per_trigger: int = 1, bucket_seconds: int = BUCKET_SECONDS) -> None:
     """Bring the interval tables under ``output`` up to date with every landed file."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
-    _await(start_bucket_stage(stream, output, checkpoint))
+    _await(start_bucket_stage(stream, output, checkpoint, bucket_seconds=bucket_seconds))
     _await(start_boundary_stage(spark, output, checkpoint))
 
 
