@@ -7,7 +7,7 @@ gap. The threshold includes the gaps themselves, so a bus with ten or fewer
 intervals can never have one at k = 3 (the largest z-score among n values is
 (n - 1) / sqrt(n)).
 
-The NULL pseudo-bus has intervals (see :mod:`intervals`) but no gaps: gap
+The NULL pseudo-bus has intervals (see :mod:`pingwatch.operators.intervals`) but no gaps: gap
 figures cover non-NULL buses only.
 
 Thresholds are joined back to the intervals through ``(bus_id, bucket)``:
