@@ -58,3 +58,13 @@ def test_counts_agree_across_queries(spark, odd_dir):
     iterative = {r.bus_id: r.total_gaps for r in quality.iterative_gap_threshold(spark, odd_dir).collect()}
     for r in quality.gap_metrics_by_bus(spark, odd_dir).collect():
         assert iterative[r.bus_id] >= r.total_gaps
+
+
+def test_dedup_keeps_whole_input_rows_one_per_key(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/pings.parquet")
+    out = quality.dedup_pings(spark, odd_dir)
+    assert out.columns == raw.columns
+    assert out.exceptAll(raw).count() == 0
+    keys = out.groupBy("id", "atualizado_em").count()
+    assert keys.where("count > 1").count() == 0
+    assert keys.count() == raw.select("id", "atualizado_em").distinct().count()
