@@ -64,7 +64,12 @@ def test_dedup_keeps_whole_input_rows_one_per_key(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/pings.parquet")
     out = quality.dedup_pings(spark, odd_dir)
     assert out.columns == raw.columns
-    assert out.exceptAll(raw).count() == 0
+    # Every output row equals some input row in all columns (NULL equal to NULL).
+    same = None
+    for c in raw.columns:
+        cond = out[c].eqNullSafe(raw[c])
+        same = cond if same is None else same & cond
+    assert out.join(raw, same, "left_anti").count() == 0
     keys = out.groupBy("id", "atualizado_em").count()
     assert keys.where("count > 1").count() == 0
     assert keys.count() == raw.select("id", "atualizado_em").distinct().count()
