@@ -177,18 +177,20 @@ def feed_headline(df: DataFrame, intervals: Intervals, feed: str, k: float = 3.0
         F.coalesce(F.sum("valid"), F.lit(0)).alias("_valid"),
         F.coalesce(F.sum("a110"), F.lit(0)).alias("_a110"),
     )
-    gaps = gap_metrics_by_bus(intervals, k).agg(
-        F.coalesce(F.sum("total_intervals"), F.lit(0)).cast("long").alias("total_intervals"),
-        F.sum("total_gaps").cast("long").alias("total_gaps"),
-    )
-    return rows.crossJoin(gaps).select(
+    fleet = gap_metrics_by_bus(intervals, k).agg(
+        F.struct(
+            F.coalesce(F.sum("total_intervals"), F.lit(0)).cast("long").alias("intervals"),
+            F.sum("total_gaps").cast("long").alias("gaps"),
+        )
+    ).scalar()
+    return rows.select(
         F.lit(feed).alias("feed"),
         "total_rows",
         pct("_null", "total_rows").alias("percent_null_speed"),
         pct("_zero", "total_rows").alias("percent_zero_speed"),
         pct(F.col("total_rows") - F.col("_keys"), "total_rows").alias("percent_duplicates"),
         pct("_a110", "_valid").alias("percent_above_110"),
-        "total_intervals",
-        F.when(F.col("total_intervals") > 0, F.coalesce("total_gaps", F.lit(0))).cast("long").alias("total_gaps"),
-        F.try_divide(F.col("total_gaps").cast("double"), F.col("total_intervals")).alias("gap_rate"),
+        fleet.getField("intervals").alias("total_intervals"),
+        fleet.getField("gaps").alias("total_gaps"),
+        F.try_divide(fleet.getField("gaps").cast("double"), fleet.getField("intervals")).alias("gap_rate"),
     )

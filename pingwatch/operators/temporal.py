@@ -100,17 +100,16 @@ def silent_at_end_buses(
 ) -> DataFrame:
     """Buses whose last report is more than ``min_silence_seconds`` before the feed's last report.
 
-    The feed's end time is a one-row aggregate cross-joined by broadcast (a
-    single value, not a data-sized table).
+    The feed's end time is a scalar subquery (one global aggregate), so no
+    table is joined to the per-bus rows.
     """
     t = F.col(time)
     last = df.where(F.col(entity).isNotNull() & t.isNotNull()).groupBy(F.col(entity).alias("bus_id")).agg(
         F.max(t).alias("last_seen")
     )
-    end = df.agg(F.max(t).alias("_end"))
-    joined = last.crossJoin(F.broadcast(end))
-    silent = (epoch_seconds("_end") - epoch_seconds("last_seen")).alias("silent_seconds")
-    return joined.select("bus_id", "last_seen", silent).where(F.col("silent_seconds") > F.lit(min_silence_seconds))
+    end = df.agg(F.max(t)).scalar()
+    silent = (epoch_seconds(end) - epoch_seconds("last_seen")).alias("silent_seconds")
+    return last.select("bus_id", "last_seen", silent).where(F.col("silent_seconds") > F.lit(min_silence_seconds))
 
 
 def late_arrival_profile(

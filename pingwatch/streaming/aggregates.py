@@ -101,9 +101,9 @@ def distinct_key_count(stream: DataFrame, keys=RECORD_KEY) -> DataFrame:
 def duplicate_rate_from_counts(totals: DataFrame, distinct: DataFrame) -> DataFrame:
     """Combine the two one-row snapshots; an empty stream gives ``(0, 0, 0.0)``."""
     t = totals.agg(F.coalesce(F.sum("total_rows"), F.lit(0)).cast("long").alias("total_rows"))
-    d = distinct.agg(F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"))
-    return t.crossJoin(d).select(
+    d = distinct.agg(F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("long")).scalar()
+    return t.select(
         "total_rows",
-        "distinct_rows",
-        pct(F.col("total_rows") - F.col("distinct_rows"), "total_rows").alias("percent_duplicates"),
+        d.alias("distinct_rows"),
+        pct(F.col("total_rows") - d, "total_rows").alias("percent_duplicates"),
     )
