@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +21,6 @@ from pingwatch.operators.gaps import (
     multi_flagged_intervals,
 )
 from pingwatch.operators.intervals import Intervals
-from pingwatch.session import ensure_checkpointing
 
 SWEEP_MULTIPLIERS = (2.0, 2.5, 3.0, 4.0, 5.0)
 
@@ -184,6 +186,46 @@ def gap_segments(intervals: Intervals, k: float = GAP_MULTIPLIER) -> DataFrame:
     )
 
 
+ITERATIVE_SCHEMA = (
+    "bus_id string, total_intervals long, robust_threshold double, total_gaps long, total_gap_seconds long"
+)
+
+
+def _iterate_histogram(k: float, max_rounds: int):
+    """The per-bus fixed point over one bus's histogram of interval lengths (pandas, exact integer sums)."""
+
+    def fit(hist: pd.DataFrame) -> pd.DataFrame:
+        lengths = [int(v) for v in hist["time_diff"]]
+        counts = [int(v) for v in hist["n"]]
+        threshold, gaps = None, 0
+        for _ in range(max_rounds):
+            kept = [(d, c) for d, c in zip(lengths, counts) if threshold is None or d <= threshold]
+            m = sum(c for _, c in kept)
+            if m < 2:
+                break
+            s = sum(d * c for d, c in kept)
+            q = sum(d * d * c for d, c in kept)
+            variance = float(m * q - s * s) / (float(m) * float(m - 1))
+            new_threshold = float(s) / m + k * math.sqrt(max(variance, 0.0))
+            new_gaps = sum(c for d, c in zip(lengths, counts) if d > new_threshold)
+            changed = new_gaps != gaps
+            threshold, gaps = new_threshold, new_gaps
+            if not changed:
+                break
+        gap_seconds = sum(d * c for d, c in zip(lengths, counts) if threshold is not None and d > threshold)
+        return pd.DataFrame(
+            {
+                "bus_id": [hist["bus_id"].iloc[0]],
+                "total_intervals": [sum(counts)],
+                "robust_threshold": [threshold],
+                "total_gaps": [gaps],
+                "total_gap_seconds": [gap_seconds],
+            }
+        )
+
+    return fit
+
+
 def iterative_gap_threshold(
     intervals: Intervals, k: float = GAP_MULTIPLIER, max_rounds: int = 100
 ) -> DataFrame:
@@ -194,81 +236,17 @@ def iterative_gap_threshold(
     become all intervals strictly above it; a bus stops when its gap set no
     longer changes or fewer than two non-gap intervals remain.
 
-    The work runs on a per-bus histogram of interval lengths (far smaller
-    than the pings), checkpointed once to the shared checkpoint folder. Each
-    round is two aggregates and joins over it; the per-bus state (a few
-    numbers per bus) is checkpointed every round so lineage stays short.
-    ``max_rounds`` only guards against a threshold that oscillates.
-    Output: ``bus_id, total_intervals, robust_threshold, total_gaps,
-    total_gap_seconds``.
+    Spark reduces the intervals to a histogram per ``(bus, interval length)``
+    (partial aggregation, so its size is bounded by the distinct lengths of a
+    bus, not by its reports); each bus's fixed point is then found in one
+    grouped pass over its histogram, with the same exact integer moments as
+    :func:`interval_moments`. ``max_rounds`` only guards against a threshold
+    that oscillates. Output: ``bus_id, total_intervals, robust_threshold,
+    total_gaps, total_gap_seconds``.
     """
-    spark = intervals.rows.sparkSession
-    ensure_checkpointing(spark)
     hist = (
         intervals.rows.where(F.col("bus_id").isNotNull())
         .groupBy("bus_id", "time_diff")
         .agg(F.sum("weight").cast("long").alias("n"))
-        .checkpoint()
-    )
-    totals = hist.groupBy("bus_id").agg(F.sum("n").cast("long").alias("total_intervals"))
-    state = totals.select(
-        "bus_id",
-        F.lit(None).cast("double").alias("thr"),
-        F.lit(0).cast("long").alias("gaps"),
-        F.lit(True).alias("active"),
-    ).checkpoint()
-
-    d = F.col("time_diff")
-    for _ in range(max_rounds):
-        active = state.where("active").select("bus_id", "thr", "gaps")
-        moments = (
-            hist.join(active, "bus_id")
-            .where(F.col("thr").isNull() | (d <= F.col("thr")))
-            .groupBy("bus_id")
-            .agg(
-                F.sum("n").alias("m"),
-                F.sum((d * F.col("n")).cast("decimal(38,0)")).alias("s"),
-                F.sum((d * d * F.col("n")).cast("decimal(38,0)")).alias("q"),
-            )
-        )
-        m = F.col("m")
-        var = (m.cast("decimal(38,0)") * F.col("q") - F.col("s") * F.col("s")).cast("double") / (
-            m.cast("double") * (m - F.lit(1)).cast("double")
-        )
-        new_thr = F.col("s").cast("double") / m + F.lit(float(k)) * F.sqrt(F.greatest(var, F.lit(0.0)))
-        proposals = moments.where(m >= 2).select("bus_id", new_thr.alias("new_thr"))
-        counted = (
-            hist.join(proposals, "bus_id")
-            .groupBy("bus_id", "new_thr")
-            .agg(F.coalesce(F.sum(F.when(d > F.col("new_thr"), F.col("n"))), F.lit(0)).cast("long").alias("new_gaps"))
-        )
-        updated = state.join(counted, "bus_id", "left").select(
-            "bus_id",
-            F.when(F.col("active") & F.col("new_thr").isNotNull(), F.col("new_thr")).otherwise(F.col("thr")).alias("thr"),
-            F.when(F.col("active") & F.col("new_thr").isNotNull(), F.col("new_gaps")).otherwise(F.col("gaps")).alias("gaps"),
-            (
-                F.col("active")
-                & F.col("new_thr").isNotNull()
-                & (F.col("thr").isNull() | (F.col("new_gaps") != F.col("gaps")))
-            ).alias("active"),
-        )
-        state = updated.checkpoint()
-        if state.where("active").limit(1).count() == 0:
-            break
-
-    seconds = (
-        hist.join(state.select("bus_id", "thr"), "bus_id")
-        .groupBy("bus_id")
-        .agg(F.sum(F.when(d > F.col("thr"), d * F.col("n")).otherwise(F.lit(0))).cast("long").alias("total_gap_seconds"))
-    )
-    return (
-        totals.join(state, "bus_id")
-        .join(seconds, "bus_id")
-        .select(
-            "bus_id",
-            "total_intervals",
-            F.col("thr").alias("robust_threshold"),
-            F.col("gaps").alias("total_gaps"),
-            "total_gap_seconds",
-        )
     )
+    return hist.groupBy("bus_id").applyInPandas(_iterate_histogram(float(k), max_rounds), ITERATIVE_SCHEMA)
