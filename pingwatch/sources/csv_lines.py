@@ -77,6 +77,21 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     raise TypeError(f"unsupported declared type {data_type}")
 
 
+def parses(text: Column, data_type: DataType) -> Column:
+    """Whether a non-NULL field text parses as ``data_type`` (the rules of :func:`typed_value`)."""
+    if isinstance(data_type, StringType):
+        return F.lit(True)
+    if isinstance(data_type, IntegerType):
+        return text.rlike(INTEGER_TEXT) & text.try_cast("int").isNotNull()
+    if isinstance(data_type, DoubleType):
+        return (text == F.lit("NaN")) | text.rlike(DOUBLE_TEXT)
+    if isinstance(data_type, BooleanType):
+        return F.lower(text).isin("true", "false")
+    if isinstance(data_type, TimestampType):
+        return text.rlike(TIMESTAMP_TEXT) & typed_value(text, data_type).isNotNull()
+    raise TypeError(f"unsupported declared type {data_type}")
+
+
 def data_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Data lines only, with the cleaned text in ``_text`` and the raw fields in ``_fields``."""
     header = ",".join(schema.fieldNames())
@@ -145,13 +160,20 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     ``reason`` is ``field_count``, or else the names of the unparsable typed
     columns in schema order joined by ``,``. Output: ``file_name, line_no,
-    line, reason``; well-formed lines give no row.
+    line, reason``; well-formed lines give no row. Only validity is checked;
+    no typed values are built.
     """
     texts = field_texts(lines, schema)
-    typed = _typed_fields(texts, schema)
-    checked = [(i, f) for i, f in enumerate(schema.fields) if not isinstance(f.dataType, StringType)]
-    bad = [F.when(F.col(f"_t{i}").isNotNull() & typed[i].isNull(), F.lit(f.name)) for i, f in checked]
+    bad = [
+        F.when(F.col(f"_t{i}").isNotNull() & ~parses(F.col(f"_t{i}"), f.dataType), F.lit(f.name))
+        for i, f in enumerate(schema.fields)
+        if not isinstance(f.dataType, StringType)
+    ]
     reason = F.when(F.col("_count") != F.lit(len(schema.fields)), F.lit("field_count")).otherwise(
         F.concat_ws(",", *bad) if bad else F.lit("")
     )
-    return texts.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason") != F.lit(""))
+    # Keep flagged lines by exploding a zero-or-one element array rather than
+    # filtering: a filter would be pushed below the projection and repeat
+    # the whole parse, while the generator keeps one evaluation per line.
+    flagged = F.filter(F.array(reason), lambda r: r != F.lit(""))
+    return texts.select("file_name", "line_no", "line", F.explode(flagged).alias("reason"))
