@@ -22,6 +22,7 @@ from pingwatch.operators.intervals import ping_intervals as _ping_intervals
 from pingwatch.operators.intervals import expand_weights, weighted_intervals
 from pingwatch.plans.feeds import pings, raw_pings
 from pingwatch.plans.ingest import mapped_csv_feed
+from pingwatch.session import ensure_checkpointing
 
 RAW_KEY = ("id", "atualizado_em")
 
@@ -281,9 +282,14 @@ def quality_by_city_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline quality figures of both operators' feeds, mapped to the common roles."""
+    """Headline quality figures of both operators' feeds, mapped to the common roles.
+
+    Operator B's raw lines feed several aggregations, so they are parsed once
+    into a reliable checkpoint (in the shared checkpoint folder) first.
+    """
+    ensure_checkpointing(spark)
     a = pings(spark, data_dir)
-    b = mapped_csv_feed(spark, data_dir)
+    b = mapped_csv_feed(spark, data_dir).select("bus_id", "bus_speed", "updated_at").checkpoint()
     return scorecards.feed_headline(a, weighted_intervals(a), "a").unionByName(
         scorecards.feed_headline(b, weighted_intervals(b), "b")
     )

@@ -151,8 +151,11 @@ def read_feed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     texts = field_texts(lines, schema)
     typed = _typed_fields(texts, schema)
-    cols = [typed[i].alias(f.name) for i, f in enumerate(schema.fields)]
-    return texts.select(*cols, F.col("file_name"), F.col("line_no"))
+    row = F.struct(*[typed[i].alias(f.name) for i, f in enumerate(schema.fields)], "file_name", "line_no")
+    # The typed row leaves through a one-element generator: filters that later
+    # steps place on typed columns cannot be pushed below it, so each line is
+    # parsed once however many consumers filter on its values.
+    return texts.select(F.inline(F.array(row)))
 
 
 def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
