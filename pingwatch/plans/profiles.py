@@ -39,20 +39,32 @@ STORED_SCHEMA = StructType(
 
 
 def arrivals(feed: DataFrame, received: str = "recebido_em") -> DataFrame:
-    """Timed reports with their report date and arrival date (both UTC)."""
+    """Timed reports with their report date and arrival time and date (all UTC)."""
     return feed.where(F.col("updated_at").isNotNull()).select(
         "line_code",
         "bus_speed",
         utc_date("updated_at").alias("report_date"),
+        F.col(received).alias("received"),
         utc_date(received).alias("arrival_date"),
     )
 
 
+def _day_start(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
 def batch_counts(rows: DataFrame, arrival_date: dt.date) -> DataFrame:
-    """Counts of one arrival batch per ``(line, report date)``."""
+    """Counts of one arrival batch per ``(line, report date)``.
+
+    The batch is selected by a range on the arrival timestamp itself, which
+    reaches the Parquet scan, so storage ordered by arrival skips the other
+    days' row groups.
+    """
     v = F.col("bus_speed")
+    start = _day_start(arrival_date)
+    end = start + dt.timedelta(days=1)
     return (
-        rows.where(F.col("arrival_date") == F.lit(arrival_date))
+        rows.where((F.col("received") >= F.lit(start)) & (F.col("received") < F.lit(end)))
         .groupBy("line_code", "report_date")
         .agg(
             F.count(F.lit(1)).alias("total_rows"),
