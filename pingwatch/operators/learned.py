@@ -62,12 +62,13 @@ def _robust_model(values: DataFrame, keys: list[str], x: str, min_rows: int) ->
     )
 
 
-def _with_model(values: DataFrame, x: str, min_rows: int, min_scale: float) -> DataFrame:
+def _fit_model(values: DataFrame, x: str, min_rows: int, min_scale: float) -> DataFrame:
+    """``line_code, hour_of_day, median, scale`` learned from ``values``."""
     by_line = _robust_model(values, ["line_code", "hour_of_day"], x, min_rows)
     by_hour = _robust_model(values, ["hour_of_day"], x, min_rows).select(
         "hour_of_day", F.col("_med").alias("_hmed"), F.col("_scale").alias("_hscale")
     )
-    model = by_line.join(by_hour, "hour_of_day").select(
+    return by_line.join(by_hour, "hour_of_day").select(
         "line_code",
         "hour_of_day",
         F.when(F.col("_n") >= min_rows, F.col("_med")).otherwise(F.col("_hmed")).alias("median"),
@@ -75,7 +76,10 @@ def _with_model(values: DataFrame, x: str, min_rows: int, min_scale: float) -> D
             F.when(F.col("_n") >= min_rows, F.col("_scale")).otherwise(F.col("_hscale")), F.lit(float(min_scale))
         ).alias("scale"),
     )
-    return _join_null_safe(values, model, ["line_code", "hour_of_day"])
+
+
+def _with_model(values: DataFrame, x: str, min_rows: int, min_scale: float) -> DataFrame:
+    return _join_null_safe(values, _fit_model(values, x, min_rows, min_scale), ["line_code", "hour_of_day"])
 
 
 def _z(x: Column, median: Column, scale: Column) -> Column:
@@ -163,7 +167,10 @@ def speed_plausibility(df: DataFrame, min_rows: int = MIN_ROWS, plausible: float
     with_neighbour = joined.withColumn(
         "implied_speed", F.when(seconds >= F.lit(1.0), km / seconds * F.lit(3600.0))
     ).drop("_prev_time", "_prev_lat", "_prev_lon")
-    scored = _with_model(with_neighbour, "bus_speed", min_rows, MIN_SPEED_SCALE)
+    # The model needs only line, hour and speed: fit it on the reports, not on
+    # the neighbour pipeline, and attach it once.
+    model = _fit_model(base, "bus_speed", min_rows, MIN_SPEED_SCALE)
+    scored = _join_null_safe(with_neighbour, model, ["line_code", "hour_of_day"])
     line_z = _z(F.col("bus_speed"), F.col("median"), F.col("scale"))
     neighbour_z = F.when(
         F.col("implied_speed").isNotNull(),
