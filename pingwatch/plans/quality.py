@@ -9,7 +9,6 @@ report in role terms map its columns by its role map first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pingwatch.operators import accuracy, completeness, consistency, gaps, learned, scorecards, silences, temporal
 from pingwatch.operators.approx import (
