@@ -26,3 +26,13 @@ def test_cli_runs_checks_on_csv_with_renamed_columns(spark, tmp_path):
     assert cli.main(["gap-rate", *common, "--output", str(tmp_path / "gaps")]) == 0
     fleet = spark.read.option("header", True).csv(str(tmp_path / "gaps" / "fleet")).collect()[0]
     assert (fleet.total_intervals, fleet.total_gaps, fleet.total_gap_seconds) == ("2", "0", "0")
+
+
+def test_cli_reads_parquet_feeds(spark, small_dir, tmp_path):
+    out = tmp_path / "zero"
+    assert cli.main(["zero-report", "--parquet", f"{small_dir}/pings.parquet", "--output", str(out)]) == 0
+    lines = [r.value for r in spark.read.text(str(out / "report")).collect()]
+    assert len(lines) == 3 and lines[1].startswith("Lines over the threshold: ")
+    assert cli.main(["null-profile", "--parquet", f"{small_dir}/pings.parquet", "--output", str(tmp_path / "null")]) == 0
+    profile = spark.read.option("header", True).csv(str(tmp_path / "null" / "profile"))
+    assert profile.columns == ["line_code", "has_null_speed", "percent_null_speed"]
