@@ -75,6 +75,7 @@ def test_every_summary_is_one_row_on_empty_input(spark):
     assert tuple(completeness.duplicate_rate(times).collect()[0]) == (0, 0, 0.0)
     iv = weighted_intervals(times)
     assert tuple(gaps.gap_metrics_global(gaps.gap_metrics_by_bus(iv)).collect()[0]) == (0, None, None, None)
+    assert tuple(gaps.fleet_gap_metrics(iv).collect()[0]) == (0, None, None, None)
     assert tuple(temporal.avg_interval_overall(iv).collect()[0]) == (None, None)
 
 
