@@ -48,6 +48,17 @@ HEAVY_ROWS = 1_000_000
 BUCKET_ROWS = 250_000
 
 
+def _bounded(heavy_rows: int, bucket_rows: int) -> bool:
+    """Whether the heavy-bus tables have a proven small size and may be broadcast.
+
+    They hold at most ``rows / heavy_rows`` buses and ``rows / bucket_rows``
+    buckets: a few hundred thousand rows for 1e11 reports at the default
+    sizes. With smaller sizes the join is left to the planner (AQE still
+    broadcasts what turns out small at run time).
+    """
+    return heavy_rows >= HEAVY_ROWS and bucket_rows >= BUCKET_ROWS
+
+
 @dataclass(frozen=True)
 class Intervals:
     """Weighted intervals plus the bucket layout of heavy buses.
@@ -63,7 +74,7 @@ class Intervals:
     rows: DataFrame
     heavy_buckets: DataFrame
     keys: DataFrame
-    # Whether ``heavy_buckets`` has a proven size bound (rows / heavy_rows) and may be broadcast.
+    # Whether ``heavy_buckets`` has a proven size bound (rows / bucket_rows) and may be broadcast.
     broadcast_buckets: bool = True
 
 
@@ -129,7 +140,8 @@ def with_time_buckets(
         F.col("updated_at").isNotNull()
     )
     heavy = _heavy_buses(timed, heavy_rows, bucket_rows)
-    joined = df.join(F.broadcast(heavy), df[entity].eqNullSafe(heavy["_hbus"]), "left")
+    side = F.broadcast(heavy) if _bounded(heavy_rows, bucket_rows) else heavy
+    joined = df.join(side, df[entity].eqNullSafe(side["_hbus"]), "left")
     bucket = F.coalesce(
         F.floor((epoch_seconds(F.col(time)) - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long")
     )
@@ -158,9 +170,8 @@ def weighted_intervals(
 
     sec = epoch_seconds("updated_at")
     bucket = F.coalesce(F.floor((sec - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long"))
-    bucketed = keys.join(
-        F.broadcast(heavy), keys["bus_id"].eqNullSafe(heavy["_hbus"]), "left"
-    ).select(
+    side = F.broadcast(heavy) if _bounded(heavy_rows, bucket_rows) else heavy
+    bucketed = keys.join(side, keys["bus_id"].eqNullSafe(side["_hbus"]), "left").select(
         "bus_id",
         bucket.alias("bucket"),
         "updated_at",
@@ -214,7 +225,7 @@ def weighted_intervals(
         F.col("_hbus").alias("bus_id"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last_bucket"))).alias("bucket"),
     )
-    return Intervals(out, heavy_buckets, lagged)
+    return Intervals(out, heavy_buckets, lagged, broadcast_buckets=_bounded(heavy_rows, bucket_rows))
 
 
 def expand_weights(df: DataFrame, weight: str = "weight", chunk: int = 4096) -> DataFrame:
