@@ -197,3 +197,19 @@ def test_fleet_metrics_equal_rolled_up_bus_metrics(spark, odd_dir):
     direct = gaps.fleet_gap_metrics(iv).collect()[0]
     rolled = gaps.gap_metrics_global(gaps.gap_metrics_by_bus(iv)).collect()[0]
     assert tuple(direct) == tuple(rolled)
+
+
+def test_time_buckets_bound_heavy_groups(spark):
+    from pingwatch.operators.intervals import with_time_buckets
+
+    # Made-up reports: one vehicle every 10 s for 300 reports, one light vehicle with 4.
+    rows = [("HOT", BASE + dt.timedelta(seconds=10 * i)) for i in range(300)]
+    rows += [("COLD", BASE + dt.timedelta(seconds=60 * i)) for i in range(4)]
+    df = spark.createDataFrame(rows, "bus_id string, updated_at timestamp")
+    sizes = {
+        (r.bus_id, r.bucket): r.n
+        for r in with_time_buckets(df, heavy_rows=50, bucket_rows=20).groupBy("bus_id", "bucket").agg(F.count("*").alias("n")).collect()
+    }
+    assert {k: v for k, v in sizes.items() if k[0] == "COLD"} == {("COLD", 0): 4}
+    hot = [n for (bus, _), n in sizes.items() if bus == "HOT"]
+    assert sum(hot) == 300 and len(hot) >= 10 and max(hot) <= 21
