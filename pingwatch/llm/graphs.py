@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,42 +21,32 @@ def with_ids(rows: DataFrame, ids: DataFrame, column: str, how: str) -> DataFram
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component_id`` (smallest id reachable) of every id in the links ``a``, ``b``.
 
-    Every round each id moves to the least of itself and its neighbours, and the
-    links are redrawn between the new places; the number of links shrinks by a
-    constant share on average, since every other round compares ids in a
-    scrambled order. Rounds end when no link is left. Hot ids only meet partial
-    aggregation and splittable joins.
+    Alternates two steps until the links stop changing: every id hands its larger
+    neighbours, then its smaller ones, over to the smallest id it knows. What
+    remains is one star per component around its smallest id. The number of
+    rounds grows with the logarithm of the longest path; hot ids only meet
+    partial aggregation and splittable joins.
     """
-    left = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    moves, turn = [], 0
-    while not left.isEmpty():
-        mask = F.lit(random.Random(turn).getrandbits(62) if turn % 2 else 0).cast("long")
-        both = left.union(left.select("b", "a"))
-        move = (
-            both.groupBy("a")
-            .agg(F.min(F.col("b").bitwiseXOR(mask)).alias("least"))
-            .select(F.col("a").alias("id"), F.least("least", F.col("a").bitwiseXOR(mask)).bitwiseXOR(mask).alias("to"))
-            .checkpoint()
-        )
-        moves.append(move)
-        left = (
-            left.join(move.select(F.col("id").alias("a"), F.col("to").alias("to_a")), "a")
-            .join(move.select(F.col("id").alias("b"), F.col("to").alias("to_b")), "b")
-            .where("to_a <> to_b")
-            .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-            .distinct()
-            .checkpoint()
-        )
-        turn += 1
-    if not moves:
-        return left.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
-    placed = moves.pop()
-    for move in reversed(moves):
-        later = placed.select(F.col("id").alias("to"), F.col("to").alias("end"))
-        placed = move.join(later, "to", "left").select("id", F.coalesce("end", "to").alias("to"))
-    placed = placed.checkpoint()
-    least = placed.groupBy("to").agg(F.min("id").alias("component_id"))
-    return placed.join(least, "to").select("id", "component_id").checkpoint()
+
+    def hand_over(rows: DataFrame) -> DataFrame:
+        """Links ``a`` > ``b`` between each neighbour of ``id`` and the smallest one."""
+        least = rows.groupBy("id").agg(F.min("other").alias("least"))
+        return rows.join(least, "id")
+
+    def seen(rows: DataFrame) -> tuple:
+        return tuple(rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before, now = None, seen(stars)
+    while now != before:
+        both = stars.selectExpr("a AS id", "b AS other").union(stars.selectExpr("b AS id", "a AS other"))
+        large = hand_over(both).where("other > id").select(F.col("other").alias("a"), F.least("id", "least").alias("b")).distinct()
+        down = hand_over(large.selectExpr("a AS id", "b AS other"))
+        small = down.select(F.explode(F.array("id", "other")).alias("a"), F.col("least").alias("b")).where("a <> b")
+        stars = small.distinct().checkpoint()
+        before, now = now, seen(stars)
+    roots = stars.select(F.col("b").alias("id")).distinct()
+    return stars.selectExpr("a AS id", "b AS component_id").union(roots.select("id", F.col("id").alias("component_id")))
 
 
 def blocked(rows: DataFrame, size: str, block_rows: int, spread: str) -> DataFrame:

@@ -7,9 +7,9 @@ is posted under its coordinate-value pairs. Two sets that agree on at least
 passages that many documents share are skipped. Documents in a list are first
 held against the list's two end documents, which connects groups of copies with
 few comparisons; only lists that still span several components then compare
-their members with each other, counting collisions in blocks. Candidates are
-confirmed on their full shingle sets, and connected components follow from the
-confirmed links.
+their members with each other, in blocks, skipping those already joined. Every
+link is confirmed on the full shingle sets, and connected components follow from
+the links.
 
 Defined results: documents without words link with nothing and are kept;
 documents with equal shingle sets are one node; a NULL id is kept and linked
@@ -19,8 +19,6 @@ of exactly 0.8 are missed with a probability of about 1 in 20,000.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +31,7 @@ from pingwatch.session import ensure_checkpointing
 
 COORDINATES = 48
 MATCHES = 27
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 1000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -106,15 +104,14 @@ def shingle_set(text: Column, shingle_words: int) -> Column:
     return arrow_udf(sets, "array<long>")(text)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """``id`` and ``set`` of shingles of the documents whose id is listed."""
+    chosen = with_ids(docs, ids.distinct().checkpoint(), "id", "left_semi")
+    return chosen.dropDuplicates(["id"]).select("id", shingle_set(F.col("text"), shingle_words).alias("set")).checkpoint()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs whose full shingle sets are similar enough."""
-    pairs = pairs.checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-    sets = (
-        with_ids(docs, ids, "id", "left_semi").dropDuplicates(["id"])
-        .select("id", shingle_set(F.col("text"), shingle_words).alias("set"))
-        .checkpoint()
-    )
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
     )
@@ -122,20 +119,45 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
     return both.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").checkpoint()
 
 
-def _colliding(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one cell that lie in different components and agree on enough coordinates."""
-    table = pa.Table.from_batches(list(cells))
-    posts = table["posts"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
-    ids, homes, blocks = (table[c].to_numpy() for c in ("id", "home", "block"))
-    a, b = table["cell_a"][0].as_py(), table["cell_b"][0].as_py()
-    left, right = np.flatnonzero(blocks == a), np.flatnonzero(blocks == b)
-    for i in left:
-        others = right[(ids[right] > ids[i]) | (a != b)]
-        others = others[homes[others] != homes[i]]
-        hits = others[(posts[others] == posts[i]).sum(axis=1) >= MATCHES]
-        if len(hits):
-            low, high = np.minimum(ids[hits], ids[i]), np.maximum(ids[hits], ids[i])
-            yield pa.record_batch([pa.array(low), pa.array(high)], ["a", "b"])
+def _cell_links(percent: int):
+    """Links that join different components among the members of one cell, confirmed on their full sets.
+
+    Members already joined are not compared again, so a cell yields fewer links than it has members.
+    Two members are only compared in the list of the first coordinate that both prefixes share.
+    """
+
+    def links(cell: pa.Table) -> pa.Table:
+        posts = cell["posts"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES).astype(np.uint32)
+        sets = cell["set"].combine_chunks()
+        at, hashes = sets.offsets.to_numpy().astype(np.int64), sets.values.to_numpy()
+        ids, blocks = cell["id"].to_numpy(), cell["block"].to_numpy()
+        homes = cell["home"].to_numpy().copy()
+        a, b = cell["cell_a"][0].as_py(), cell["cell_b"][0].as_py()
+        bits = (cell["prefix"].to_numpy()[:, None] >> np.arange(COORDINATES)) & 1 > 0
+        coordinate = cell["post"][0].as_py() >> 32
+        right = np.flatnonzero(blocks == b)
+        right_posts, right_bits = posts[right], bits[right]
+        low, high = [], []
+        for i in np.flatnonzero(blocks == a):
+            equal = right_posts == posts[i]
+            here = (equal & right_bits & bits[i]).argmax(axis=1) == coordinate
+            others = right[here & (equal.sum(axis=1) >= MATCHES) & (homes[right] != homes[i])]
+            if not len(others):
+                continue
+            own = np.sort(hashes[at[i] : at[i + 1]])
+            theirs = np.concatenate([hashes[at[k] : at[k + 1]] for k in others])
+            sizes = at[others + 1] - at[others]
+            found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+            similar = others[100 * shared >= percent * (len(own) + sizes - shared)]
+            joined, first = np.unique(homes[similar], return_index=True)
+            low.append(np.full(len(first), ids[i]))
+            high.append(ids[similar[first]])
+            homes[np.isin(homes, joined)] = homes[i]
+        a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (low, high))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return links
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -167,20 +189,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signed = to_ends.join(nodes.select(F.col("id").alias("a"), F.col("posts").alias("posts_a")), "a").join(
         nodes.select(F.col("id").alias("b"), F.col("posts").alias("posts_b")), "b"
     )
-    likely = signed.where(F.size(F.array_intersect("posts_a", "posts_b")) >= MATCHES).select("a", "b")
-    links = _confirmed(likely, docs, shingle_words, percent)
+    likely = signed.where(F.size(F.array_intersect("posts_a", "posts_b")) >= MATCHES).select("a", "b").checkpoint()
+    sets = _sets(docs, likely.select(F.col("a").alias("id")).union(likely.select("b")), shingle_words)
+    links = _confirmed(likely, sets, percent)
     homes = components(links)
 
     placed = members.join(homes, "id", "left").select("post", "id", "n", F.coalesce("component_id", "id").alias("home"))
     open_lists = placed.groupBy("post").agg(F.min("home").alias("h1"), F.max("home").alias("h2")).where("h1 <> h2").select("post")
-    cells = blocked(placed.join(open_lists, "post", "left_semi"), "n", BLOCK_ROWS, "id").join(nodes, "id")
-    rest = (
-        cells.groupBy("post", "cell_a", "cell_b")
-        .applyInArrow(_colliding, "a long, b long")
-        .distinct()
-        .join(links, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(rest, docs, shingle_words, percent)
+    unsettled = placed.join(open_lists, "post", "left_semi").checkpoint()
+    sets = _sets(docs, unsettled.select("id"), shingle_words)
+    bit = F.expr("shiftleft(1L, int(shiftright(post, 32)))")
+    prefixes = unsettled.groupBy("id").agg(F.bit_or(bit).alias("prefix"))
+    cells = blocked(unsettled, "n", BLOCK_ROWS, "id").join(nodes.join(prefixes, "id").join(sets, "id"), "id")
+    more = cells.groupBy("post", "cell_a", "cell_b").applyInArrow(_cell_links(percent), "a long, b long").distinct().checkpoint()
     if not more.isEmpty():
         homes = components(links.union(more))
     return (
