@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 BROADCAST_IDS = 1_000_000
 
 
-def with_ids(rows: DataFrame, ids: DataFrame, column: str, how: str) -> DataFrame:
-    """``left_semi`` or ``left_anti`` join of wide rows with a checkpointed one-column list of ids.
+def checked(rows: DataFrame) -> DataFrame:
+    """Checkpointed narrow ``rows``, marked for broadcast if they are within ``BROADCAST_IDS``.
 
-    A list within ``BROADCAST_IDS`` is broadcast, so that the wide rows are not shuffled.
+    Wide rows joined with them are then not shuffled; longer lists are joined by shuffle.
     """
-    small = ids.count() <= BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if small else ids, column, how)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pingwatch.llm.graphs import blocked, components, with_ids
+from pingwatch.llm.graphs import blocked, checked, components
 from pingwatch.llm.words import Texts, WORD_BREAK, mix, repeated, slices, window_hashes
 from pingwatch.session import ensure_checkpointing
 
@@ -106,7 +106,7 @@ def shingle_set(text: Column, shingle_words: int) -> Column:
 
 def _sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     """``id`` and ``set`` of shingles of the documents whose id is listed."""
-    chosen = with_ids(docs, ids.distinct().checkpoint(), "id", "left_semi")
+    chosen = docs.join(checked(ids.distinct().checkpoint()), "id", "left_semi")
     return chosen.dropDuplicates(["id"]).select("id", shingle_set(F.col("text"), shingle_words).alias("set")).checkpoint()
 
 
@@ -216,7 +216,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """``docs`` without the documents that have a near duplicate with a smaller ``doc_id``."""
     found = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), shingle_words, percent)
     copies = found.where("component_id <> id").select(F.col("id").alias("doc_id")).checkpoint()
-    return with_ids(docs, copies, "doc_id", "left_anti")
+    return docs.join(checked(copies), "doc_id", "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
