@@ -73,7 +73,12 @@ class _Layout:
         return (mix(words ^ _PAIR) % np.uint64(self.parts)).astype(np.int64)
 
     def region(self, grams: np.ndarray) -> np.ndarray:
-        return ((grams >> np.uint64(20)) % np.uint64(self.regions)).astype(np.int64)
+        return ((grams & np.uint64(0xFFFFFFFF)) % np.uint64(self.regions)).astype(np.int64)
+
+
+def _in_region(grams: np.ndarray) -> np.ndarray:
+    """What tells n-grams of one region apart: the hash's upper half, so that shuffled rows stay narrow."""
+    return (grams >> np.uint64(32)).astype(np.uint32)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -98,10 +103,10 @@ def build_filter(docs: DataFrame, layout: _Layout) -> DataFrame:
                 grams, first, n = np.unique(np.concatenate((tokens, _pairs(_contexts(tokens), tokens))), return_index=True, return_counts=True)
                 last = tokens[first % len(tokens)]
                 cells = layout.part(last) * layout.regions + layout.region(grams)
-                yield pa.record_batch([pa.array(cells), pa.array(grams.view(np.int64)), pa.array(n)], ["cell", "gram", "n"])
+                yield pa.record_batch([pa.array(cells), pa.array(_in_region(grams).view(np.int32)), pa.array(n)], ["cell", "gram", "n"])
 
     def fill(cell: pa.Table) -> pa.Table:
-        grams = cell["gram"].to_numpy().view(np.uint64)
+        grams = cell["gram"].to_numpy().view(np.uint32).astype(np.uint64)
         level = np.searchsorted(LEVELS, cell["n"].to_numpy(), "right")
         bits = np.zeros(REGION_BITS, bool)
         for j in range(int(level.max())):
@@ -110,13 +115,14 @@ def build_filter(docs: DataFrame, layout: _Layout) -> DataFrame:
                 bits[(mix(of_level + key) % np.uint64(REGION_BITS)).astype(np.int64)] = True
         return pa.table({"cell": cell["cell"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
-    grams = docs.select("text").mapInArrow(count, "cell long, gram long, n long").repartition("cell")
+    grams = docs.select("text").mapInArrow(count, "cell long, gram int, n long").repartition("cell")
     return grams.groupBy("cell", "gram").agg(F.sum("n").alias("n")).groupBy("cell").applyInArrow(fill, "cell long, bits binary")
 
 
 def _probe(bits: np.ndarray, regions: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """Quantised counts; 0 where the first level is missing."""
     found, active = np.zeros(len(grams), np.int64), np.arange(len(grams))
+    grams = _in_region(grams).astype(np.uint64)
     for keys in _LEVEL_KEYS:
         for key in keys:
             at = (mix(grams[active] + key) % np.uint64(REGION_BITS)).astype(np.int64)
