@@ -29,9 +29,10 @@ SPEED_LEVELS = (0.5, 0.95)
 
 def approx_distinct_buses_by_line(df: DataFrame, lg_entries: int = VEHICLE_SKETCH_LG) -> DataFrame:
     """Per line: exact ``total_rows`` and a sketch estimate of distinct non-NULL vehicles."""
+    vehicle = F.concat(F.lit("v"), "bus_id")  # sketches skip empty strings
     return df.groupBy("line_code").agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("bus_id", lg_entries)), F.lit(0))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(vehicle, lg_entries)), F.lit(0))
         .cast("long")
         .alias("vehicles_estimate"),
     )

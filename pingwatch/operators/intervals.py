@@ -274,10 +274,11 @@ def interval_moments(rows: DataFrame, keys: list[str] | tuple[str, ...] = ("bus_
     fewer than two intervals.
     """
     d = F.col("time_diff")
+    wide = d.cast("decimal(19,0)")  # squares of intervals over 96 years exceed a long
     agg = rows.groupBy(*keys).agg(
         F.sum("weight").alias("total_intervals"),
         F.sum(d).alias("total_seconds"),
-        F.sum((d * d).cast("decimal(38,0)")).alias("_sq"),
+        F.sum(wide * wide).alias("_sq"),
     )
     n = F.col("total_intervals")
     s = F.col("total_seconds").cast("decimal(38,0)")

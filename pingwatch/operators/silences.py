@@ -191,14 +191,14 @@ ITERATIVE_SCHEMA = (
 )
 
 
-def _iterate_histogram(k: float, max_rounds: int):
+def _iterate_histogram(k: float):
     """The per-bus fixed point over one bus's histogram of interval lengths (pandas, exact integer sums)."""
 
     def fit(hist: pd.DataFrame) -> pd.DataFrame:
         lengths = [int(v) for v in hist["time_diff"]]
         counts = [int(v) for v in hist["n"]]
         threshold, gaps = None, 0
-        for _ in range(max_rounds):
+        while True:
             kept = [(d, c) for d, c in zip(lengths, counts) if threshold is None or d <= threshold]
             m = sum(c for _, c in kept)
             if m < 2:
@@ -226,9 +226,7 @@ def _iterate_histogram(k: float, max_rounds: int):
     return fit
 
 
-def iterative_gap_threshold(
-    intervals: Intervals, k: float = GAP_MULTIPLIER, max_rounds: int = 100
-) -> DataFrame:
+def iterative_gap_threshold(intervals: Intervals, k: float = GAP_MULTIPLIER) -> DataFrame:
     """Per-bus threshold that excludes the silences themselves, iterated to a fixed point.
 
     Start with no gaps. Each round, over the intervals not yet gaps (at
@@ -240,13 +238,13 @@ def iterative_gap_threshold(
     (partial aggregation, so its size is bounded by the distinct lengths of a
     bus, not by its reports); each bus's fixed point is then found in one
     grouped pass over its histogram, with the same exact integer moments as
-    :func:`interval_moments`. ``max_rounds`` only guards against a threshold
-    that oscillates. Output: ``bus_id, total_intervals, robust_threshold,
-    total_gaps, total_gap_seconds``.
+    :func:`interval_moments`. The rounds end by themselves, since the intervals
+    that are no gaps only become fewer. Output: ``bus_id, total_intervals,
+    robust_threshold, total_gaps, total_gap_seconds``.
     """
     hist = (
         intervals.rows.where(F.col("bus_id").isNotNull())
         .groupBy("bus_id", "time_diff")
         .agg(F.sum("weight").cast("long").alias("n"))
     )
-    return hist.groupBy("bus_id").applyInPandas(_iterate_histogram(float(k), max_rounds), ITERATIVE_SCHEMA)
+    return hist.groupBy("bus_id").applyInPandas(_iterate_histogram(float(k)), ITERATIVE_SCHEMA)

@@ -61,7 +61,7 @@ def _window_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         speed = chunk["speed"]
         total += len(chunk)
         zero += int((speed == 0).sum())
-        null += int(speed.isna().sum())
+        null += int(chunk["missing"].sum())
     state.update((total, zero, null))
     close = pd.Timestamp(start)
     if close.tzinfo is None:
@@ -86,6 +86,7 @@ def windowed_line_counts(stream: DataFrame, by: str = "codigo_linha", value: str
             F.col(by).alias("line_code"),
             start.alias("window_start"),
             F.col(value).alias("speed"),
+            F.col(value).isNull().alias("missing"),  # pandas does not tell NULL from NaN
             F.col(received).alias("arrived"),
         )
         .where(

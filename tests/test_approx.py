@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pingwatch.operators import approx
 from pingwatch.plans import quality
 from pingwatch.plans.feeds import pings
 
@@ -43,3 +44,8 @@ def test_speed_quantiles_within_rank_tolerance(spark, odd_dir):
             assert ranks and any(abs(k - target) <= 0.01 * n for k in ranks)
         assert r.p50_speed <= r.p95_speed
     assert set(speeds) == {r.line_code for r in quality.approx_speed_quantiles_by_line(spark, odd_dir).collect()}
+
+
+def test_an_empty_vehicle_code_counts_as_a_vehicle(spark):
+    feed = spark.createDataFrame([("1", "a"), ("1", ""), ("1", None), ("1", "b")], "line_code string, bus_id string")
+    assert approx.approx_distinct_buses_by_line(feed).first().vehicles_estimate == 3

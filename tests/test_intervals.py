@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,3 +215,20 @@ def test_time_buckets_bound_heavy_groups(spark):
     assert {k: v for k, v in sizes.items() if k[0] == "COLD"} == {("COLD", 0): 4}
     hot = [n for (bus, _), n in sizes.items() if bus == "HOT"]
     assert sum(hot) == 300 and len(hot) >= 10 and max(hot) <= 21
+
+
+def test_reports_centuries_apart_do_not_overflow(spark):
+    times = ["1900-01-01 00:00:00", "2026-03-02 00:00:00", "2026-03-02 00:01:00", "2026-03-02 00:02:00"]
+    feed = spark.createDataFrame([("b", t) for t in times], "bus_id string, t string").selectExpr("bus_id", "timestamp(t) AS updated_at")
+    (row,) = gaps.gap_metrics_by_bus(weighted_intervals(feed)).collect()
+    assert row.total_intervals == 3
+
+
+def test_iterative_threshold_runs_to_its_end(spark):
+    lengths = [60] * 250 + [round(100 * 1.07**k) for k in range(260)]
+    rows = spark.createDataFrame([("b", d, 1) for d in lengths], "bus_id string, time_diff long, weight long")
+    (row,) = silences.iterative_gap_threshold(SimpleNamespace(rows=rows)).collect()
+    kept = [d for d in lengths if d <= row.robust_threshold]
+    assert row.total_gaps == len(lengths) - len(kept)
+    again = statistics.mean(kept) + 3 * statistics.stdev(kept)
+    assert sum(d > again for d in lengths) == row.total_gaps
