@@ -9,7 +9,9 @@ columns that play each role::
         --output /reports/gap-rate
 
 ``--parquet PATH`` reads a columnar feed instead (its own schema is used;
-``--schema`` then only casts and orders the columns). Every check writes its
+``--schema`` then only casts and orders the columns). The zero and missing
+speed reports can also summarise a profile stored earlier, ``--profile
+PATH``, without reading the feed again. Every check writes its
 outputs under ``--output`` and, with ``--show N``, prints the first rows of
 its result.
 """
@@ -26,7 +28,7 @@ from pingwatch.operators import accuracy, completeness, consistency, gaps, tempo
 from pingwatch.operators.intervals import weighted_intervals
 from pingwatch.sources.feed import apply_declared_schema, map_columns, read_feed
 from pingwatch.sources.schema import read_schema_file
-from pingwatch.sources.sinks import write_metrics, write_profile, write_report
+from pingwatch.sources.sinks import read_profile, write_metrics, write_profile, write_report
 
 DEFAULT_ROLES = {
     "bus_id": "id",
@@ -43,24 +45,32 @@ def _zero_profile(feed: DataFrame, output: str) -> DataFrame:
     return profile
 
 
-def _zero_report(feed: DataFrame, output: str) -> DataFrame:
-    summary = accuracy.zero_speed_summary(accuracy.zero_speed_by_line(feed))
+def _zero_summary(profile: DataFrame, output: str) -> DataFrame:
+    summary = accuracy.zero_speed_summary(profile)
     write_report(summary, "zero", f"{output}/report")
     return summary
 
 
+def _zero_report(feed: DataFrame, output: str) -> DataFrame:
+    return _zero_summary(accuracy.zero_speed_by_line(feed), output)
+
+
 def _null_profile(feed: DataFrame, output: str) -> DataFrame:
     profile = completeness.null_speed_by_line(feed)
     write_profile(profile, f"{output}/profile")
     return profile
 
 
-def _null_report(feed: DataFrame, output: str) -> DataFrame:
-    summary = completeness.null_speed_summary(completeness.null_speed_class_by_line(completeness.null_speed_by_line(feed)))
+def _null_summary(profile: DataFrame, output: str) -> DataFrame:
+    summary = completeness.null_speed_summary(completeness.null_speed_class_by_line(profile))
     write_report(summary, "null", f"{output}/report")
     return summary
 
 
+def _null_report(feed: DataFrame, output: str) -> DataFrame:
+    return _null_summary(completeness.null_speed_by_line(feed), output)
+
+
 def _duplicates(feed: DataFrame, output: str) -> DataFrame:
     summary = completeness.duplicate_rate(feed)
     write_report(summary, "duplicates", f"{output}/report")
@@ -101,12 +111,20 @@ CHECKS: dict[str, Callable[[DataFrame, str], DataFrame]] = {
 }
 
 
+# The reports that can start from a stored profile: its kind and its summary.
+PROFILE_REPORTS: dict[str, tuple[str, Callable[[DataFrame, str], DataFrame]]] = {
+    "zero-report": ("zero", _zero_summary),
+    "null-report": ("null", _null_summary),
+}
+
+
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="pingwatch", description="Run one quality check over a ping feed.")
     parser.add_argument("check", choices=sorted(CHECKS))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="headed CSV files (path or glob), bound by position to --schema")
     source.add_argument("--parquet", help="Parquet files of the feed")
+    source.add_argument("--profile", help="profile stored by zero-profile or null-profile, for the matching report")
     parser.add_argument("--schema", help="declared schema file, one name:Type per line (required with --csv)")
     parser.add_argument("--role", action="append", default=[], metavar="ROLE=COLUMN",
                         help="column playing a role; defaults follow the shipped schema")
@@ -115,6 +133,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     args = parser.parse_args(argv)
     if args.csv and not args.schema:
         parser.error("--schema is required with --csv")
+    if args.profile and args.check not in PROFILE_REPORTS:
+        parser.error(f"--profile only goes with {' and '.join(PROFILE_REPORTS)}")
     return args
 
 
@@ -136,7 +156,12 @@ def load_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"pingwatch {args.check}").getOrCreate()
-    result = CHECKS[args.check](load_feed(spark, args), args.output.rstrip("/"))
+    output = args.output.rstrip("/")
+    if args.profile:
+        kind, summarise = PROFILE_REPORTS[args.check]
+        result = summarise(read_profile(spark, args.profile, kind), output)
+    else:
+        result = CHECKS[args.check](load_feed(spark, args), output)
     if args.show:
         result.show(args.show, truncate=False)
     return 0

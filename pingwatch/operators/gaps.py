@@ -44,15 +44,8 @@ def gap_thresholds(intervals: Intervals, k: float = GAP_MULTIPLIER, include_null
 
 
 def _thresholds_by_bucket(intervals: Intervals, stats: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Attach each bus's statistics to every one of its buckets (0 for light buses)."""
-    hb = intervals.heavy_buckets.select(F.col("bus_id").alias("_hb_bus"), F.col("bucket").alias("_hb_bucket"))
-    hb = F.broadcast(hb) if intervals.broadcast_buckets else hb
-    joined = stats.join(hb, F.col("bus_id").eqNullSafe(F.col("_hb_bus")), "left")
-    return joined.select(
-        "bus_id",
-        F.coalesce(F.col("_hb_bucket"), F.lit(0).cast("long")).alias("bucket"),
-        *columns,
-    )
+    """The statistics of each non-NULL bus, repeated for every one of its buckets."""
+    return intervals.buckets.join(stats, "bus_id").select("bus_id", "bucket", *columns)
 
 
 def flagged_intervals(intervals: Intervals, k: float = GAP_MULTIPLIER) -> DataFrame:

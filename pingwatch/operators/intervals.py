@@ -14,16 +14,12 @@ millions of times, can hold a large share of all rows. This module therefore
 1. collapses repeated ``(bus, time)`` keys into one row with a ``copies``
    count before anything is shuffled by bus (map-side partial aggregation, so
    a flood of identical copies never reaches one task);
-2. splits every *heavy* bus (more than ``heavy_rows`` timed reports) into
-   time buckets of about ``bucket_rows`` reports each; light buses keep a
-   single bucket 0. Heavy buses are found by one aggregate, run beside the
-   key aggregation, and form a table whose size is bounded by
-   ``rows / heavy_rows``, so it is broadcast safely;
-3. takes the lag inside each ``(bus, bucket)`` window partition. The first
-   ping of a bucket gets its predecessor from a *boundary row*: the largest
-   time of the bus's previous non-empty bucket, unioned into the bucket
-   before the sort (no join of the large side);
-4. emits *weighted* intervals: one row per step between distinct times
+2. cuts every bus's history into calendar hours and takes the lag inside each
+   ``(bus, hour)`` window partition. Hours need no look at the data first, and
+   a report with a wrong clock only adds an hour of its own. The first ping of
+   an hour gets its predecessor from an *edge row*: the last ping of the bus's
+   previous non-empty hour, unioned in before the sort;
+3. emits *weighted* intervals: one row per step between distinct times
    (weight 1) and one row carrying the ``copies - 1`` zero-second repeats of a
    time (weight ``copies - 1``). Every aggregate sums ``weight``; only
    :func:`expand_intervals` turns weights back into one row per interval.
@@ -35,47 +31,32 @@ interval rows (see :mod:`pingwatch.operators.gaps`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingwatch.functions.columns import epoch_seconds
 
-# Buses with more timed reports than this are split into time buckets.
-HEAVY_ROWS = 1_000_000
-# Target number of reports per bucket of a heavy bus.
-BUCKET_ROWS = 250_000
-
-
-def _bounded(heavy_rows: int, bucket_rows: int) -> bool:
-    """Whether the heavy-bus tables have a proven small size and may be broadcast.
-
-    They hold at most ``rows / heavy_rows`` buses and ``rows / bucket_rows``
-    buckets: a few hundred thousand rows for 1e11 reports at the default
-    sizes. With smaller sizes the join is left to the planner (AQE still
-    broadcasts what turns out small at run time).
-    """
-    return heavy_rows >= HEAVY_ROWS and bucket_rows >= BUCKET_ROWS
+# Length of the time buckets that bound how much of one bus's history a task sorts.
+BUCKET_SECONDS = 3600
 
 
 @dataclass(frozen=True)
 class Intervals:
-    """Weighted intervals plus the bucket layout of heavy buses.
+    """Weighted intervals plus the time buckets they lie in.
 
     ``rows``: ``bus_id, bucket, updated_at, prev_time, time_diff, weight,
-    repeat`` (and ``label`` when one is carried). ``heavy_buckets``:
-    ``bus_id, bucket`` for every bucket of a heavy bus (light buses only use
-    bucket 0 and are not listed). ``keys``: one row per distinct timed key,
-    ``bus_id, bucket, updated_at, copies, prev_time`` (previous distinct
+    repeat`` (and ``label`` when one is carried). ``buckets``: ``bus_id,
+    bucket`` for every non-empty bucket. ``keys``: one row per distinct timed
+    key, ``bus_id, bucket, updated_at, copies, prev_time`` (previous distinct
     time of the bus, NULL for its first), partitioned like ``rows``.
     """
 
     rows: DataFrame
-    heavy_buckets: DataFrame
+    buckets: DataFrame
     keys: DataFrame
-    # Whether ``heavy_buckets`` has a proven size bound (rows / bucket_rows) and may be broadcast.
-    broadcast_buckets: bool = True
 
 
 def timed_keys(
@@ -99,62 +80,57 @@ def timed_keys(
     )
 
 
-def _heavy_buses(timed: DataFrame, heavy_rows: int, bucket_rows: int) -> DataFrame:
-    """Buses with more than ``heavy_rows`` timed reports, with their bucket width.
-
-    Counted on the raw rows, in a stage independent of the key aggregation so
-    the two run side by side. Which buses are split only shapes the work, never
-    the result.
-    """
-    sec = epoch_seconds("updated_at")
-    per_bus = timed.groupBy("bus_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi")
-    )
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) * F.lit(bucket_rows) / F.col("_n")).cast("long"),
-    )
-    return per_bus.where(F.col("_n") > F.lit(heavy_rows)).select(
-        F.col("bus_id").alias("_hbus"),
-        F.col("_lo"),
-        width.alias("_width"),
-        F.floor((F.col("_hi") - F.col("_lo")) / width).cast("long").alias("_last_bucket"),
+def _bucket_ends(keys: DataFrame, bucket_seconds: int, carried: Sequence[str] = ()) -> DataFrame:
+    """The last key of every non-empty bucket: ``bus_id, bucket, updated_at`` and the ``carried`` columns."""
+    others = [c for c in keys.columns if c not in ("bus_id", "updated_at")]
+    ends = keys.groupBy("bus_id", _bucket(bucket_seconds).alias("bucket")).agg(
+        F.max("updated_at").alias("updated_at"),
+        *[F.max_by(c, "updated_at").alias(c) for c in carried],
+        F.max(F.xxhash64(*others)).alias("_read"),
     )
+    # Always true. Reading the same columns as the other users of ``keys`` lets Spark share their scan and shuffle.
+    return ends.where(F.col("_read").isNotNull()).drop("_read")
 
 
-def with_time_buckets(
-    df: DataFrame,
-    entity: str = "bus_id",
-    time: str = "updated_at",
-    heavy_rows: int = HEAVY_ROWS,
-    bucket_rows: int = BUCKET_ROWS,
-) -> DataFrame:
-    """``df`` plus a ``bucket`` column that bounds every ``(entity, bucket)`` group.
+def _bucket(bucket_seconds: int) -> Column:
+    """The time bucket of a key; never NULL, as keys have a time."""
+    return F.coalesce(F.floor(epoch_seconds("updated_at") / F.lit(bucket_seconds)).cast("long"), F.lit(0).cast("long"))
 
-    Light entities get bucket 0; an entity with more than ``heavy_rows`` timed
-    rows gets time buckets of about ``bucket_rows`` rows. Rows without a time
-    get bucket 0. Use ``partitionBy(entity, "bucket")`` wherever a window would
-    otherwise sort one entity's whole history in one task.
+
+def with_previous(keys: DataFrame, carried: Sequence[str] = (), bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``keys`` plus their ``bucket`` and the bus's previous time, ``prev_time``.
+
+    ``keys`` holds distinct ``(bus_id, updated_at)`` rows and at least one more
+    column. Each column in ``carried`` also gives ``prev_<column>``, its value at
+    the previous time. A bus's first key has NULL in all of them. How long the
+    buckets are never changes the result.
     """
-    timed = df.select(F.col(entity).alias("bus_id"), F.col(time).alias("updated_at")).where(
-        F.col("updated_at").isNotNull()
-    )
-    heavy = _heavy_buses(timed, heavy_rows, bucket_rows)
-    side = F.broadcast(heavy) if _bounded(heavy_rows, bucket_rows) else heavy
-    joined = df.join(side, df[entity].eqNullSafe(side["_hbus"]), "left")
-    bucket = F.coalesce(
-        F.floor((epoch_seconds(F.col(time)) - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long")
+    seen = ["updated_at", *carried]
+    by_bus = Window.partitionBy("bus_id").orderBy("bucket")
+    ends = _bucket_ends(keys, bucket_seconds, carried)
+    edges = ends.select(
+        "bus_id", "bucket", *[F.lag(c).over(by_bus).alias(c) for c in seen], F.lit(True).alias("_edge")
+    ).where(F.col("updated_at").isNotNull())
+    rows = keys.withColumn("bucket", _bucket(bucket_seconds)).withColumn("_edge", F.lit(False))
+    by_time = Window.partitionBy("bus_id", "bucket").orderBy("updated_at")
+    return (
+        rows.unionByName(edges, allowMissingColumns=True)
+        .select(
+            "*",
+            F.lag("updated_at").over(by_time).alias("prev_time"),
+            *[F.lag(c).over(by_time).alias(f"prev_{c}") for c in carried],
+        )
+        .where(~F.col("_edge"))
+        .drop("_edge")
     )
-    return joined.withColumn("bucket", bucket).drop("_hbus", "_lo", "_width", "_last_bucket")
 
 
 def weighted_intervals(
     pings: DataFrame,
     entity: str = "bus_id",
     time: str = "updated_at",
-    heavy_rows: int = HEAVY_ROWS,
-    bucket_rows: int = BUCKET_ROWS,
     label: str | None = None,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> Intervals:
     """Weighted reporting intervals of every bus (NULL bus included); see the module notes.
 
@@ -163,46 +139,7 @@ def weighted_intervals(
     """
     keys = timed_keys(pings, entity, time, label)
     extra = ["label"] if label is not None else []
-    timed = pings.select(F.col(entity).alias("bus_id"), F.col(time).alias("updated_at")).where(
-        F.col("updated_at").isNotNull()
-    )
-    heavy = _heavy_buses(timed, heavy_rows, bucket_rows)
-
-    sec = epoch_seconds("updated_at")
-    bucket = F.coalesce(F.floor((sec - F.col("_lo")) / F.col("_width")).cast("long"), F.lit(0).cast("long"))
-    side = F.broadcast(heavy) if _bounded(heavy_rows, bucket_rows) else heavy
-    bucketed = keys.join(side, keys["bus_id"].eqNullSafe(side["_hbus"]), "left").select(
-        "bus_id",
-        bucket.alias("bucket"),
-        "updated_at",
-        "copies",
-        *extra,
-        F.col("_width").isNotNull().alias("_split"),
-    )
-
-    # Boundary rows: the last time of the previous non-empty bucket of a split bus.
-    bounds = (
-        bucketed.where(F.col("_split"))
-        .groupBy("bus_id", "bucket")
-        .agg(F.max("updated_at").alias("_last"))
-    )
-    boundary = bounds.select(
-        "bus_id",
-        "bucket",
-        F.lag("_last").over(Window.partitionBy("bus_id").orderBy("bucket")).alias("updated_at"),
-        F.lit(0).cast("long").alias("copies"),
-        *[F.lit(None).cast(keys.schema["label"].dataType).alias("label") for _ in extra],
-    ).where(F.col("updated_at").isNotNull())
-
-    rows = bucketed.select("bus_id", "bucket", "updated_at", "copies", *extra).unionByName(boundary)
-    lagged = rows.select(
-        "bus_id",
-        "bucket",
-        "updated_at",
-        "copies",
-        *extra,
-        F.lag("updated_at").over(Window.partitionBy("bus_id", "bucket").orderBy("updated_at")).alias("prev_time"),
-    ).where(F.col("copies") > 0)
+    lagged = with_previous(keys, bucket_seconds=bucket_seconds)
 
     step = F.struct(
         F.col("prev_time").alias("prev_time"),
@@ -221,11 +158,7 @@ def weighted_intervals(
         "bus_id", "bucket", "updated_at", *extra, F.inline(F.filter(parts, lambda p: p.isNotNull()))
     )
 
-    heavy_buckets = heavy.select(
-        F.col("_hbus").alias("bus_id"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last_bucket"))).alias("bucket"),
-    )
-    return Intervals(out, heavy_buckets, lagged, broadcast_buckets=_bounded(heavy_rows, bucket_rows))
+    return Intervals(out, _bucket_ends(keys, bucket_seconds).select("bus_id", "bucket"), lagged)
 
 
 def expand_weights(df: DataFrame, weight: str = "weight", chunk: int = 4096) -> DataFrame:
@@ -248,20 +181,14 @@ def expand_intervals(intervals: Intervals | DataFrame) -> DataFrame:
     return expand_weights(rows).select("bus_id", "updated_at", "prev_time", "time_diff")
 
 
-def ping_intervals(
-    pings: DataFrame,
-    entity: str = "bus_id",
-    time: str = "updated_at",
-    heavy_rows: int = HEAVY_ROWS,
-    bucket_rows: int = BUCKET_ROWS,
-) -> DataFrame:
+def ping_intervals(pings: DataFrame, entity: str = "bus_id", time: str = "updated_at") -> DataFrame:
     """Whole seconds since the same bus's previous timed ping, one row per interval.
 
     The first timed ping of each bus gives no row, nor do pings without a
     time. Repeated times give 0-second intervals whose ``prev_time`` equals
     ``updated_at``, so equal timestamps give identical rows in any order.
     """
-    return expand_intervals(weighted_intervals(pings, entity, time, heavy_rows, bucket_rows))
+    return expand_intervals(weighted_intervals(pings, entity, time))
 
 
 def interval_moments(rows: DataFrame, keys: list[str] | tuple[str, ...] = ("bus_id",)) -> DataFrame:

@@ -5,9 +5,10 @@ deviation, MAD) per ``(line, UTC hour)``, fitted with ``percentile_approx``
 (mergeable sketches, so fitting is two partial aggregations and never
 gathers a group). Scores are robust z-scores ``(x - median) / (1.4826 *
 MAD)``; 1.4826 makes the MAD a consistent estimate of a normal standard
-deviation. Groups with fewer than ``min_rows`` observations fall back to the
-fleet-wide model for that hour, and every scale has a floor so that a
-perfectly regular group still scores departures from it.
+deviation. Every group's estimates are averaged with the fleet-wide ones of
+that hour, which weigh as much as ``prior_rows`` observations: small groups
+lean on the fleet, large ones on themselves, without a jump between. Every
+scale has a floor so that a perfectly regular group still scores departures.
 
 * Reporting rhythm: the model is fitted on ``log1p(interval seconds)`` of
   every interval charged to the line of its later report; an interval is
@@ -16,25 +17,27 @@ perfectly regular group still scores departures from it.
 * Speed plausibility: a report's speed is scored against its line-hour model
   and against the speed implied by the distance and time from the bus's
   previous distinct report time (copies at one time share their mean
-  position). Neighbours are taken over distinct keys, with vehicles of very
-  many reports split into time buckets as for intervals, so no window
-  partition holds a flood of copies or a whole heavy history; the first key
-  of such a bucket has no neighbour. The plausibility is ``exp(-s^2 / 2)``
-  for the larger of the two scores ``s``.
+  position). Neighbours are taken over distinct keys, cut into hours as for
+  intervals, so no window partition holds a flood of copies or a whole
+  history. The plausibility is ``exp(-s^2 / 2)`` for the larger of the two
+  scores ``s``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingwatch.functions.columns import utc_hour
-from pingwatch.operators.intervals import Intervals, expand_weights, with_time_buckets
+from pingwatch.operators.intervals import BUCKET_SECONDS, Intervals, expand_weights, with_previous
 from pingwatch.session import ensure_checkpointing
 
 MAD_SCALE = 1.4826
 ANOMALY_Z = 3.5
-MIN_ROWS = 30
+# How many observations the fleet-wide model of an hour counts for in each line's model.
+PRIOR_ROWS = 30
+# Most (line, hour) models that are broadcast, some 100 MB; more are joined by shuffle.
+BROADCAST_MODELS = 1_000_000
 # Smallest scale a model may have, so that a perfectly regular group still scores departures:
 # 0.1 in log-seconds (about 10 %) for intervals, 2 km/h for speeds.
 MIN_INTERVAL_SCALE = 0.1
@@ -52,9 +55,16 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
 
 
-def _robust_model(values: DataFrame, keys: list[str], x: str, min_rows: int) -> DataFrame:
+def _checked(models: DataFrame) -> DataFrame:
+    """Checkpointed ``models``, marked for broadcast if they are few, so that reports are not shuffled by hour."""
+    ensure_checkpointing(models.sparkSession)
+    stored = models.checkpoint()
+    return F.broadcast(stored) if stored.count() <= BROADCAST_MODELS else stored
+
+
+def _robust_model(values: DataFrame, keys: list[str], x: str) -> DataFrame:
     """Median and scaled MAD of ``x`` per ``keys``."""
-    med = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(x, 0.5).alias("_med"))
+    med = _checked(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(x, 0.5).alias("_med")))
     dev = _join_null_safe(values, med, keys).select(*keys, F.abs(F.col(x) - F.col("_med")).alias("_dev"))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5).alias("_mad"))
     return _join_null_safe(med, mad, keys).select(
@@ -62,31 +72,36 @@ def _robust_model(values: DataFrame, keys: list[str], x: str, min_rows: int) ->
     )
 
 
-def _fit_model(values: DataFrame, x: str, min_rows: int, min_scale: float) -> DataFrame:
+def _fit_model(values: DataFrame, x: str, prior_rows: int, min_scale: float) -> DataFrame:
     """``line_code, hour_of_day, median, scale`` learned from ``values``."""
-    by_line = _robust_model(values, ["line_code", "hour_of_day"], x, min_rows)
-    by_hour = _robust_model(values, ["hour_of_day"], x, min_rows).select(
+    by_line = _robust_model(values, ["line_code", "hour_of_day"], x)
+    by_hour = _robust_model(values, ["hour_of_day"], x).select(
         "hour_of_day", F.col("_med").alias("_hmed"), F.col("_scale").alias("_hscale")
     )
-    return by_line.join(by_hour, "hour_of_day").select(
-        "line_code",
-        "hour_of_day",
-        F.when(F.col("_n") >= min_rows, F.col("_med")).otherwise(F.col("_hmed")).alias("median"),
-        F.greatest(
-            F.when(F.col("_n") >= min_rows, F.col("_scale")).otherwise(F.col("_hscale")), F.lit(float(min_scale))
-        ).alias("scale"),
+
+    def blend(own: str, fleet: str) -> Column:
+        n = F.col("_n")
+        return (n * F.col(own) + F.lit(prior_rows) * F.col(fleet)) / (n + F.lit(prior_rows))
+
+    return _checked(
+        by_line.join(by_hour, "hour_of_day").select(
+            "line_code",
+            "hour_of_day",
+            blend("_med", "_hmed").alias("median"),
+            F.greatest(blend("_scale", "_hscale"), F.lit(float(min_scale))).alias("scale"),
+        )
     )
 
 
-def _with_model(values: DataFrame, x: str, min_rows: int, min_scale: float) -> DataFrame:
-    return _join_null_safe(values, _fit_model(values, x, min_rows, min_scale), ["line_code", "hour_of_day"])
+def _with_model(values: DataFrame, x: str, prior_rows: int, min_scale: float) -> DataFrame:
+    return _join_null_safe(values, _fit_model(values, x, prior_rows, min_scale), ["line_code", "hour_of_day"])
 
 
 def _z(x: Column, median: Column, scale: Column) -> Column:
     return F.when(scale > 0, (x - median) / scale).otherwise(F.lit(0.0))
 
 
-def reporting_anomalies(intervals: Intervals, z: float = ANOMALY_Z, min_rows: int = MIN_ROWS) -> DataFrame:
+def reporting_anomalies(intervals: Intervals, z: float = ANOMALY_Z, prior_rows: int = PRIOR_ROWS) -> DataFrame:
     """Every interval of a non-NULL bus with its line-hour expectation, robust z-score and flag.
 
     ``intervals`` must carry the line as ``label``. Output: ``bus_id,
@@ -103,7 +118,7 @@ def reporting_anomalies(intervals: Intervals, z: float = ANOMALY_Z, min_rows: in
     values = (
         rows.withColumn("hour_of_day", utc_hour("updated_at")).withColumn("_x", F.log1p("time_diff")).checkpoint()
     )
-    scored = _with_model(values, "_x", min_rows, MIN_INTERVAL_SCALE)
+    scored = _with_model(values, "_x", prior_rows, MIN_INTERVAL_SCALE)
     score = _z(F.col("_x"), F.col("median"), F.col("scale"))
     return scored.select(
         "bus_id",
@@ -126,7 +141,9 @@ def _haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Col
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def speed_plausibility(df: DataFrame, min_rows: int = MIN_ROWS, plausible: float = 0.01) -> DataFrame:
+def speed_plausibility(
+    df: DataFrame, prior_rows: int = PRIOR_ROWS, plausible: float = 0.01, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
     """Every report with a valid speed and a time, scored for plausibility.
 
     Input columns: ``bus_id, line_code, bus_speed, updated_at, lat, lon``.
@@ -146,20 +163,19 @@ def speed_plausibility(df: DataFrame, min_rows: int = MIN_ROWS, plausible: float
         utc_hour("updated_at").alias("hour_of_day"),
     )
     # Neighbours come from distinct (bus, time) keys: copies collapse map-side
-    # (their position is the mean of the copies'), heavy vehicles are split
-    # into time buckets, and the previous key's time and position join back.
+    # (their position is the mean of the copies'), and the previous key's time
+    # and position join back.
     keys = (
         base.where(F.col("bus_id").isNotNull())
         .groupBy("bus_id", "updated_at")
-        .agg(F.avg("lat").alias("_klat"), F.avg("lon").alias("_klon"))
+        .agg(F.avg("lat").alias("klat"), F.avg("lon").alias("klon"))
     )
-    w = Window.partitionBy("bus_id", "bucket").orderBy("updated_at")
-    previous = with_time_buckets(keys).select(
+    previous = with_previous(keys, ["klat", "klon"], bucket_seconds).select(
         "bus_id",
         "updated_at",
-        F.lag("updated_at").over(w).alias("_prev_time"),
-        F.lag("_klat").over(w).alias("_prev_lat"),
-        F.lag("_klon").over(w).alias("_prev_lon"),
+        F.col("prev_time").alias("_prev_time"),
+        F.col("prev_klat").alias("_prev_lat"),
+        F.col("prev_klon").alias("_prev_lon"),
     )
     joined = base.join(previous, ["bus_id", "updated_at"], "left")
     seconds = (F.unix_micros("updated_at") - F.unix_micros("_prev_time")) / F.lit(1e6)
@@ -169,7 +185,7 @@ def speed_plausibility(df: DataFrame, min_rows: int = MIN_ROWS, plausible: float
     ).drop("_prev_time", "_prev_lat", "_prev_lon")
     # The model needs only line, hour and speed: fit it on the reports, not on
     # the neighbour pipeline, and attach it once.
-    model = _fit_model(base, "bus_speed", min_rows, MIN_SPEED_SCALE)
+    model = _fit_model(base, "bus_speed", prior_rows, MIN_SPEED_SCALE)
     scored = _join_null_safe(with_neighbour, model, ["line_code", "hour_of_day"])
     line_z = _z(F.col("bus_speed"), F.col("median"), F.col("scale"))
     neighbour_z = F.when(

@@ -2,16 +2,12 @@
 
 Reports arrive in batches by the UTC date they reached the collector
 (``recebido_em``), late reports for earlier days included. The stored table
-keeps counts per ``(line, report date)``, partitioned by report date, and
-each row records the last arrival batch merged into it (``applied_through``).
-
-Merging a batch reads only that batch's rows: its counts per ``(line, report
-date)`` are added to the stored counts of the report dates it touches, and
-those partitions are rewritten with dynamic partition overwrite (untouched
-dates stay as they are). Counts are additive, so this equals recomputing the
-touched keys over everything received so far, without rescanning earlier
-arrivals. A partition whose rows already record this batch is left alone, so
-rerunning a batch, or resuming one that stopped part way, changes nothing.
+keeps each batch's counts per ``(line, report date)``, partitioned by arrival
+date; reading it adds up the batches.
+
+Merging a batch reads only that batch's rows and replaces its own partition.
+So merging it again changes nothing, and merging it after more reports of that
+day came in counts them all.
 """
 
 from __future__ import annotations
@@ -32,8 +28,8 @@ STORED_SCHEMA = StructType(
         StructField("total_rows", LongType(), True),
         StructField("zero_rows", LongType(), True),
         StructField("null_rows", LongType(), True),
-        StructField("applied_through", DateType(), True),
         StructField("report_date", DateType(), True),
+        StructField("arrival_date", DateType(), True),
     ]
 )
 
@@ -81,38 +77,13 @@ def _stored(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, rows: DataFrame, arrival_date: dt.date, table: str) -> None:
-    """Add one arrival batch's counts into the report dates it touches."""
-    delta = batch_counts(rows, arrival_date)
-    touched = delta.select("report_date").distinct()
-    old = _stored(spark, table).join(F.broadcast(touched), "report_date", "left_semi")
-    done = old.where(F.col("applied_through") >= F.lit(arrival_date)).select("report_date").distinct()
-    old = old.join(F.broadcast(done), "report_date", "left_anti")
-    delta = delta.join(F.broadcast(done), "report_date", "left_anti")
-    o = old.select(
-        F.col("line_code").alias("_oline"),
-        F.col("report_date").alias("_odate"),
-        F.col("total_rows").alias("_ot"),
-        F.col("zero_rows").alias("_oz"),
-        F.col("null_rows").alias("_on"),
-    )
-    merged = delta.join(
-        o, delta["line_code"].eqNullSafe(o["_oline"]) & (delta["report_date"] == o["_odate"]), "full"
-    ).select(
-        F.coalesce("line_code", "_oline").alias("line_code"),
-        (F.coalesce("total_rows", F.lit(0)) + F.coalesce("_ot", F.lit(0))).cast("long").alias("total_rows"),
-        (F.coalesce("zero_rows", F.lit(0)) + F.coalesce("_oz", F.lit(0))).cast("long").alias("zero_rows"),
-        (F.coalesce("null_rows", F.lit(0)) + F.coalesce("_on", F.lit(0))).cast("long").alias("null_rows"),
-        F.lit(arrival_date).alias("applied_through"),
-        F.coalesce("report_date", "_odate").alias("report_date"),
-    )
-    # The new partitions replace the ones they were computed from, so stage them first.
-    staged = f"{table}-staged/{arrival_date.isoformat()}"
-    merged.write.mode("overwrite").parquet(staged)
+    """Store the counts of one arrival batch in place of what its date held before."""
     (
-        spark.read.schema(STORED_SCHEMA).parquet(staged)
+        batch_counts(rows, arrival_date)
+        .withColumn("arrival_date", F.lit(arrival_date))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
+        .partitionBy("arrival_date")
         .parquet(table)
     )
 
@@ -123,8 +94,10 @@ def arrival_dates(rows: DataFrame) -> list[dt.date]:
 
 
 def stored_profile(spark: SparkSession, table: str) -> DataFrame:
-    """The profile as stored: counts with their shares, per line and report date."""
-    return _stored(spark, table).select(
+    """Counts over all stored batches with their shares, per line and report date."""
+    counts = ["total_rows", "zero_rows", "null_rows"]
+    summed = _stored(spark, table).groupBy("line_code", "report_date").agg(*[F.sum(c).alias(c) for c in counts])
+    return summed.select(
         "line_code",
         "report_date",
         "total_rows",
@@ -145,5 +118,5 @@ def run_upserts(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
 
 def daily_line_profile_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per-line, per-day zero and missing speed profile of operator A, merged batch by batch."""
-    output = output or stable_output(spark, "daily_line_profile", data_dir)
+    output = output or stable_output(spark, "daily_line_profile_batches", data_dir)
     return run_upserts(spark, pings(spark, data_dir), output)

@@ -30,7 +30,7 @@ _CSV_OPTIONS = {
 # the empty string. Spark maps a field equal to ``nullValue`` to NULL after
 # parsing, so the reader's ``nullValue`` is a marker no written value can
 # take, which the parser substitutes for unquoted empty fields only.
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": "", "multiLine": "true"}
 
 
 class ProfileKindError(ValueError):

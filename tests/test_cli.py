@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pingwatch import cli
+from pingwatch.sources.sinks import ProfileKindError
 
 from test_sources import FEED_A_SCHEMA, SAMPLE_CSV
 
@@ -36,3 +39,18 @@ def test_cli_reads_parquet_feeds(spark, small_dir, tmp_path):
     assert cli.main(["null-profile", "--parquet", f"{small_dir}/pings.parquet", "--output", str(tmp_path / "null")]) == 0
     profile = spark.read.option("header", True).csv(str(tmp_path / "null" / "profile"))
     assert profile.columns == ["line_code", "has_null_speed", "percent_null_speed"]
+
+
+@pytest.mark.parametrize("kind, other", [("zero", "null"), ("null", "zero")])
+def test_cli_summarises_a_stored_profile(spark, small_dir, tmp_path, kind, other):
+    feed = ["--parquet", f"{small_dir}/pings.parquet"]
+    cli.main([f"{kind}-profile", *feed, "--output", str(tmp_path / "stored")])
+    cli.main([f"{kind}-report", *feed, "--output", str(tmp_path / "direct")])
+    profile = ["--profile", str(tmp_path / "stored" / "profile")]
+    cli.main([f"{kind}-report", *profile, "--output", str(tmp_path / "later")])
+    direct, later = (spark.read.text(str(tmp_path / name / "report")).collect() for name in ("direct", "later"))
+    assert later == direct
+    with pytest.raises(ProfileKindError):
+        cli.main([f"{other}-report", *profile, "--output", str(tmp_path / "wrong")])
+    with pytest.raises(SystemExit):
+        cli.main(["duplicates", *profile, "--output", str(tmp_path / "wrong")])

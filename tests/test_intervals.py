@@ -99,14 +99,14 @@ def test_empty_input(spark):
     assert tuple(temporal.avg_interval_overall(iv).collect()[0]) == (None, None)
 
 
-@pytest.mark.parametrize("heavy_rows,bucket_rows", [(1_000_000, 250_000), (3, 2), (20, 7)])
-def test_split_buses_match_brute_force(spark, small_dir, heavy_rows, bucket_rows):
+@pytest.mark.parametrize("bucket_seconds", [3600, 60, 7, 10**9])
+def test_split_buses_match_brute_force(spark, small_dir, bucket_seconds):
     feed = pings(spark, small_dir)
     rows = [(r.bus_id, r.updated_at) for r in feed.select("bus_id", "updated_at").collect()]
     expected = Counter(
         (b, int(c.timestamp() * 1e6), int(p.timestamp() * 1e6), d) for b, c, p, d in brute_intervals(rows)
     )
-    got = expand_intervals(weighted_intervals(feed, heavy_rows=heavy_rows, bucket_rows=bucket_rows))
+    got = expand_intervals(weighted_intervals(feed, bucket_seconds=bucket_seconds))
     got = Counter(
         (r.bus_id, r.u, r.p, r.time_diff)
         for r in got.select(
@@ -119,9 +119,9 @@ def test_split_buses_match_brute_force(spark, small_dir, heavy_rows, bucket_rows
 def test_split_buses_keep_gap_figures(spark, odd_dir):
     feed = pings(spark, odd_dir)
     plain = gaps.gap_metrics_by_bus(weighted_intervals(feed)).collect()
-    split = gaps.gap_metrics_by_bus(weighted_intervals(feed, heavy_rows=40, bucket_rows=9)).collect()
+    split = gaps.gap_metrics_by_bus(weighted_intervals(feed, bucket_seconds=90)).collect()
     assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, split), key=str)
-    segments = silences.gap_segments(weighted_intervals(feed, heavy_rows=40, bucket_rows=9)).collect()
+    segments = silences.gap_segments(weighted_intervals(feed, bucket_seconds=90)).collect()
     plain_segments = silences.gap_segments(weighted_intervals(feed)).collect()
     assert sorted(map(tuple, segments), key=str) == sorted(map(tuple, plain_segments), key=str)
 
@@ -201,20 +201,37 @@ def test_fleet_metrics_equal_rolled_up_bus_metrics(spark, odd_dir):
     assert tuple(direct) == tuple(rolled)
 
 
-def test_time_buckets_bound_heavy_groups(spark):
-    from pingwatch.operators.intervals import with_time_buckets
-
-    # Made-up reports: one vehicle every 10 s for 300 reports, one light vehicle with 4.
+def test_buckets_bound_busy_buses_despite_a_wrong_clock(spark):
+    # Made-up reports: one vehicle every 10 s for 300 reports and once in 1970, one quiet vehicle with 4.
     rows = [("HOT", BASE + dt.timedelta(seconds=10 * i)) for i in range(300)]
+    rows += [("HOT", dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))]
     rows += [("COLD", BASE + dt.timedelta(seconds=60 * i)) for i in range(4)]
     df = spark.createDataFrame(rows, "bus_id string, updated_at timestamp")
-    sizes = {
-        (r.bus_id, r.bucket): r.n
-        for r in with_time_buckets(df, heavy_rows=50, bucket_rows=20).groupBy("bus_id", "bucket").agg(F.count("*").alias("n")).collect()
-    }
-    assert {k: v for k, v in sizes.items() if k[0] == "COLD"} == {("COLD", 0): 4}
+    keys = weighted_intervals(df, bucket_seconds=200).keys
+    sizes = {(r.bus_id, r.bucket): r["count"] for r in keys.groupBy("bus_id", "bucket").count().collect()}
     hot = [n for (bus, _), n in sizes.items() if bus == "HOT"]
-    assert sum(hot) == 300 and len(hot) >= 10 and max(hot) <= 21
+    assert sum(hot) == 301 and max(hot) == 20 and len(hot) == 16
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        expand_intervals,
+        temporal.avg_interval_by_bus,
+        gaps.gap_thresholds,
+        gaps.gap_metrics_by_bus,
+        gaps.fleet_gap_metrics,
+        gaps.flagged_intervals,
+        silences.gap_segments,
+    ],
+)
+def test_interval_queries_scan_the_feed_once(spark, small_dir, query):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = query(weighted_intervals(pings(spark, small_dir)))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_reports_centuries_apart_do_not_overflow(spark):

@@ -11,6 +11,7 @@ from compare import assert_same_rows, duck
 from pingwatch.plans import all_checks, jobs, profiles
 from pingwatch.plans import reference_sql as R
 from pingwatch.plans.feeds import pings
+from pingwatch.sources.sinks import profile_schema, read_profile, write_profile
 
 
 def scratch(spark, name: str) -> str:
@@ -60,3 +61,29 @@ def test_avg_interval_job_writes_both_outputs(spark, small_dir):
     assert overall[0].overall_avg == expected
     stored = spark.read.option("header", True).csv(f"{out}/per_bus")
     assert stored.columns == ["bus_id", "avg_interval"] and stored.count() == per_bus.count()
+
+
+def test_profile_upsert_counts_reports_that_come_later_the_same_day(spark, odd_dir):
+    table = scratch(spark, "profile")
+    feed = pings(spark, odd_dir)
+    profiles.run_upserts(spark, feed.where("pmod(xxhash64(bus_id, updated_at), 2) = 0"), table)
+    assert_same_rows(profiles.run_upserts(spark, feed, table), duck(odd_dir), R.DAILY_LINE_PROFILE_SQL)
+
+
+def test_all_checks_notice_new_files(spark, small_dir):
+    data, out = scratch(spark, "growing"), scratch(spark, "checks")
+    for table in ("feed_schema", "role_maps"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{data}/{table}.parquet")
+    reports = spark.read.parquet(f"{small_dir}/pings.parquet").limit(10)
+    for total in (10, 20):
+        reports.write.mode("append").parquet(f"{data}/pings.parquet")
+        figures = all_checks.all_checks_run(spark, data, out)
+        assert figures.where("metric = 'total_rows'").first().value == total
+
+
+def test_line_codes_survive_stored_profiles(spark):
+    codes = ["a\nb", "a\r\nb", 'say "x"', " padded ", "", None, "a,b", "back\\slash", "#1"]
+    profile = spark.createDataFrame([(c, 1, 2.5) for c in codes], profile_schema("zero"))
+    path = scratch(spark, "codes")
+    write_profile(profile, path)
+    assert sorted(read_profile(spark, path, "zero").collect(), key=str) == sorted(profile.collect(), key=str)

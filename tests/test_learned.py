@@ -23,7 +23,7 @@ def test_planted_silence_and_burst_are_flagged(spark):
                 t -= 29
             rows.append((bus, "L1", BASE + dt.timedelta(seconds=t)))
     df = spark.createDataFrame(rows, "bus_id string, line_code string, updated_at timestamp")
-    out = reporting_anomalies(weighted_intervals(df, label="line_code"), min_rows=10).collect()
+    out = reporting_anomalies(weighted_intervals(df, label="line_code"), prior_rows=10).collect()
     flagged = {(r.bus_id, r.is_anomaly) for r in out if r.is_anomaly != 0}
     assert ("B1", 1) in flagged and ("B2", -1) in flagged
     assert sum(1 for r in out if r.is_anomaly != 0) <= 4
@@ -36,7 +36,7 @@ def test_planted_speed_glitch_is_implausible(spark):
         rows.append(("B1", "L1", 30.0 + (i % 5), BASE + dt.timedelta(seconds=20 * i), -16.7 + i * 0.0015, -49.3))
     rows.append(("B1", "L1", 290.0, BASE + dt.timedelta(seconds=20 * 60), -16.7 + 59 * 0.0015, -49.3))
     df = spark.createDataFrame(rows, "bus_id string, line_code string, bus_speed double, updated_at timestamp, lat double, lon double")
-    out = speed_plausibility(df, min_rows=10).collect()
+    out = speed_plausibility(df, prior_rows=10).collect()
     assert all(0.0 <= r.plausibility <= 1.0 for r in out)
     glitch = [r for r in out if r.bus_speed == 290.0][0]
     assert not glitch.is_plausible

@@ -60,7 +60,7 @@ def brute_intervals(rows):
 def test_interval_figures_match_brute_force(spark, rows):
     df = frame(spark, rows)
     expected = Counter(brute_intervals(rows))
-    got = Counter((r.bus_id, r.time_diff) for r in expand_intervals(weighted_intervals(df, heavy_rows=3, bucket_rows=2)).collect())
+    got = Counter((r.bus_id, r.time_diff) for r in expand_intervals(weighted_intervals(df, bucket_seconds=2)).collect())
     assert got == expected
     per_bus = defaultdict(list)
     for b, d in brute_intervals(rows):
