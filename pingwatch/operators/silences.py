@@ -164,7 +164,8 @@ def gap_segments(intervals: Intervals, k: float = GAP_MULTIPLIER) -> DataFrame:
     )
     offsets = (
         flagged.groupBy("bus_id", "bucket")
-        .agg(F.sum("_end").alias("_in_bucket"))
+        .agg(F.sum("_end").alias("_in_bucket"), F.sum("copies").alias("_reports"))
+        .where(F.col("_reports") > 0)  # always true; reads what the other branches read, so that they share one scan
         .withColumn(
             "_offset",
             F.coalesce(

@@ -1,63 +1,53 @@
 """Writing each vehicle-and-timestamp report once to a clean table as the feed streams in.
 
-State is one flag per key (``id, atualizado_em``; NULL parts are values of
-their own). Within a micro-batch the copy with the smallest ``recebido_em``
-of a key not yet seen is emitted and the key is marked seen; later copies,
-however late, emit nothing. With the stream read in arrival order this is
-the first copy received. The Parquet file sink commits each batch exactly
-once, so a restart from the checkpoint neither repeats nor loses a key.
-
-The per-key function only scans the key's rows of the batch, chunk by chunk,
-keeping the earliest one, so even a key copied millions of times in one
-batch is processed in bounded memory.
+Every micro-batch is first reduced to the earliest received copy of each key
+(``id, atualizado_em``; NULL parts are values of their own), with partial
+aggregation, so a key copied millions of times reaches its task as a few rows.
+Keys that earlier batches wrote are then left out, and the rest becomes the
+batch's own partition of the table. A batch that is repeated after a stop
+replaces its partition, so no key is lost or written twice. With the stream
+read in arrival order the table holds the first copy received. Rows never
+leave Spark and keep every value, NaN included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
+
+from pingwatch.operators.completeness import dedup_pings
+from pingwatch.session import path_exists
 
 RECORD_KEY = ("id", "atualizado_em")
 RECEIVED = "recebido_em"
+BATCH = "batch_id"
 
 
-def _first_unseen_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.exists
-    best = None
-    for chunk in batches:
-        if seen or chunk.empty:
-            continue
-        candidate = chunk.loc[[chunk[RECEIVED].idxmin()]] if chunk[RECEIVED].notna().any() else chunk.iloc[[0]]
-        if best is None or candidate[RECEIVED].iloc[0] < best[RECEIVED].iloc[0]:
-            best = candidate
-    if not seen and best is not None:
-        state.update((True,))
-        yield best
+def write_first_copies(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str] = RECORD_KEY) -> None:
+    """Store the first copy of each key of ``batch`` that no other batch wrote to ``table``."""
+    new = dedup_pings(batch, keys, order_by=[RECEIVED])
+    if path_exists(batch.sparkSession, table):
+        written = batch.sparkSession.read.schema(StructType([*batch.schema.fields, StructField(BATCH, LongType())])).parquet(table)
+        seen = written.where(F.col(BATCH) != batch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [new[k].eqNullSafe(seen[f"_{k}"]) for k in keys])
+        new = new.join(seen, same, "left_anti")
+    new.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
 
-def first_copies(stream: DataFrame, keys=RECORD_KEY) -> DataFrame:
-    """The first received copy of every key, as a stream of whole rows."""
-    return stream.groupBy(*keys).applyInPandasWithState(
-        _first_unseen_copy,
-        outputStructType=stream.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def clean_table(spark: SparkSession, schema: StructType, table: str) -> DataFrame:
+    """The reports written so far, with the feed's own columns."""
+    return spark.read.schema(schema).parquet(table).drop(BATCH)
 
 
 def start_dedup_sink(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each key's first copy to the Parquet table at ``sink`` exactly once."""
-    writer = (
-        first_copies(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Add each key's first copy to the Parquet table at ``sink`` exactly once."""
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_first_copies(batch, batch_id, sink)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

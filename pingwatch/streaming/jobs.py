@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from pingwatch.operators import gaps, temporal
 from pingwatch.streaming import aggregates as agg
-from pingwatch.streaming.dedup import start_dedup_sink
+from pingwatch.streaming.dedup import clean_table, start_dedup_sink
 from pingwatch.streaming.windows import current_windows, start_line_windows
 from pingwatch.streaming.intervals import (
     BUCKET_SECONDS,
@@ -76,7 +76,7 @@ def run_dedup_sink(spark: SparkSession, landing: str, schema: StructType, output
     """The clean table: the first received copy of every key."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
     _await(start_dedup_sink(stream, output, checkpoint))
-    return spark.read.schema(schema).parquet(output)
+    return clean_table(spark, schema, output)
 
 
 def track_intervals(spark: SparkSession, landing: str, schema: StructType, output: str,
