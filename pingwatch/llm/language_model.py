@@ -1,7 +1,7 @@
 """Score documents with a word-bigram model whose counts live in a log-frequency Bloom filter.
 
 Counts are quantised to ``LEVELS``; an n-gram is put into the filter once per
-level up to its own, and a probe asks level by level until one is missing. The
+level up to its own, and probes search for the last level that holds it. The
 filter is cut into regions that tasks build independently from the shuffled
 counts, and is broadcast to the workers. It grows with the corpus; a part never
 exceeds ``PART_BYTES``. A larger filter is dealt over several parts by word, and
@@ -40,7 +40,7 @@ PRIOR = 500.0
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
-_LEVEL_KEYS = mix(np.arange(1, len(LEVELS) * PROBES + 1, dtype=np.uint64)).reshape(-1, PROBES)
+_LEVEL_KEYS = mix(np.arange(1, len(LEVELS) + 1, dtype=np.uint64))
 
 
 def _tokens(t: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +81,12 @@ def _in_region(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(32)).astype(np.uint32)
 
 
+def _bit_places(grams: np.ndarray, key: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """First bit of one level's probes in a region, and the odd distance from each probe to the next."""
+    spread = mix(grams + key)
+    return (spread & np.uint64(0xFFFFFFFF)).astype(np.int64), (spread >> np.uint64(32)).astype(np.int64) | 1
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (hash) and ``n`` over all texts; summed per batch before the shuffle."""
 
@@ -111,8 +117,9 @@ def build_filter(docs: DataFrame, layout: _Layout) -> DataFrame:
         bits = np.zeros(REGION_BITS, bool)
         for j in range(int(level.max())):
             of_level = grams[level > j]
-            for key in _LEVEL_KEYS[j]:
-                bits[(mix(of_level + key) % np.uint64(REGION_BITS)).astype(np.int64)] = True
+            first, step = _bit_places(of_level, _LEVEL_KEYS[j])
+            for probe in range(PROBES):
+                bits[(first + probe * step) & (REGION_BITS - 1)] = True
         return pa.table({"cell": cell["cell"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
     grams = docs.select("text").mapInArrow(count, "cell long, gram int, n long").repartition("cell")
@@ -120,17 +127,42 @@ def build_filter(docs: DataFrame, layout: _Layout) -> DataFrame:
 
 
 def _probe(bits: np.ndarray, regions: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Quantised counts; 0 where the first level is missing."""
-    found, active = np.zeros(len(grams), np.int64), np.arange(len(grams))
-    grams = _in_region(grams).astype(np.uint64)
-    for keys in _LEVEL_KEYS:
-        for key in keys:
-            at = (mix(grams[active] + key) % np.uint64(REGION_BITS)).astype(np.int64)
-            hit = (bits[regions[active] * (REGION_BITS // 8) + (at >> 3)] >> (at & 7)) & 1 > 0
-            active = active[hit]
-        if not len(active):
-            break
-        found[active] += 1
+    """Quantised counts; 0 where the first level is missing.
+
+    An n-gram is in all levels up to its own, so levels are probed in doubling
+    steps until one is missing and then by halves; one false hit can at most
+    double a level. N-grams are taken region by region, so that the bits read
+    stay in the processor's cache.
+    """
+    order = np.argsort(regions, kind="stable")
+    offsets, grams = regions[order] * (REGION_BITS // 8), _in_region(grams[order]).astype(np.uint64)
+
+    def holds(some: np.ndarray, level) -> np.ndarray:
+        at, step = _bit_places(grams[some], _LEVEL_KEYS[level - 1])
+        start, left = offsets[some], np.arange(len(some))
+        for _ in range(PROBES):
+            bit = at & (REGION_BITS - 1)
+            hit = (bits[start + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 > 0
+            left, start, at, step = left[hit], start[hit], at[hit] + step[hit], step[hit]
+        held = np.zeros(len(some), bool)
+        held[left] = True
+        return held
+
+    low, high = np.zeros(len(grams), np.int64), np.full(len(grams), len(LEVELS) + 1)
+    active, level = np.arange(len(grams)), 1
+    while len(active) and level <= len(LEVELS):
+        held = holds(active, level)
+        high[active[~held]] = level
+        active = active[held]
+        low[active] = level
+        level *= 2
+    while len(active := np.flatnonzero(high - low > 1)):
+        level = (low[active] + high[active]) // 2
+        held = holds(active, level)
+        low[active[held]] = level[held]
+        high[active[~held]] = level[~held]
+    found = np.empty_like(low)
+    found[order] = low
     middle = np.concatenate(([0.0], np.sqrt(LEVELS * np.maximum(LEVELS, np.append(LEVELS[1:], LEVELS[-1]) - 1.0))))
     return middle[found]
 
