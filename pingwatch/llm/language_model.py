@@ -34,6 +34,8 @@ PROBES = 5
 BITS_PER_TOKEN = 8
 REGION_BITS = 1 << 19
 PART_BYTES = 128 << 20
+#: N-gram counts that a task gathers before it adds up repeated ones and hands them to the shuffle.
+MERGE_ROWS = 3_000_000
 #: Most words whose exact counts are broadcast; rarer words are looked up by a join.
 BROADCAST_WORDS = 1_000_000
 PRIOR = 500.0
@@ -102,14 +104,32 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def build_filter(docs: DataFrame, layout: _Layout) -> DataFrame:
     """``part``, ``region`` and ``bits`` of the filter over all words and pairs of the texts."""
 
+    def count_slice(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens, _ = _tokens(t)
+        grams, first, n = np.unique(np.concatenate((tokens, _pairs(_contexts(tokens), tokens))), return_index=True, return_counts=True)
+        last = tokens[first % len(tokens)]
+        return grams, layout.part(last) * layout.regions + layout.region(grams), n
+
+    def merged(counted: list) -> pa.RecordBatch:
+        grams, cells, n = map(np.concatenate, zip(*counted))
+        counted.clear()
+        order = np.argsort(grams)
+        grams = grams[order]
+        starts = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+        n = np.add.reduceat(n[order], starts)
+        return pa.record_batch([pa.array(cells[order[starts]]), pa.array(_in_region(grams[starts]).view(np.int32)), pa.array(n)], ["cell", "gram", "n"])
+
     def count(batches):
+        counted, rows = [], 0
         for batch in batches:
             for _, _, t in slices(batch["text"], lower=True):
-                tokens, _ = _tokens(t)
-                grams, first, n = np.unique(np.concatenate((tokens, _pairs(_contexts(tokens), tokens))), return_index=True, return_counts=True)
-                last = tokens[first % len(tokens)]
-                cells = layout.part(last) * layout.regions + layout.region(grams)
-                yield pa.record_batch([pa.array(cells), pa.array(_in_region(grams).view(np.int32)), pa.array(n)], ["cell", "gram", "n"])
+                counted.append(count_slice(t))
+                rows += len(counted[-1][0])
+                if rows >= MERGE_ROWS:
+                    yield merged(counted)
+                    rows = 0
+        if counted:
+            yield merged(counted)
 
     def fill(cell: pa.Table) -> pa.Table:
         grams = cell["gram"].to_numpy().view(np.uint32).astype(np.uint64)

@@ -7,6 +7,7 @@ import hashlib
 import math
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,23 @@ def shingles(text, size=5):
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
+def test_filter_probes_return_the_counted_level():
+    layout = language_model._Layout(5_000)
+    grams = language_model.mix(np.arange(1, 2_001, dtype=np.uint64))
+    levels = np.arange(2_000) % 40
+    bits = np.zeros((layout.regions, language_model.REGION_BITS), bool)
+    regions = layout.region(grams)
+    for level in range(40):
+        held = levels > level
+        first, step = language_model._bit_places(language_model._in_region(grams[held]).astype(np.uint64), language_model._LEVEL_KEYS[level])
+        for probe in range(language_model.PROBES):
+            bits[regions[held], (first + probe * step) & (language_model.REGION_BITS - 1)] = True
+    counts = language_model._probe(np.packbits(bits.ravel(), bitorder="little"), regions, grams)
+    least = np.concatenate(([0], language_model.LEVELS))[levels]
+    assert (counts >= least).all()
+    assert (counts < language_model.LEVELS[levels]).mean() > 0.97
+
+
 def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     base = [f"{PROSE} number {k} " + " ".join(f"t{k}x{j}" for j in range(60)) for k in range(6)]
     texts = TEXTS + [" ".join(w for j, w in enumerate(base[i % 6].split()) if j % 83 != i) for i in range(60)]
