@@ -6,7 +6,9 @@ report time or reached the collector more than ten minutes after its
 window's end. So a window can no longer change once the collector's clock
 (arrival time) is past ``end + 10 min``: the watermark follows arrival time,
 not report time, because a vehicle whose clock runs ahead would otherwise
-push an event-time watermark forward and drop reports that are on time.
+push an event-time watermark forward and drop reports that are on time. The
+watermark trails the newest arrival by a day, since a day's arrivals may be
+spread over many files that are read in any order.
 
 State per ``(line, window)`` holds three counts. Each micro-batch emits the
 provisional counts of the windows it touched; when the arrival watermark
@@ -31,8 +33,8 @@ from pingwatch.functions.columns import pct
 
 WINDOW_SECONDS = 300
 LATENESS_SECONDS = 600
-# Arrival-time watermark delay: tolerance for arrivals slightly out of order.
-ARRIVAL_SLACK = "1 minute"
+# Arrival-time watermark delay: the files of one arrival day may be read in any order.
+ARRIVAL_SLACK = "1 day"
 
 OUTPUT_SCHEMA = StructType(
     [
@@ -67,7 +69,7 @@ def _window_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     if close.tzinfo is None:
         close = close.tz_localize("UTC")
     close_ms = int((close + pd.Timedelta(seconds=WINDOW_SECONDS + LATENESS_SECONDS)).timestamp() * 1000)
-    state.setTimeoutTimestamp(close_ms)
+    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(
         {"line_code": [line], "window_start": [start], "total_rows": [total], "zero_rows": [zero],
          "null_rows": [null], "final": [False]}
