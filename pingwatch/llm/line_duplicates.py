@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pingwatch.llm.graphs import checked, components
 from pingwatch.session import ensure_checkpointing
 
-MAX_EDITS = 1
+MAX_EDITS = 2
 LEAST_CHARS = 30
 #: Groups of letters whose counts rule out most candidates: an edit changes two of them by one at most.
 LETTERS = ("ae", "io", "rst", "nl", " .,", "dhc")

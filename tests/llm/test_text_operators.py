@@ -147,6 +147,13 @@ def test_repeated_lines_keep_the_first(spark):
     assert line_duplicates.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_lines_two_edits_apart_are_repeats(spark):
+    line = "the same long license line stands in many documents"
+    rows = [(1, line), (2, line.replace("license", "licence") + "."), (3, "x" + line[1:-1] + "z!")]
+    found = {r.id: r.dropped for r in line_duplicates.repeated_lines(spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert found == {2: [0]}
+
+
 def test_personal_data_spans(spark):
     #: Made-up addresses, numbers and keys.
     text = "é mail ann.b@mail.example.com, call +1 (582) 555-1234 or 10.0.0.300 10.0.0.30; card 4111 1111 1111 1111."
