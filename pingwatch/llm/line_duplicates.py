@@ -10,8 +10,9 @@ near-identical lines join up with few comparisons.
 
 Of every group of linked lines the earliest, by document id and position, stays.
 
-Defined results: lines under ``LEAST_CHARS`` characters always stay; NULL texts
-have no lines; rows that repeat an id and text lose nothing but the copy's lines
+Defined results: lines of every length go when they repeat exactly, but only
+those of ``LEAST_CHARS`` characters or more are compared by edits; blank lines
+separate paragraphs and always stay; NULL texts have no lines; rows that repeat an id and text lose nothing but the copy's lines
 in the same places; an empty table gives an empty result.
 """
 
@@ -48,9 +49,9 @@ def _keys(line: Column, chars: Column) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``id``, ``at``, ``line``, its ``chars`` and hash ``h`` for all lines that are long enough to compare."""
+    """``id``, ``at``, ``line``, its ``chars`` and hash ``h`` for all lines that are not blank."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.withColumn("chars", F.length("line")).where(F.col("chars") >= LEAST_CHARS).withColumn("h", F.xxhash64("line"))
+    return lines.withColumn("chars", F.length("line")).where(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line"))
 
 
 def within_edits(a: Column, b: Column) -> Column:
@@ -120,7 +121,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``id`` and ``dropped``, the positions (from 0) of lines that repeat an earlier one, for ``id``, ``text``."""
     ensure_checkpointing(docs.sparkSession)
     lines = lines_of(docs)
-    homes = similar_lines(lines).select(F.col("id").alias("h"), "component_id").checkpoint()
+    homes = similar_lines(lines.where(F.col("chars") >= LEAST_CHARS)).select(F.col("id").alias("h"), "component_id").checkpoint()
     classed = lines.select("id", "at", "h").join(checked(homes), "h", "left").select("id", "at", F.coalesce("component_id", "h").alias("class"))
     first = (
         classed.groupBy("class").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("class", "first").checkpoint()

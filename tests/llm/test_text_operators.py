@@ -143,7 +143,7 @@ def test_repeated_lines_keep_the_first(spark):
     rows = [(3, f"{line}\nown words of document three, long enough"), (1, f"short\n{line}!\nshort"), (2, line), (4, None), (5, "")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.lit(0).cast("long"))
     kept = {r.doc_id: r.text for r in line_duplicates.without_repeated_lines(frame).collect()}
-    assert kept == {1: f"short\n{line}!\nshort", 3: "own words of document three, long enough", 4: None, 5: ""}
+    assert kept == {1: f"short\n{line}!", 3: "own words of document three, long enough", 4: None, 5: ""}
     assert line_duplicates.without_repeated_lines(frame.limit(0)).count() == 0
 
 
@@ -154,6 +154,12 @@ def test_lines_two_edits_apart_are_repeats(spark):
     assert found == {2: [0]}
 
 
+def test_short_lines_repeat_exactly_and_blank_lines_stay(spark):
+    rows = [(1, "All rights reserved.\n\nOne.\n \nOne."), (2, "All rights reserved.\n\nAll rights reserved!\n ")]
+    found = {r.id: r.dropped for r in line_duplicates.repeated_lines(spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert found == {1: [4], 2: [0]}
+
+
 def test_personal_data_spans(spark):
     #: Made-up addresses, numbers and keys.
     text = "é mail ann.b@mail.example.com, call +1 (582) 555-1234 or 10.0.0.300 10.0.0.30; card 4111 1111 1111 1111."
