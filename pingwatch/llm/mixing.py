@@ -8,9 +8,9 @@ each leaves over moves up a reduction tree over ever wider size classes to one
 last document per source. The number of words taken thus varies far less than
 with independent draws.
 
-Defined results: the draw depends on ids and ``seed`` only, so reruns agree;
-NULL texts have size 0; NULL is a source of its own, ranked last; repeated rows
-are drawn separately; empty input gives an empty mix.
+Defined results: the draw depends on ids, texts and ``seed`` only, so reruns agree; NULL texts have size 0; NULL is a source of its
+own, ranked last; rows that share an id, or have none, are drawn separately;
+empty input gives an empty mix.
 """
 
 from __future__ import annotations
@@ -121,25 +121,34 @@ def round_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
         level += 1
 
 
-def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``id``, ``size``, ``source_size``, ``target`` and ``copies`` for the documents ``id``, ``source``, ``text``."""
-    ensure_checkpointing(docs.sparkSession)
-    sizes = docs.select("id", "source", words(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row")).checkpoint()
+def _mix_rows(docs: DataFrame, seed: int) -> DataFrame:
+    """The columns of ``mix`` and ``row``, for documents that also have a ``row`` number."""
+    name = F.xxhash64("id", "text")
+    sizes = docs.select("row", "id", name.alias("name"), "source", words(F.col("text")).alias("size")).checkpoint()
     targets = source_targets(sizes).withColumnRenamed("source", "of").checkpoint()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = sizes.join(checked(targets), F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate).drop("of")
-    drawn = round_copies(planned.select("row", "id", "source", "size", (F.col("rate") - F.floor("rate")).alias("p")), seed)
+    drawn = round_copies(planned.select("row", F.col("name").alias("id"), "source", "size", (F.col("rate") - F.floor("rate")).alias("p")), seed)
     return planned.join(drawn.withColumn("drawn", F.lit(1)), "row", "left").select(
-        "id", "size", "source_size", "target", (F.floor("rate") + F.coalesce("drawn", F.lit(0))).alias("copies")
+        "row", "id", "size", "source_size", "target", (F.floor("rate") + F.coalesce("drawn", F.lit(0))).alias("copies")
     )
 
 
+def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``id``, ``size``, ``source_size``, ``target`` and ``copies`` for the documents ``id``, ``source``, ``text``."""
+    ensure_checkpointing(docs.sparkSession)
+    return _mix_rows(docs.withColumn("row", F.monotonically_increasing_id()), seed).drop("row")
+
+
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``docs``, each repeated as often as the mix takes it."""
-    copies = mix(docs.select(F.col("doc_id").alias("id"), "source", "text"), seed).where("copies > 0")
-    copies = copies.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("mix_copies")).checkpoint()
-    repeated = docs.select("doc_id", F.struct("*").alias("row")).join(checked(copies), "doc_id")
-    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("row.*")
+    ensure_checkpointing(docs.sparkSession)
+    # stored, so that the numbers stay the same when tasks run again
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    drawn = _mix_rows(numbered.select("row", F.col("doc.doc_id").alias("id"), "doc.source", "doc.text"), seed)
+    copies = drawn.where("copies > 0").select("row", "copies").checkpoint()
+    repeated = numbered.join(checked(copies), "row")
+    return repeated.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

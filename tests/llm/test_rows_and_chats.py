@@ -21,6 +21,17 @@ def test_mix_comes_near_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_keep_rows_without_an_id_of_their_own(spark):
+    rows = [(None if i % 2 else 7, f"s{i % 3}", f"text {i} " + "word " * (i % 5)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    plan = mixing.mix(docs.withColumnRenamed("doc_id", "id")).toPandas()
+    mixed = mixing.mixed_documents(docs).toPandas()
+    assert len(mixed) == plan.copies.sum() and set(plan.copies) == {0, 1, 2}
+    assert mixed.doc_id.isna().sum() == plan.copies[plan.id.isna()].sum() > 0
+    times = mixed[mixed.doc_id == 7].groupby(["source", "text"]).size()
+    assert set(times["s1"]) == {1, 2}
+
+
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 20)
     random = np.random.default_rng(1)
