@@ -4,8 +4,9 @@ Every word gets a weight per language from its byte trigrams, its first and last
 letters and the word itself; learned transition weights favour staying in a
 language. Forward-backward gives each word's probabilities, and a document's
 language is the one with the largest share over all its words. The model is
-fitted on a bounded sample of labelled documents, whose passages are strung
-together so that it sees switches; every prediction reads the whole text.
+fitted on a bounded number of labelled documents of every language, whose
+passages are strung together so that it sees switches; every prediction reads
+the whole text.
 
 Defined results: a text that is NULL or has no letter is ``und`` with score 0,
 as is every text when no document is labelled.
@@ -15,14 +16,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pingwatch.llm.words import Texts, WORD_BREAK, mix, slices
 
-#: Labelled documents the model is fitted on, chosen by a hash of their id.
+#: Labelled documents the model is fitted on, chosen by a hash of their id in equal numbers per language,
+#: and how many each language may have however many languages there are.
 SAMPLE_DOCUMENTS = 3000
+LEAST_PER_LANGUAGE = 20
 BUCKETS = 1 << 16
 #: Words whose probabilities are held in memory at once, unless one document has more.
 CHAIN_WORDS = 1_500_000
@@ -160,12 +163,22 @@ def _predict(text: Column, model, languages: list[str]) -> Column:
     return arrow_udf(shares, "lang string, score double")(text)
 
 
+def _sample(labelled: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of the documents to learn from, some of every language."""
+    ids = labelled.select("lang", "id").distinct()
+    languages = labelled.select("lang").distinct().count()
+    most = max(LEAST_PER_LANGUAGE, SAMPLE_DOCUMENTS // max(1, languages))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    chosen = ids.withColumn("rank", rank).where(F.col("rank") <= most).select(F.col("lang").alias("of"), F.col("id").alias("chosen"))
+    same = (F.col("lang") == F.col("of")) & F.col("id").eqNullSafe(F.col("chosen"))
+    return labelled.join(F.broadcast(chosen), same, "left_semi").dropDuplicates(["lang", "id"]).select("lang", "text")
+
+
 def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` (``id``, ``text``) with ``lang_pred`` and ``score``, learned from ``labelled`` (``id``, ``text``, ``lang``)."""
     spark = docs.sparkSession
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    ids = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
-    sample = usable.join(F.broadcast(ids.distinct()), "id").select("lang", "text").limit(2 * SAMPLE_DOCUMENTS).toArrow()
+    sample = _sample(usable).toArrow()
     if not sample.num_rows:
         return docs.select("id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     names = sample["lang"].to_pylist()

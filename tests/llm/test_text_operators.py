@@ -192,6 +192,15 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert right >= 0.95 * n
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 40)
+    #: Made-up texts: 600 English ones and three in Greek.
+    rows = [(i, PROSE, "en") for i in range(600)] + [(1000 + i, "η γρήγορη καφέ αλεπού πηδάει πάνω από το τεμπέλικο σκυλί " * 2, "el") for i in range(3)]
+    labelled = spark.createDataFrame(rows, "id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "η αλεπού πηδάει πάνω από το σκυλί"), (2, "the lazy dog jumps over the fox")], "id long, text string")
+    assert {r.id: r.lang_pred for r in language.identify(asked, labelled).collect()} == {1: "el", 2: "en"}
+
+
 def test_languages_without_letters_or_labels(docs):
     found = {r.id: r for r in language.identify(keyed(docs), docs.select(F.col("doc_id").alias("id"), "text", "lang")).collect()}
     assert [found[i].lang_pred for i in (0, 1, 2, 14)] == ["und", "und", "und", "en"] and found[0].score == 0
