@@ -32,11 +32,15 @@ PATTERNS = {
 #: What a text must contain for its kind of match; cheap to test first.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
-#: Runs of key-like characters with a digit, and the text before them that gives context.
-CANDIDATE = r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]{0,40}[0-9])[A-Za-z0-9_/+=-]{8,}+"
+SECRET_WORDS = r"(?i)(password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential)"
+#: Runs of key-like characters that have a digit, follow a word for secrets or assign to one.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z0-9_/+=-]{8})"
+    rf"(?:(?=[A-Za-z_/+=-]*+[0-9])|(?<={SECRET_WORDS}\W{{1,5}})|(?=[A-Za-z_/+=-]*{SECRET_WORDS}=))[A-Za-z0-9_/+=-]++"
+)
+#: Length of the text before a candidate that gives context.
 CONTEXT_CHARS = 24
 
-SECRET_WORDS = r"(?i)(password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|auth|credential)"
 KEY_PREFIXES = r"^(AKIA|ASIA|ghp_|gho_|sk-|sk_live_|xox[abp]-|AIza|eyJ)"
 
 LABELERS = 5
@@ -88,7 +92,7 @@ def _valid(kind: str, match: Column) -> Column:
 def exact_spans(docs: DataFrame) -> DataFrame:
     """``id``, the spans of each exact kind, and the ``candidates`` for secrets with the text before them."""
     text = F.coalesce("text", F.lit(""))
-    raw = docs.select("id", text.alias("text"), *(_spans(text, kind).alias(kind) for kind in PATTERNS), _matches(text, CANDIDATE, text.rlike("[0-9]")).alias("raw"))
+    raw = docs.select("id", text.alias("text"), *(_spans(text, kind).alias(kind) for kind in PATTERNS), _matches(text, CANDIDATE, text.rlike("[0-9]") | text.rlike(SECRET_WORDS)).alias("raw"))
 
     def with_context(c: Column) -> Column:
         start = F.greatest(F.lit(0), c["start"] - CONTEXT_CHARS)
@@ -110,7 +114,7 @@ def _votes(match: Column, before: Column) -> Column:
         vote(match.rlike("^[0-9a-f]{16,}$|^[A-Z0-9]{16,}$") & match.rlike("[A-Za-z]"), match.rlike("^[0-9/-]+$|^[A-Za-z]+[0-9]{1,4}$")),
         vote(before.rlike(SECRET_WORDS + r"\W{0,5}$") | match.rlike(SECRET_WORDS + "=")),
         vote(match.rlike(KEY_PREFIXES)),
-        vote(before.rlike("[=:]\\s*[\"']?$") | match.rlike("[A-Za-z]=.{6}"), before.rlike(r"[.,;]\s$")),
+        vote(before.rlike("[=:]\\s*[\"']?$") | match.rlike("[A-Za-z]=.{6}"), before.rlike(r"[.,;]\s$") | (~match.rlike("[0-9=]") & before.rlike(r"\w\s$"))),
         vote(F.length(match) >= 20, F.length(match) < 12),
     )
 

@@ -172,6 +172,15 @@ def test_personal_data_spans(spark):
     assert all(len(found[10 + i].secret) == 1 for i in range(30))
 
 
+def test_secrets_without_or_with_late_digits(spark):
+    #: Made-up passwords and keys.
+    secrets = ["correcthorsebattery", "aBcDeFgHiJ" * 5 + "7Kx"]
+    rows = [(i, f'the token ring of 12345678 users, password = "{secrets[i % 2]}" and a secret gathering') for i in range(20)] + [(20, "password=correcthorsebattery")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "id long, text string")).collect()
+    texts = dict(rows)
+    assert {r.id: [texts[r.id][s.start : s.end] for s in r.secret] for r in found} == {i: [secrets[i % 2]] for i in range(20)} | {20: [texts[20]]}
+
+
 def test_tree_encoding_equals_whole_encoding():
     codec = tokenizer.TreeCodec(tokenizer.read_ranks(tokenizer.default_ranks()), leaf_chars=7)
     for text in [*TEXTS, "it's  a\n\n b　c \x1c d's", "   lead and trail   "]:
