@@ -597,3 +597,108 @@ SELECT codigo_linha AS line_code, count(*) AS total_rows,
                  / count(*) FILTER (WHERE sentido IN (0, 1)) END AS imbalance
 FROM pings GROUP BY codigo_linha
 """
+
+VEHICLE_TRIPS_SQL = f"""
+WITH counted AS (
+  SELECT id, codigo_linha, sentido, atualizado_em FROM pings
+  WHERE id IS NOT NULL AND codigo_linha IS NOT NULL AND sentido IS NOT NULL AND atualizado_em IS NOT NULL
+),
+flagged AS (
+  SELECT *, CASE WHEN lag(codigo_linha) OVER w = codigo_linha AND lag(sentido) OVER w = sentido
+                  AND {_sec('atualizado_em')} - {_sec('lag(atualizado_em) OVER w')} <= 1800 THEN 0 ELSE 1 END AS starts
+  FROM counted WINDOW w AS (PARTITION BY id ORDER BY atualizado_em, codigo_linha, sentido)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY atualizado_em, codigo_linha, sentido ROWS UNBOUNDED PRECEDING) AS trip_no
+  FROM flagged
+)
+SELECT id AS bus_id, CAST(trip_no AS BIGINT) AS trip_no, any_value(codigo_linha) AS line_code, any_value(sentido) AS line_direction,
+       min(atualizado_em) AS start_time, max(atualizado_em) AS end_time, count(*) AS reports
+FROM numbered GROUP BY id, trip_no
+"""
+
+# Why a report is unsound by itself; NULL if it is sound.
+_UNSOUND = """CASE WHEN id IS NULL THEN 'no_vehicle' WHEN atualizado_em IS NULL THEN 'no_time'
+       WHEN velocidade IS NULL THEN 'no_speed' WHEN velocidade < 0 THEN 'negative_speed'
+       WHEN velocidade > 140 THEN 'high_speed' END"""
+
+_LATEST_FIRST = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("recebido_em", "cidade", "codigo_cidade", "adaptado", "agencia", "codigo_linha", "url_linha", "tarifa",
+              "lat", "lon", "velocidade", "eletrico", "tipo", "sentido")
+)
+
+_RANKED_REPORTS = f"""
+SELECT *, {_UNSOUND} AS unsound,
+       row_number() OVER (PARTITION BY id, atualizado_em, {_UNSOUND} ORDER BY {_LATEST_FIRST}) AS place
+FROM pings
+"""
+
+CLEAN_FEED_SQL = f"""
+SELECT * EXCLUDE (unsound, place) FROM ({_RANKED_REPORTS}) WHERE unsound IS NULL AND place = 1
+"""
+
+HELD_BACK_REPORTS_SQL = f"""
+SELECT * EXCLUDE (unsound, place), coalesce(unsound, 'repeat') AS reason
+FROM ({_RANKED_REPORTS}) WHERE unsound IS NOT NULL OR place > 1
+"""
+
+POSITIONS_OUTSIDE_USUAL_AREA_SQL = f"""
+WITH placed AS (
+  SELECT codigo_cidade AS city, lat, lon,
+         lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(coalesce(lat, 0)) AND NOT isnan(coalesce(lon, 0)) AS positioned
+  FROM pings WHERE codigo_cidade IS NOT NULL
+),
+judged AS (
+  SELECT *, positioned AND abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0) AS usable FROM placed
+),
+quartiles AS (
+  SELECT city, quantile_cont(lat, 0.25) AS a1, quantile_cont(lat, 0.75) AS a3,
+         quantile_cont(lon, 0.25) AS o1, quantile_cont(lon, 0.75) AS o3
+  FROM judged WHERE usable GROUP BY city
+),
+ranges AS (
+  SELECT city, a1 - 3 * (a3 - a1) AS lat_min, a3 + 3 * (a3 - a1) AS lat_max,
+         o1 - 3 * (o3 - o1) AS lon_min, o3 + 3 * (o3 - o1) AS lon_max
+  FROM quartiles
+),
+counted AS (
+  SELECT j.city, count(*) FILTER (WHERE positioned) AS positioned_reports,
+         any_value(lat_min) AS lat_min, any_value(lat_max) AS lat_max, any_value(lon_min) AS lon_min, any_value(lon_max) AS lon_max,
+         count(*) FILTER (WHERE positioned AND (NOT usable OR lat < lat_min OR lat > lat_max OR lon < lon_min OR lon > lon_max)) AS outside_reports
+  FROM judged j LEFT JOIN ranges r ON j.city = r.city GROUP BY j.city
+)
+SELECT city AS city_code, positioned_reports, lat_min, lat_max, lon_min, lon_max, outside_reports,
+       {_pct('outside_reports', 'positioned_reports')} AS percent_outside
+FROM counted
+"""
+
+
+def _rise(part: str) -> str:
+    q = f"(({part} + base_{part}) / (total_rows + baseline_rows))"
+    return (
+        f"CASE WHEN {part} + base_{part} IN (0, total_rows + baseline_rows) THEN 0.0 "
+        f"ELSE ({part} / total_rows - base_{part} / baseline_rows) "
+        f"/ sqrt({q} * (1 - {q}) * (1 / total_rows + 1 / baseline_rows)) END"
+    )
+
+
+LINE_QUALITY_DRIFT_SQL = f"""
+WITH daily AS (
+  SELECT codigo_linha AS line_code, {_utc_date('atualizado_em')} AS report_date, count(*) AS total_rows,
+         count(*) FILTER (WHERE velocidade IS NULL) AS nulls, count(*) FILTER (WHERE velocidade = 0) AS zeros
+  FROM pings WHERE atualizado_em IS NOT NULL GROUP BY ALL
+),
+compared AS (
+  SELECT d.*, sum(b.total_rows) AS baseline_rows, sum(b.nulls) AS base_nulls, sum(b.zeros) AS base_zeros
+  FROM daily d JOIN daily b
+    ON d.line_code IS NOT DISTINCT FROM b.line_code AND b.report_date BETWEEN d.report_date - 7 AND d.report_date - 1
+  GROUP BY ALL
+),
+tested AS (SELECT *, {_rise('nulls')} AS null_z, {_rise('zeros')} AS zero_z FROM compared)
+SELECT line_code, report_date, total_rows, CAST(baseline_rows AS BIGINT) AS baseline_rows,
+       nulls / total_rows * 100 AS percent_null_speed, base_nulls / baseline_rows * 100 AS baseline_percent_null, null_z,
+       zeros / total_rows * 100 AS percent_zero_speed, base_zeros / baseline_rows * 100 AS baseline_percent_zero, zero_z,
+       CASE WHEN null_z > 3 OR zero_z > 3 THEN 1 ELSE 0 END AS has_drifted
+FROM tested
+"""

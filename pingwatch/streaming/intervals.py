@@ -238,7 +238,7 @@ def _net(changes: DataFrame) -> DataFrame:
 def tracked_intervals(spark: SparkSession, output: str) -> Intervals:
     """The current net intervals as weighted intervals, usable by every interval operator."""
     rows = _net(_changes(spark, output))
-    return Intervals(rows, rows.select("bus_id", "bucket").distinct(), rows, broadcast_buckets=False)
+    return Intervals(rows, rows.select("bus_id", "bucket").distinct(), rows)
 
 
 def current_intervals(spark: SparkSession, output: str) -> DataFrame:
