@@ -118,17 +118,21 @@ def bus_quality_scorecard(df: DataFrame, intervals: Intervals, k: float = 3.0) -
     one value. Interval figures are NULL-free counts (0 without intervals)
     except the mean and the rate, which are NULL then.
     """
-    v = F.col("bus_speed")
     per_key = (
         df.where(F.col("bus_id").isNotNull())
         .groupBy("bus_id", "updated_at")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(v.isNull()).alias("null"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("bus_speed").isNull()).alias("null"))
     )
     rows = per_key.groupBy("bus_id").agg(
         F.sum("rows").cast("long").alias("total_rows"),
-        F.count(F.lit(1)).alias("_times"),
-        F.sum("null").cast("long").alias("_null"),
+        F.count(F.lit(1)).alias("distinct_times"),
+        F.sum("null").cast("long").alias("null_speeds"),
     )
+    return scorecard_from_counts(rows, intervals, k)
+
+
+def scorecard_from_counts(rows: DataFrame, intervals: Intervals, k: float = 3.0) -> DataFrame:
+    """The vehicle scorecard from ``bus_id, total_rows, distinct_times, null_speeds`` and the intervals."""
     flagged = flagged_intervals(intervals, k)
     per_bus = flagged.groupBy("bus_id").agg(
         F.sum("weight").alias("total_intervals"),
@@ -148,8 +152,8 @@ def bus_quality_scorecard(df: DataFrame, intervals: Intervals, k: float = 3.0) -
     return joined.select(
         "bus_id",
         "total_rows",
-        (F.col("total_rows") - F.col("_times")).alias("duplicate_rows"),
-        pct("_null", "total_rows").alias("percent_null_speed"),
+        (F.col("total_rows") - F.col("distinct_times")).alias("duplicate_rows"),
+        pct("null_speeds", "total_rows").alias("percent_null_speed"),
         F.coalesce("total_intervals", F.lit(0)).cast("long").alias("total_intervals"),
         F.col("avg_seconds").alias("avg_interval_seconds"),
         F.coalesce("total_gaps", F.lit(0)).cast("long").alias("total_gaps"),

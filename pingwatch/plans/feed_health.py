@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingwatch.operators import areas, cleaning, drift, trips
+from pingwatch.operators import areas, attributes, cleaning, coverage, drift, trips
+from pingwatch.operators.intervals import weighted_intervals
 from pingwatch.plans.feeds import pings, raw_pings
 from pingwatch.plans.jobs import stored
 from pingwatch.session import stable_output
@@ -40,3 +41,22 @@ def line_quality_drift_job(spark: SparkSession, data_dir: str, output: str | Non
     figures = stored(drift.line_quality_drift(pings(spark, data_dir)), f"{output}/figures")
     figures.where(F.col("has_drifted") == 1).write.mode("overwrite").parquet(f"{output}/alerts")
     return figures
+
+
+def report_coverage_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How many reports each vehicle sent per day and how many more its usual rhythm would have given."""
+    output = output or stable_output(spark, "report_coverage", data_dir)
+    return stored(coverage.report_coverage(weighted_intervals(pings(spark, data_dir))), f"{output}/coverage")
+
+
+def attribute_consistency_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Attributes that contradict themselves, per checked pair; ``conflicts`` lists every contradicting value."""
+    output = output or stable_output(spark, "attribute_consistency", data_dir)
+    values = stored(attributes.attribute_values(raw_pings(spark, data_dir)), f"{output}/values")
+    attributes.conflicting_values(values).write.mode("overwrite").parquet(f"{output}/conflicts")
+    return stored(attributes.attribute_consistency(values), f"{output}/figures")
+
+
+def code_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of vehicle, line, city and agency codes with the main spelling of each."""
+    return attributes.spelling_repairs(raw_pings(spark, data_dir))

@@ -702,3 +702,54 @@ SELECT line_code, report_date, total_rows, CAST(baseline_rows AS BIGINT) AS base
        CASE WHEN null_z > 3 OR zero_z > 3 THEN 1 ELSE 0 END AS has_drifted
 FROM tested
 """
+
+REPORT_COVERAGE_SQL = f"""
+WITH times AS (SELECT DISTINCT id, atualizado_em FROM pings WHERE id IS NOT NULL AND atualizado_em IS NOT NULL),
+lagged AS (
+  SELECT id, atualizado_em, {_sec('atualizado_em')} - {_sec('lag(atualizado_em) OVER (PARTITION BY id ORDER BY atualizado_em)')} AS seconds
+  FROM times
+),
+steps AS (SELECT * FROM lagged WHERE seconds IS NOT NULL),
+typical AS (SELECT id, greatest(1.0, quantile_cont(CAST(seconds AS DOUBLE), 0.5)) AS typical_seconds FROM steps GROUP BY id),
+counted AS (
+  SELECT s.id, {_utc_date('atualizado_em')} AS report_date, typical_seconds, count(*) AS received,
+         CAST(sum(greatest(0, floor(seconds / typical_seconds + 0.5) - 1)) AS BIGINT) AS missing
+  FROM steps s JOIN typical t ON s.id = t.id WHERE seconds <= 3600 GROUP BY ALL
+)
+SELECT id AS bus_id, report_date, typical_seconds, received AS received_reports, missing AS missing_reports,
+       received / (received + missing) * 100 AS percent_received
+FROM counted
+"""
+
+
+def _consistency(entity: str, attribute: str) -> str:
+    return f"""
+SELECT '{entity}' AS entity_column, '{attribute}' AS attribute_column, count(*) AS entities,
+       count(*) FILTER (WHERE n > 1) AS conflicting_entities, {_pct('count(*) FILTER (WHERE n > 1)', 'count(*)')} AS percent_conflicting,
+       CAST(coalesce(sum(total - most), 0) AS BIGINT) AS minority_rows
+FROM (SELECT e, count(*) AS n, sum(c) AS total, max(c) AS most
+      FROM (SELECT {entity} AS e, {attribute} AS a, count(*) AS c FROM pings
+            WHERE {entity} IS NOT NULL AND {attribute} IS NOT NULL GROUP BY ALL) GROUP BY e)"""
+
+
+ATTRIBUTE_CONSISTENCY_SQL = " UNION ALL ".join(
+    _consistency(*pair)
+    for pair in (("id", "codigo_cidade"), ("id", "agencia"), ("id", "adaptado"), ("id", "eletrico"), ("id", "tipo"),
+                 ("codigo_linha", "tarifa"), ("codigo_cidade", "cidade"))
+)
+
+_SPELLINGS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS spelling, count(*) AS n FROM pings WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in ("id", "codigo_linha", "cidade", "agencia")
+)
+
+CODE_SPELLING_REPAIRS_SQL = f"""
+WITH coded AS (
+  SELECT *, lower(regexp_replace(spelling, '^[\\s\\x0B\\x85\\p{{Z}}]+|[\\s\\x0B\\x85\\p{{Z}}]+$', '', 'g')) AS code FROM ({_SPELLINGS})
+),
+ranked AS (
+  SELECT *, first(spelling) OVER w AS main_spelling, first(n) OVER w AS main_rows FROM coded WHERE code <> ''
+  WINDOW w AS (PARTITION BY column_name, code ORDER BY n DESC, spelling)
+)
+SELECT column_name, spelling, main_spelling, n AS spelling_rows, main_rows FROM ranked WHERE spelling <> main_spelling
+"""

@@ -107,3 +107,12 @@ def duplicate_rate_from_counts(totals: DataFrame, distinct: DataFrame) -> DataFr
         d.alias("distinct_rows"),
         pct(F.col("total_rows") - d, "total_rows").alias("percent_duplicates"),
     )
+
+
+def bus_row_counts(stream: DataFrame, by: str = "id", time: str = "atualizado_em", value: str = "velocidade") -> DataFrame:
+    """Running row, missing-time and missing-speed counts of every vehicle with a code."""
+    return stream.where(F.col(by).isNotNull()).groupBy(F.col(by).alias("bus_id")).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col(time).isNull()).alias("untimed_rows"),
+        F.count_if(F.col(value).isNull()).alias("null_speeds"),
+    )

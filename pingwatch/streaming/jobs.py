@@ -12,9 +12,11 @@ running service, start the same queries with ``available_now=False``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pingwatch.operators import gaps, temporal
+from pingwatch.operators.scorecards import scorecard_from_counts
 from pingwatch.streaming import aggregates as agg
 from pingwatch.streaming.dedup import clean_table, start_dedup_sink
 from pingwatch.streaming.windows import current_windows, start_line_windows
@@ -105,6 +107,29 @@ def run_gap_metrics_by_bus(spark, landing, schema, output, checkpoint, files_per
     return gaps.gap_metrics_by_bus(tracked_intervals(spark, output))
 
 
+def current_bus_scorecard(spark: SparkSession, output: str) -> DataFrame:
+    """One row per vehicle seen so far, from the row counts and intervals as they stand under ``output``.
+
+    A vehicle's distinct times are its timed rows less the 0-second intervals
+    that its repeated times give.
+    """
+    counts = spark.read.parquet(f"{output}/counts")
+    intervals = tracked_intervals(spark, output)
+    repeats = intervals.rows.where("repeat").groupBy("bus_id").agg(F.sum("weight").alias("repeats"))
+    untimed = F.least(F.col("untimed_rows"), F.lit(1))
+    distinct = F.col("total_rows") - F.col("untimed_rows") - F.coalesce("repeats", F.lit(0)) + untimed
+    rows = counts.join(repeats, "bus_id", "left").select("bus_id", "total_rows", distinct.alias("distinct_times"), "null_speeds")
+    return scorecard_from_counts(rows, intervals)
+
+
+def run_bus_scorecard(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
+    """Every vehicle's current scorecard: duplicates, missing speeds, intervals and silences, late reports included."""
+    stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
+    _await(agg.start_snapshot(agg.bus_row_counts(stream), f"{output}/counts", f"{checkpoint}/counts"))
+    track_intervals(spark, landing, schema, output, checkpoint, files_per_trigger)
+    return current_bus_scorecard(spark, output)
+
+
 def run_silence_alerts(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
     """Silences longer than 30 minutes that still stand after late reports."""
     track_intervals(spark, landing, schema, output, checkpoint, files_per_trigger)

@@ -6,9 +6,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, spark_rows
-from pingwatch.operators import areas, cleaning, large_groups, trips
+from pingwatch.operators import areas, attributes, cleaning, large_groups, trips
 from pingwatch.plans import feed_health
 from pingwatch.plans import reference_sql as R
 from pingwatch.plans.feeds import pings, raw_pings
@@ -18,6 +19,9 @@ CASES = [
     (feed_health.position_in_city_bounds, R.POSITIONS_OUTSIDE_USUAL_AREA_SQL),
     (feed_health.clean_feed_job, R.CLEAN_FEED_SQL),
     (feed_health.line_quality_drift_job, R.LINE_QUALITY_DRIFT_SQL),
+    (feed_health.report_coverage_job, R.REPORT_COVERAGE_SQL),
+    (feed_health.attribute_consistency_job, R.ATTRIBUTE_CONSISTENCY_SQL),
+    (feed_health.code_spelling_repairs, R.CODE_SPELLING_REPAIRS_SQL),
 ]
 
 
@@ -83,3 +87,19 @@ def test_running_total_over_buckets(spark):
     got = large_groups.running_total(df, ["g"], "bucket", ["at"], "amount", "total", "whole").collect()
     assert {r["at"]: r["total"] for r in got} == expected
     assert all(r["whole"] == sums[r["g"]] for r in got)
+
+
+def test_spellings_fold_unicode_space_and_case(spark):
+    # made-up codes; the longer list of one spelling decides, then the bytes
+    ids = ["a1"] * 3 + ["A1"] * 2 + ["\u2003a1\u00a0"] + ["B", "b"] + ["  ", "", None] + ["c"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    found = {(r.spelling, r.main_spelling, r.spelling_rows, r.main_rows) for r in attributes.spelling_repairs(df, ["id"]).collect()}
+    assert found == {("A1", "a1", 2, 3), ("\u2003a1\u00a0", "a1", 1, 3), ("b", "B", 1, 1)}
+
+
+def test_every_conflicting_value_is_listed(spark, odd_dir, tmp_path):
+    figures = feed_health.attribute_consistency_job(spark, odd_dir, str(tmp_path))
+    conflicts = spark.read.parquet(f"{tmp_path}/conflicts")
+    listed = {(r.entity_column, r.attribute_column): r.n for r in conflicts.groupBy("entity_column", "attribute_column").agg(
+        F.countDistinct("entity").alias("n")).collect()}
+    assert listed == {(r.entity_column, r.attribute_column): r.conflicting_entities for r in figures.collect() if r.conflicting_entities}
