@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer document is handled alone, whole.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
+#: Bytes hashed at once, however long the text is.
+PIECE_BYTES = 1 << 17
 
 WORD_BREAK = np.zeros(256, bool)
 WORD_BREAK[[9, 10, 11, 12, 13, 32]] = True
@@ -37,11 +38,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(1 << bits, _BASE), np.full(1 << bits, _INVERSE)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(base: np.uint64) -> np.ndarray:
+    powers = np.full(PIECE_BYTES + 1, base)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+_UP, _DOWN = _powers(_BASE), _powers(_INVERSE)
 
 
 @dataclass
@@ -70,11 +73,22 @@ class Texts:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(np.searchsorted(starts, self.bounds)))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes of each span; equal bytes have equal hashes anywhere."""
-        up, down = _powers(max(21, int(len(self.data)).bit_length()))
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * up[: len(self.data)], out=total[1:])
-        return mix((total[ends] - total[starts]) * down[starts])
+        """A 64-bit hash of the bytes of each span; equal bytes have equal hashes anywhere.
+
+        Spans ascend and do not overlap. Those that cross pieces add up their parts.
+        """
+        sums = np.zeros(len(starts), np.uint64)
+        total = np.zeros(PIECE_BYTES + 1, np.uint64)
+        for at in range(0, len(self.data), PIECE_BYTES):
+            codes = _BYTE_CODES[self.data[at : at + PIECE_BYTES]]
+            np.cumsum(codes * _UP[: len(codes)], out=total[1 : len(codes) + 1])
+            here = slice(np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + len(codes)))
+            low = np.maximum(starts[here] - at, 0)
+            parts = (total[np.minimum(ends[here] - at, len(codes))] - total[low]) * _DOWN[low]
+            if len(parts) and starts[here][0] < at:
+                parts[:1] *= np.uint64(pow(int(_BASE), int(at - starts[here][0]), 1 << 64))
+            sums[here] += parts
+        return mix(sums)
 
 
 def slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Texts]]:
