@@ -1,19 +1,25 @@
-"""Drop lines that repeat, exactly or within a few edits, anywhere in the corpus; Spark functions only.
+"""Drop lines that repeat, exactly or nearly, anywhere in the corpus; Spark functions only.
 
-Two lines within ``MAX_EDITS`` edits, cut into one more segment than that, share
+Lines may differ by more the longer they are: by one character edit from
+``EDIT_CHARS`` characters on, by two from twice as many, and by one word in
+``EDIT_WORDS``, up to ``MOST_WORD_EDITS`` words. Shorter lines must be equal.
+
+Two lines within ``MAX_EDITS`` characters, cut into one more segment than that, share
 at least one segment unchanged. Every line is posted under its own segments and
 under the substrings that could match a segment of a line as long or slightly
 shorter; lines that meet under a key are candidates. A bit-parallel automaton
-over the band of diagonals that ``MAX_EDITS`` allows then decides. Members of a
-long list first meet the list's two end lines, so that groups of many
-near-identical lines join up with few comparisons.
+over the band of diagonals that the edits allow then decides, on characters or on
+words. Members of a list first meet four lines of it, which joins up the many
+variants of one long line with few comparisons. Only members that stay apart from
+the rest of their list are then compared with all of it, by characters.
 
 Of every group of linked lines the earliest, by document id and position, stays.
 
-Defined results: lines of every length go when they repeat exactly, but only
-those of ``LEAST_CHARS`` characters or more are compared by edits; blank lines
-separate paragraphs and always stay; NULL texts have no lines; rows that repeat an id and text lose nothing but the copy's lines
-in the same places; an empty table gives an empty result.
+Defined results: all lines within the character edits are linked, and lines a
+few words apart where they meet as above; blank lines separate paragraphs and
+always stay; NULL texts have no lines; rows equal in id and text are one document;
+rows that only share an id, or have none, are documents of their own; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,12 +31,13 @@ from pingwatch.llm.graphs import checked, components
 from pingwatch.session import ensure_checkpointing
 
 MAX_EDITS = 2
-LEAST_CHARS = 30
+EDIT_CHARS = 15
+EDIT_WORDS = 10
+MOST_WORD_EDITS = 8
 #: Groups of letters whose counts rule out most candidates: an edit changes two of them by one at most.
-LETTERS = ("ae", "io", "rst", "nl", " .,", "dhc")
+LETTERS = ("a", "e", "i", "o", "u", "r", "s", "t", "n", "l", " ", "d", "h", "cm", "gp", "bfvwy", ".,")
 
 _SEGMENTS = MAX_EDITS + 1
-_BAND = (1 << (2 * MAX_EDITS + 1)) - 1
 
 
 def _keys(line: Column, chars: Column) -> Column:
@@ -51,78 +58,112 @@ def _keys(line: Column, chars: Column) -> Column:
 def lines_of(docs: DataFrame) -> DataFrame:
     """``id``, ``at``, ``line``, its ``chars`` and hash ``h`` for all lines that are not blank."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.withColumn("chars", F.length("line")).where(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line"))
+    filled = lines.where(F.btrim("line", F.lit(" \t\r\f\x0b")) != "")
+    return filled.select("id", "at", "line", F.length("line").alias("chars"), F.xxhash64("line").alias("h"))
 
 
-def within_edits(a: Column, b: Column) -> Column:
-    """Whether two strings are at most ``MAX_EDITS`` insertions, deletions and substitutions apart.
+def within_edits(a: Column, b: Column, edits: Column, most: int) -> Column:
+    """Whether two arrays are at most ``edits`` insertions, deletions and substitutions apart.
 
-    After j characters of ``b``, bit k of state d says that the first
-    j + k - ``MAX_EDITS`` characters of ``a`` are within d edits of them.
-    """
-    start = [_BAND & (((1 << (d + 1)) - 1) << MAX_EDITS) for d in range(MAX_EDITS + 1)]
+    ``edits`` is up to ``most``; no item is a line feed.
 
-    left = F.split(a, "")
-    right = F.when(F.length(b) > 0, F.split(b, "")).otherwise(F.array().cast("array<string>"))
-    band = [F.concat(F.array_repeat(F.lit(""), MAX_EDITS - k), left) for k in range(MAX_EDITS)]
-    band += [F.slice(left, k + 1, F.greatest(F.lit(0), F.length(a) - k)) for k in range(MAX_EDITS + 1)]
+    After j items of ``b``, bit k of state d says that the first
+    j + k - ``most`` items of ``a`` are within d edits of them.
+    """
+    full = (1 << (2 * most + 1)) - 1
+    start = [full & (((1 << (d + 1)) - 1) << most) for d in range(most + 1)]
+    band = [F.concat(F.array_repeat(F.lit("\n"), most - k), a) for k in range(most)]
+    band += [F.slice(a, k + 1, F.greatest(F.lit(0), F.size(a) - k)) for k in range(most + 1)]
 
     def read(states: Column, row: Column) -> Column:
         own = row[str(len(band))]
         same = sum((F.when(row[str(k)] == own, 1 << k).otherwise(0) for k in range(len(band))), F.lit(0))
         after = [states[0].bitwiseAND(same)]
-        for d in range(1, MAX_EDITS + 1):
+        for d in range(1, most + 1):
             edited = states[d - 1].bitwiseOR(F.shiftright(states[d - 1], 1)).bitwiseOR(F.shiftleft(after[-1], 1))
-            after.append(states[d].bitwiseAND(same).bitwiseOR(edited).bitwiseAND(F.lit(_BAND)))
+            after.append(states[d].bitwiseAND(same).bitwiseOR(edited).bitwiseAND(F.lit(full)))
         return F.when(own.isNull(), states).otherwise(F.array(*after))
 
-    last = F.aggregate(F.arrays_zip(*band, right), F.array(*map(F.lit, start)), read)[MAX_EDITS]
-    end = F.length(a) - F.length(b) + MAX_EDITS
-    return end.between(0, 2 * MAX_EDITS) & (F.pmod(F.floor(last / F.pow(F.lit(2), end)), F.lit(2)) == 1)
+    # concat leaves the field of a plain column without its name
+    last = F.get(F.aggregate(F.arrays_zip(*band, F.concat(b)), F.array(*map(F.lit, start)), read), edits)
+    end = F.size(a) - F.size(b) + most
+    return end.between(0, 2 * most) & (F.pmod(F.floor(last / F.pow(F.lit(2), end)), F.lit(2)) == 1)
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether the letter counts of two lines allow so few edits."""
-    gaps = [F.abs(F.col(f"{a}.letters")[k] - F.col(f"{b}.letters")[k]) for k in range(len(LETTERS))]
-    return sum(gaps[1:], gaps[0]) <= 2 * MAX_EDITS
+def _characters(line: Column) -> Column:
+    return F.when(F.length(line) > 0, F.split(line, "")).otherwise(F.array().cast("array<string>"))
+
+
+def alike(a: Column, b: Column) -> Column:
+    """Whether two lines are within the edits that the shorter one allows, on characters or on words."""
+    edits = F.least(F.lit(MAX_EDITS), F.floor(F.least(F.length(a), F.length(b)) / EDIT_CHARS)).cast("int")
+    by_characters = within_edits(_characters(a), _characters(b), edits, MAX_EDITS)
+    left, right = F.split(a, " "), F.split(b, " ")
+    word_edits = F.least(F.lit(MOST_WORD_EDITS), F.floor(F.least(F.size(left), F.size(right)) / EDIT_WORDS)).cast("int")
+    by_words = within_edits(left, right, word_edits, MOST_WORD_EDITS)
+    # two edited characters change four words at most
+    return F.when(word_edits >= 2 * MAX_EDITS, by_words).when(word_edits > 0, by_characters | by_words).otherwise(by_characters)
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of line hashes that are within the allowed edits."""
-    both = pairs.join(texts.select(F.col("h").alias("a"), F.struct("line", "letters").alias("left")), "a").join(
-        texts.select(F.col("h").alias("b"), F.struct("line", "letters").alias("right")), "b"
+    """The pairs ``a``, ``b`` of line hashes whose lines are alike."""
+    both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("left")), "a").join(
+        texts.select(F.col("h").alias("b"), F.col("line").alias("right")), "b"
     )
-    return both.where(_alike("left", "right")).where(within_edits(F.col("left.line"), F.col("right.line"))).select("a", "b").checkpoint()
+    return both.where(alike(F.col("left"), F.col("right"))).select("a", "b").checkpoint()
+
 
+def _pairs(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """``id`` (hash) and ``component_id`` of every line that is within a few edits of a different line."""
-    posted = lines.select("h", F.explode(_keys(F.col("line"), F.col("chars"))).alias("key"))
-    shared = posted.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").checkpoint()
-    members = posted.join(checked(shared), "key").distinct().checkpoint()
+
+def similar_lines(posted: DataFrame, lines: DataFrame) -> DataFrame:
+    """``id`` (hash) and ``component_id`` of every line that is alike a different one.
+
+    ``posted`` has the hash ``h`` and ``keys`` of each line, ``lines`` the hash and ``line``.
+    """
+    keyed = posted.select("h", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key").checkpoint()
+    members = keyed.join(checked(shared), "key").distinct().checkpoint()
     letters = F.array(*(F.length("line") - F.length(F.translate("line", group, "")) for group in LETTERS))
     hashes = members.select("h").distinct().checkpoint()
     texts = lines.join(checked(hashes), "h", "left_semi").dropDuplicates(["h"]).select("h", "line", letters.alias("letters")).checkpoint()
 
-    ends = members.select("h", F.explode(F.array("low", "high")).alias("end")).where("h <> end")
-    links = _linked(ends.select(F.least("h", "end").alias("a"), F.greatest("h", "end").alias("b")).distinct(), texts)
+    shuffled = F.struct(F.xxhash64("h").alias("order"), "h")
+    some = members.groupBy("key").agg(
+        F.array(F.min("h"), F.max("h"), F.min(shuffled)["h"], F.max(shuffled)["h"]).alias("some")
+    )
+    met = members.join(some, "key").select("h", F.explode("some").alias("other")).where("h <> other")
+    links = _linked(met.select(*_pairs("h", "other")).distinct(), texts)
     homes = components(links)
 
     placed = members.join(homes.withColumnRenamed("id", "h"), "h", "left").select("key", "h", F.coalesce("component_id", "h").alias("home"))
-    apart = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("home").alias("h1"), F.max("home").alias("h2")).where("n > 2 AND h1 <> h2")
-    rest = placed.join(apart.select("key"), "key").join(texts.select("h", "letters"), "h").checkpoint()
-    x, y = rest.alias("x"), rest.alias("y")
-    meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.h") < F.col("y.h")) & (F.col("x.home") != F.col("y.home")) & _alike("x", "y")
-    more = _linked(x.join(y, meet).select(F.col("x.h").alias("a"), F.col("y.h").alias("b")).distinct(), texts)
+    per_home = placed.groupBy("key", "home").agg(F.count(F.lit(1)).alias("n"))
+    main = per_home.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "home"))["home"].alias("main"), F.count(F.lit(1)).alias("homes"))
+    # lists of up to three members have met in full
+    open_lists = placed.join(main.where("n > 3 AND homes > 1").select("key", "main"), "key").join(texts.select("h", "letters"), "h").checkpoint()
+    x, y = open_lists.where("home <> main").alias("x"), open_lists.alias("y")
+    gaps = [F.abs(F.col("x.letters")[k] - F.col("y.letters")[k]) for k in range(len(LETTERS))]
+    apart = (F.col("x.home") != F.col("y.home")) & ((F.col("y.home") == F.col("y.main")) | (F.col("x.h") < F.col("y.h")))
+    meet = (F.col("x.key") == F.col("y.key")) & apart & (sum(gaps[1:], gaps[0]) <= 2 * MAX_EDITS)
+    more = _linked(x.join(y, meet).select(*_pairs("x.h", "y.h")).distinct(), texts)
     return homes if more.isEmpty() else components(links.union(more))
 
 
+def _identity() -> Column:
+    """What tells documents apart: the id, and the text where ids repeat or are missing."""
+    return F.struct("doc_id", F.xxhash64("doc_id", "text").alias("print"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``id`` and ``dropped``, the positions (from 0) of lines that repeat an earlier one, for ``id``, ``text``."""
     ensure_checkpointing(docs.sparkSession)
     lines = lines_of(docs)
-    homes = similar_lines(lines.where(F.col("chars") >= LEAST_CHARS)).select(F.col("id").alias("h"), "component_id").checkpoint()
-    classed = lines.select("id", "at", "h").join(checked(homes), "h", "left").select("id", "at", F.coalesce("component_id", "h").alias("class"))
+    none = F.array().cast("array<bigint>")
+    keys = F.when(F.col("chars") >= EDIT_CHARS, _keys(F.col("line"), F.col("chars"))).otherwise(none)
+    stored = lines.select("id", "at", "h", keys.alias("keys")).checkpoint()
+    homes = similar_lines(stored, lines.where(F.col("chars") >= EDIT_CHARS)).select(F.col("id").alias("h"), "component_id").checkpoint()
+    classed = stored.select("id", "at", "h").join(checked(homes), "h", "left").select("id", "at", F.coalesce("component_id", "h").alias("class"))
     first = (
         classed.groupBy("class").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("class", "first").checkpoint()
     )
@@ -132,21 +173,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, ``n_chars`` brought up to date; documents that lose every line go."""
-    dropped = repeated_lines(docs.select(F.col("doc_id").alias("id"), "text")).withColumnRenamed("id", "lines_of").checkpoint()
-    joined = docs.join(dropped, F.col("doc_id") == F.col("lines_of"), "left")
+    rows = docs.select(F.struct("*").alias("doc"), _identity().alias("id"), "text")
+    dropped = repeated_lines(rows.select("id", "text")).checkpoint()
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at))
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    changed = joined.withColumn("text", text).where(F.col("dropped").isNull() | (F.trim("text") != ""))
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    changed = rows.join(dropped, "id", "left").select("doc", "dropped", text.alias("text")).where(F.col("dropped").isNull() | (F.trim("text") != ""))
+    updated = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*(updated.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its number of lines and which of them repeat an earlier line of the corpus."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
-    dropped = repeated_lines(docs)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(_identity().alias("id"), "text")
     lines = docs.select("id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     none = F.array().cast("array<int>")
-    return lines.join(dropped, "id", "left").select(
-        F.col("id").alias("doc_id"), F.greatest("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+    return lines.join(repeated_lines(docs), "id", "left").select(
+        "id.doc_id", F.greatest("n_lines", F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"), F.coalesce("dropped", none).alias("dropped"),
     )

@@ -131,11 +131,67 @@ def distance(a, b):
     return row[-1]
 
 
-def test_banded_distance_matches_the_full_table(spark):
+@pytest.mark.parametrize("most", [2, 4])
+def test_banded_distance_matches_the_full_table(spark, most):
     words = ["", "a", "b", "ab", "ba", "abc", "acb", "abcd", "xabcd", "abcdx", "abxcd", "aabbccdd", "aabccdd", "é", "éa"]
-    pairs = spark.createDataFrame([(a, b) for a in words for b in words], "a string, b string")
-    for r in pairs.select("a", "b", line_duplicates.within_edits(F.col("a"), F.col("b")).alias("near")).collect():
-        assert r.near == (distance(r.a, r.b) <= line_duplicates.MAX_EDITS), (r.a, r.b)
+    pairs = spark.createDataFrame([(list(a), list(b), n) for a in words for b in words for n in range(most + 1)], "a array<string>, b array<string>, n int")
+    for r in pairs.select("*", line_duplicates.within_edits(F.col("a"), F.col("b"), F.col("n"), most).alias("near")).collect():
+        assert r.near == (distance(r.a, r.b) <= r.n), (r.a, r.b, r.n)
+
+
+def groups(nodes, linked):
+    """Connected groups of nodes, by brute force."""
+    home = {n: n for n in nodes}
+    for a in nodes:
+        for b in nodes:
+            if a < b and home[a] != home[b] and linked(a, b):
+                old, new = home[b], home[a]
+                home = {n: new if h == old else h for n, h in home.items()}
+    return home
+
+
+def test_similar_lines_match_comparing_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    bases = ["".join(rng.choice(list("abcdeé "), n)).strip() + "z" for n in (14, 16, 25, 31, 40, 44)] + [" ".join(f"w{i}" for i in range(45))]
+    lines = set(bases)
+    for _ in range(160):
+        line = list(str(rng.choice(sorted(lines))))
+        for _ in range(rng.integers(1, 4)):
+            at = rng.integers(len(line))
+            line[at : at + rng.integers(2)] = rng.choice(["", "x", "y"])
+        lines.add("".join(line).strip() or "x")
+    lines = sorted(lines)
+
+    def characters(a, b):
+        return distance(a, b) <= min(2, min(len(a), len(b)) // 15)
+
+    def anyhow(a, b):
+        left, right = a.split(" "), b.split(" ")
+        return characters(a, b) or distance(left, right) <= min(8, min(len(left), len(right)) // 10)
+
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "id long, text string")
+    dropped = {r.id for r in line_duplicates.repeated_lines(docs).collect()}
+    least, most = groups(lines, characters), groups(lines, anyhow)
+    # the first of each group stays, whether groups join on the guaranteed links only or on all
+    must_go = {i for i, line in enumerate(lines) if any(least[line] == least[other] for other in lines[:i])}
+    may_go = {i for i, line in enumerate(lines) if any(most[line] == most[other] for other in lines[:i])}
+    assert must_go <= dropped <= may_go and len(must_go) > 50
+
+
+def test_many_variants_of_a_long_line_become_one(spark):
+    words = [f"word{i}" for i in range(80)]
+    rows = [(i, " ".join(words[: i % 80] + [f"other{i}"] + words[i % 80 + 1 :])) for i in range(120)]
+    found = line_duplicates.repeated_lines(spark.createDataFrame(rows, "id long, text string"))
+    assert found.count() == 119
+
+
+def test_documents_that_share_an_id_lose_only_their_own_lines(spark):
+    rows = [(1, "first line of a text", "x"), (1, "only here\nfirst line of a text", "y"), (None, "only there\nfirst line of a text", "z")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, dropped string").withColumns({"n_chars": F.lit(0), "id": F.lit(1), "doc": F.lit(2)})
+    kept = line_duplicates.without_repeated_lines(frame)
+    assert kept.columns == frame.columns
+    # NULL comes first, so the document without an id keeps the shared line
+    assert {r.dropped: r.text for r in kept.collect()} == {"y": "only here", "z": "only there\nfirst line of a text"}
 
 
 def test_repeated_lines_keep_the_first(spark):
@@ -155,7 +211,7 @@ def test_lines_two_edits_apart_are_repeats(spark):
 
 
 def test_short_lines_repeat_exactly_and_blank_lines_stay(spark):
-    rows = [(1, "All rights reserved.\n\nOne.\n \nOne."), (2, "All rights reserved.\n\nAll rights reserved!\n ")]
+    rows = [(1, "Rights kept.\n\nOne.\n \nOne."), (2, "Rights kept.\n\nRights kept!\n ")]
     found = {r.id: r.dropped for r in line_duplicates.repeated_lines(spark.createDataFrame(rows, "id long, text string")).collect()}
     assert found == {1: [4], 2: [0]}
 
