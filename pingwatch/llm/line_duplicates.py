@@ -24,6 +24,8 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,32 +64,61 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return filled.select("id", "at", "line", F.length("line").alias("chars"), F.xxhash64("line").alias("h"))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def within_edits(a: Column, b: Column, edits: Column, most: int) -> Column:
     """Whether two arrays are at most ``edits`` insertions, deletions and substitutions apart.
 
-    ``edits`` is up to ``most``; no item is a line feed.
-
-    After j items of ``b``, bit k of state d says that the first
-    j + k - ``most`` items of ``a`` are within d edits of them.
+    ``edits`` is up to ``most``; no item is a line feed. The band holds, for
+    each item of ``b``, the ``most`` items of ``a`` before and after its place.
+    Bits of ``up`` and ``down`` say where the distance grows or shrinks by one
+    from one row of the band to the next; ``far`` is the distance in its last
+    row, then in the last row of the table.
     """
-    full = (1 << (2 * most + 1)) - 1
-    start = [full & (((1 << (d + 1)) - 1) << most) for d in range(most + 1)]
+    width = 2 * most + 1
+    full = (1 << width) - 1
     band = [F.concat(F.array_repeat(F.lit("\n"), most - k), a) for k in range(most)]
     band += [F.slice(a, k + 1, F.greatest(F.lit(0), F.size(a) - k)) for k in range(most + 1)]
 
-    def read(states: Column, row: Column) -> Column:
-        own = row[str(len(band))]
-        same = sum((F.when(row[str(k)] == own, 1 << k).otherwise(0) for k in range(len(band))), F.lit(0))
-        after = [states[0].bitwiseAND(same)]
-        for d in range(1, most + 1):
-            edited = states[d - 1].bitwiseOR(F.shiftright(states[d - 1], 1)).bitwiseOR(F.shiftleft(after[-1], 1))
-            after.append(states[d].bitwiseAND(same).bitwiseOR(edited).bitwiseAND(F.lit(full)))
-        return F.when(own.isNull(), states).otherwise(F.array(*after))
+    def equal(row: Column, at: Column) -> Column:
+        own = row[str(width)]
+        bits = sum((F.when(row[str(k)] == own, 1 << k).otherwise(0) for k in range(width)), F.lit(0))
+        return F.struct(bits.cast("long").alias("bits"), (F.size(a) - 1 - at + most).alias("last"))
+
+    def step(state: Column, row: Column) -> Column:
+        up, down, same = state["up"], state["down"], row["bits"]
 
+        def move(diagonal: Column) -> Column:
+            # where the distance stays the same along the diagonal
+            grows = down.bitwiseOR(diagonal.bitwiseOR(up).bitwiseXOR(F.lit(full)))
+            return _let(F.struct(grows.alias("grows"), diagonal.bitwiseAND(up).alias("shrinks"), F.shiftright(diagonal, 1).alias("next")), advance)
+
+        def advance(v: Column) -> Column:
+            def bit(bits: Column) -> Column:
+                return F.call_function("shiftright", bits, row["last"]).bitwiseAND(F.lit(1)).cast("int")
+
+            lower = 1 - F.shiftright(v["next"], width - 2).cast("int")
+            return F.struct(
+                v["shrinks"].bitwiseOR(v["next"].bitwiseOR(v["grows"]).bitwiseXOR(F.lit(full))).alias("up"),
+                v["next"].bitwiseAND(v["grows"]).alias("down"),
+                (state["far"] + F.when(row["last"] >= width - 1, lower).otherwise(bit(v["grows"]) - bit(v["shrinks"]))).alias("far"),
+            )
+
+        carried = (same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseAND(F.lit(full))
+        return _let(carried.bitwiseOR(same).bitwiseOR(down), move)
+
+    start = F.struct(
+        F.lit(full - (1 << most) + 1).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), F.least(F.size(a), F.lit(most)).alias("far")
+    )
     # concat leaves the field of a plain column without its name
-    last = F.get(F.aggregate(F.arrays_zip(*band, F.concat(b)), F.array(*map(F.lit, start)), read), edits)
-    end = F.size(a) - F.size(b) + most
-    return end.between(0, 2 * most) & (F.pmod(F.floor(last / F.pow(F.lit(2), end)), F.lit(2)) == 1)
+    columns = F.transform(F.slice(F.arrays_zip(*band, F.concat(b)), F.lit(1), F.size(b)), equal)
+    far = F.aggregate(columns, start, step)["far"]
+    # most near copies differ in place only, which needs no band
+    in_place = F.size(F.filter(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), lambda differs: differs))
+    return F.when(in_place <= edits, True).when(F.abs(F.size(a) - F.size(b)) > edits, False).otherwise(far <= edits)
 
 
 def _characters(line: Column) -> Column:
