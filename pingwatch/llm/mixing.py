@@ -6,7 +6,9 @@ pair up and one randomly hands its probability to the other until one of them
 is 0 or 1. Buckets of documents of similar size settle in parallel, and what
 each leaves over moves up a reduction tree over ever wider size classes to one
 last document per source. The number of words taken thus varies far less than
-with independent draws.
+with independent draws. What still misses a target, above all in sources of few
+documents, is settled by single documents: in each pass, every source takes or
+leaves one copy of the document whose size comes nearest to its gap.
 
 Defined results: the draw depends on ids, texts and ``seed`` only, so reruns agree; NULL texts have size 0; NULL is a source of its
 own, ranked last; rows that share an id, or have none, are drawn separately;
@@ -28,6 +30,9 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2
 BUCKET_ROWS = 64
+#: A source within this share of its target needs no more passes; how many passes there are at most.
+CLOSE_SHARE = 0.002
+MOST_PASSES = 8
 
 
 def words(text: Column) -> Column:
@@ -121,6 +126,32 @@ def round_copies(rows: DataFrame, seed: int = 0) -> DataFrame:
         level += 1
 
 
+def close_gaps(rows: DataFrame) -> DataFrame:
+    """``row`` and ``change`` (in copies) of the documents that bring their sources nearer to the target.
+
+    ``rows`` holds ``row``, ``name``, ``source``, ``size``, ``target`` and the ``copies`` drawn. Each pass
+    changes one document per source, by a size under twice the gap, so every gap shrinks.
+    """
+    taken = rows.groupBy("source").agg(F.max("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    gaps = taken.select(F.col("source").alias("of"), "target", (F.col("target") - F.col("taken")).alias("gap")).checkpoint()
+    changes = rows.select("row", F.lit(0).alias("change")).limit(0)
+    for _ in range(MOST_PASSES):
+        wide = gaps.where(F.abs("gap") > CLOSE_SHARE * F.col("target")).select("of", "gap")
+        left = F.abs(F.abs("gap") - F.col("size"))
+        movable = F.when(F.col("gap") > 0, F.col("copies") < MOST_COPIES).otherwise(F.col("copies") > 0)
+        fits = (F.col("size") > 0) & (left < F.abs("gap")) & movable
+        # a document changes once at most
+        free = rows.join(checked(changes), "row", "left_anti").join(checked(wide), F.col("source").eqNullSafe(F.col("of")))
+        best = free.where(fits).groupBy("source").agg(F.min(F.struct(left.alias("left"), "name", "row", "size", F.signum("gap").cast("int").alias("change"))).alias("b"))
+        chosen = best.select("source", "b.row", "b.change", (F.col("b.size") * F.col("b.change")).alias("words")).checkpoint()
+        if chosen.isEmpty():
+            break
+        changes = changes.union(chosen.select("row", "change"))
+        moved = gaps.join(checked(chosen.select("source", "words")), F.col("source").eqNullSafe(F.col("of")), "left")
+        gaps = moved.select("of", "target", (F.col("gap") - F.coalesce("words", F.lit(0))).alias("gap")).checkpoint()
+    return changes
+
+
 def _mix_rows(docs: DataFrame, seed: int) -> DataFrame:
     """The columns of ``mix`` and ``row``, for documents that also have a ``row`` number."""
     name = F.xxhash64("id", "text")
@@ -129,9 +160,13 @@ def _mix_rows(docs: DataFrame, seed: int) -> DataFrame:
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = sizes.join(checked(targets), F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate).drop("of")
     drawn = round_copies(planned.select("row", F.col("name").alias("id"), "source", "size", (F.col("rate") - F.floor("rate")).alias("p")), seed)
-    return planned.join(drawn.withColumn("drawn", F.lit(1)), "row", "left").select(
-        "row", "id", "size", "source_size", "target", (F.floor("rate") + F.coalesce("drawn", F.lit(0))).alias("copies")
-    )
+    copies = (F.floor("rate") + F.coalesce("drawn", F.lit(0))).alias("copies")
+    rounded = planned.join(drawn.withColumn("drawn", F.lit(1)), "row", "left").select(
+        "row", "id", "name", "source", "size", "source_size", "target", copies
+    ).checkpoint()
+    changes = close_gaps(rounded).checkpoint()
+    settled = (F.col("copies") + F.coalesce("change", F.lit(0))).alias("copies")
+    return rounded.join(checked(changes), "row", "left").select("row", "id", "size", "source_size", "target", settled)
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:

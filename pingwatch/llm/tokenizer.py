@@ -27,7 +27,7 @@ from pyspark.sql.functions import arrow_udf
 
 #: How texts are split before merging; part of the vocabulary's definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 15
+LEAF_CHARS = 1 << 10
 WINDOW_CHARS = 64
 
 _FINAL = re.compile(r"\S(?=[ \n])")

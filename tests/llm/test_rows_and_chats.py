@@ -21,6 +21,19 @@ def test_mix_comes_near_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("per_source", [10, 50])
+def test_small_sources_come_near_their_targets(spark, per_source):
+    sizes = np.random.default_rng(per_source).lognormal(5, 1.2, 6 * per_source).astype(int) + 1
+    rows = [(i, f"s{i % 6}", "word " * int(n)) for i, n in enumerate(sizes)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "id long, source string, text string")).toPandas()
+    assert mixed.copies.isin([0, 1, 2]).all()
+    for _, docs in mixed.groupby(mixed.id % 6):
+        target = docs.target.iloc[0]
+        # no further off than the smaller half of the source's documents, and than a fiftieth
+        miss = abs((docs.copies * docs["size"]).sum() - target)
+        assert miss <= docs["size"].median() and miss <= 0.02 * target + docs["size"].min()
+
+
 def test_mixed_documents_keep_rows_without_an_id_of_their_own(spark):
     rows = [(None if i % 2 else 7, f"s{i % 3}", f"text {i} " + "word " * (i % 5)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
