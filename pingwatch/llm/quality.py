@@ -2,9 +2,10 @@
 
 Each document is described by a few transformed statistics of its words. For
 every (language, source) group a minimum-covariance-determinant estimate gives
-the centre and spread of the usual documents: starting from medians, it
+the centre and spread of the usual documents: from each of several starts it
 repeatedly refits mean and covariance on the share of documents nearest to the
-current centre, so that junk does not widen the spread that should expose it.
+current centre, so that junk does not widen the spread that should expose it,
+and the fit whose covariance has the smallest determinant stays.
 Documents too far away in Mahalanobis distance are rejected. All documents take
 part in every fit; only sums, per group, are shuffled.
 
@@ -112,8 +113,8 @@ def _moments() -> list[Column]:
     ]
 
 
-def _estimate(frames, pool: tuple, lean: float):
-    """Centre and inverse covariance of each group from its sums, leaning on the whole corpus."""
+def _estimate(frames, pools: dict[int, tuple], lean: float):
+    """Centre, inverse covariance and its determinant for each group and start, leaning on the whole corpus."""
     low = np.tril_indices(DIMENSIONS)
 
     def spread(n, sums, products):
@@ -123,75 +124,94 @@ def _estimate(frames, pool: tuple, lean: float):
         second = np.maximum(second, second.T) if n == 0 else second + np.tril(second, -1).T
         return mean, second - np.outer(mean, mean)
 
-    pool_mean, pool_cov = spread(*pool)
+    usual = {start: spread(*pool) for start, pool in pools.items()}
     for frame in frames:
-        centres, precisions = [], []
-        for n, sums, products in zip(frame["n"], frame["sums"], frame["products"]):
+        centres, precisions, sizes = [], [], []
+        for start, n, sums, products in zip(frame["start"], frame["n"], frame["sums"], frame["products"]):
+            pool_mean, pool_cov = usual[start]
             mean, cov = spread(n, sums, products)
             share = n / (n + lean)
             gap = mean - pool_mean
             cov = share * cov + (1 - share) * pool_cov + share * (1 - share) * np.outer(gap, gap)
             centres.append(share * mean + (1 - share) * pool_mean)
-            precisions.append(np.linalg.inv(cov + LEAST_VARIANCE * np.eye(DIMENSIONS)).ravel())
-        yield pd.DataFrame({"lang": frame["lang"], "source": frame["source"], "centre": centres, "precision": precisions})
-
-
-def _with_models(rows: DataFrame, models: DataFrame) -> DataFrame:
-    m = models.withColumnsRenamed({"lang": "model_lang", "source": "model_source"})
-    same = F.col("lang").eqNullSafe(F.col("model_lang")) & F.col("source").eqNullSafe(F.col("model_source"))
-    return rows.join(m, same, "left").drop("model_lang", "model_source")
+            cov += LEAST_VARIANCE * np.eye(DIMENSIONS)
+            precisions.append(np.linalg.inv(cov).ravel())
+            sizes.append(np.linalg.slogdet(cov)[1])
+        groups = {c: frame[c] for c in ("lang", "source", "start")}
+        yield pd.DataFrame({**groups, "centre": centres, "precision": precisions, "size": sizes})
+
+
+def _with_models(rows: DataFrame, models: DataFrame, *more: str) -> DataFrame:
+    keys = ("lang", "source", *more)
+    same = [F.col(c).eqNullSafe(F.col(f"model_{c}")) for c in keys]
+    m = models.withColumnsRenamed({c: f"model_{c}" for c in keys})
+    return rows.join(m, reduce(Column.__and__, same), "left").drop(*(f"model_{c}" for c in keys))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """First models per group: around the medians with equal spreads and with those of the quartiles, and around the mean."""
+    each = range(DIMENSIONS)
+    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75]) for i in each]
+    found = rows.groupBy("lang", "source").agg(F.array(*quartiles).alias("q"), F.array(*(F.avg(F.col("x")[i]) for i in each)).alias("mean"))
+    flat = F.array(*(F.lit(float(i == j)) for i in each for j in each))
+    spread = [1 / ((F.col("q")[i][2] - F.col("q")[i][0]) ** 2 + LEAST_VARIANCE) for i in each]
+    scaled = F.array(*(spread[i] if i == j else F.lit(0.0) for i in each for j in each))
+    medians = F.array(*(F.col("q")[i][1] for i in each))
+    models = ((medians, flat), (medians, scaled), (F.col("mean"), flat))
+    starts = [F.struct(F.lit(i).alias("start"), centre.alias("centre"), precision.alias("precision")) for i, (centre, precision) in enumerate(models)]
+    return found.select("lang", "source", F.inline(F.array(*starts)))
 
 
 def fit(rows: DataFrame, support: float = 0.75, steps: int = 4, lean: float = 200.0) -> DataFrame:
     """Centre, precision and scale of the usual documents per ``lang`` and ``source``.
 
-    ``rows`` holds ``lang``, ``source`` and the statistic vector ``x``. Each of
-    ``steps`` refits on the ``support`` share of a group's documents that lie
-    nearest to its centre; ``lean`` is how many documents the corpus-wide
+    ``rows`` holds ``lang``, ``source`` and the statistic vector ``x``. From every
+    start, each of ``steps`` refits on the ``support`` share of a group's documents
+    that lie nearest to its centre; ``lean`` is how many documents the corpus-wide
     estimate counts as in every group.
     """
-    groups = ["lang", "source"]
-    medians = rows.groupBy(groups).agg(
-        F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(DIMENSIONS))).alias("centre")
-    )
-    flat = [1.0 if i == j else 0.0 for i in range(DIMENSIONS) for j in range(DIMENSIONS)]
-    models = medians.withColumn("precision", F.array(*map(F.lit, flat)))
-    schema = "lang string, source string, centre array<double>, precision array<double>"
+    groups = ["lang", "source", "start"]
+    models = _starts(rows).withColumn("size", F.lit(0.0)).checkpoint()
+    schema = "lang string, source string, start int, centre array<double>, precision array<double>, size double"
     for _ in range(steps):
         near = _with_models(rows, models).withColumn(
             "d2", _squared_distance(F.col("x"), F.col("centre"), F.col("precision"))
         ).select(*groups, "x", "d2")
         cut = near.groupBy(groups).agg(F.percentile_approx("d2", support).alias("cut"))
-        sums = _with_models(near, cut).where("d2 <= cut").groupBy(groups).agg(*_moments()).checkpoint()
-        pool = sums.agg(
+        sums = _with_models(near, cut, "start").where("d2 <= cut").groupBy(groups).agg(*_moments()).checkpoint()
+        pools = sums.groupBy("start").agg(
             F.sum("n"),
             F.array(*(F.sum(F.col("sums")[i]) for i in range(DIMENSIONS))),
             F.array(*(F.sum(F.col("products")[i]) for i in range(DIMENSIONS * (DIMENSIONS + 1) // 2))),
-        ).first()
-        if pool[0] is None:
-            break
-        models = sums.mapInPandas(lambda frames, pool=tuple(pool): _estimate(frames, pool, lean), schema)
+        ).collect()
+        pools = {pool[0]: tuple(pool)[1:] for pool in pools}
+        models = sums.mapInPandas(lambda frames, pools=pools: _estimate(frames, pools, lean), schema)
+    best = models.groupBy("lang", "source").agg(F.min_by(F.struct("centre", "precision"), F.struct("size", "start")).alias("m"))
+    models = best.select("lang", "source", "m.*").checkpoint()
     distances = _with_models(rows, models).select(
-        *groups, _squared_distance(F.col("x"), F.col("centre"), F.col("precision")).alias("d2")
+        "lang", "source", _squared_distance(F.col("x"), F.col("centre"), F.col("precision")).alias("d2")
     )
-    scale = distances.groupBy(groups).agg((F.percentile_approx("d2", 0.5) / _chi_square(0)).alias("scale"))
+    scale = distances.groupBy("lang", "source").agg((F.percentile_approx("d2", 0.5) / _chi_square(0)).alias("scale"))
     return _with_models(models, scale).checkpoint()
 
 
-def judge(docs: DataFrame, z: float = 10.0) -> DataFrame:
-    """``docs`` as a struct ``row`` with ``counts``, squared ``distance`` and ``outlier`` for each document.
+def described(docs: DataFrame, *kept: str) -> DataFrame:
+    """Each document's ``kept`` columns as a struct ``row``, its ``lang``, ``source`` and ``counts``."""
+    return docs.select(F.struct(*(docs[c] for c in kept)).alias("row"), docs["lang"], docs["source"], text_counts(docs["text"]).alias("counts"))
+
+
+def judge(documents: DataFrame, z: float = 10.0) -> DataFrame:
+    """The ``row`` and ``counts`` of :func:`described` documents with their squared ``distance`` and whether each is an ``outlier``.
 
     ``z`` is the cut in normal standard deviations of the distance; it is far
     out because the statistics of clean prose have longer tails than a normal
     distribution.
     """
-    ensure_checkpointing(docs.sparkSession)
-    described = docs.select(
-        F.struct("*").alias("row"), docs["lang"], docs["source"], text_counts(docs["text"]).alias("counts")
-    ).withColumn("x", features(F.col("counts")))
-    models = fit(described.select("lang", "source", "x").checkpoint())
+    ensure_checkpointing(documents.sparkSession)
+    measured = documents.withColumn("x", features(F.col("counts")))
+    models = fit(measured.select("lang", "source", "x").checkpoint())
     distance = _squared_distance(F.col("x"), F.col("centre"), F.col("precision")) / F.greatest(F.lit(1.0), F.col("scale"))
-    return _with_models(described, models).select(
+    return _with_models(measured, models).select(
         "row", "counts", distance.alias("distance"), (distance > _chi_square(z)).alias("outlier")
     )
 
@@ -203,12 +223,13 @@ def base_failed(counts: Column) -> Column:
 
 def keep_usual_documents(docs: DataFrame, z: float = 10.0) -> DataFrame:
     """The documents, unchanged, that pass the base rules and are no outliers."""
-    return judge(docs, z).where(~base_failed(F.col("counts")) & ~F.col("outlier")).select("row.*")
+    return judge(described(docs, *docs.columns), z).where(~base_failed(F.col("counts")) & ~F.col("outlier")).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics and the verdict for every document."""
-    judged = judge(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source"))
+    ensure_checkpointing(spark)
+    judged = judge(described(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id").checkpoint())
     failed = base_failed(F.col("counts"))
     return judged.select(
         "row.doc_id",

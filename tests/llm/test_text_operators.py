@@ -55,7 +55,7 @@ def test_outliers_are_rejected_and_prose_is_kept(spark):
     rows = [(i, " ".join(words[(i * k + k) % len(words)] + str(i % 3) * (k % 2) for k in range(1, 120)) + ".", "en", f"s{i % 2}", 0) for i in range(300)]
     rows += [(1000 + i, " ".join(f"{w}{i}$$$%%%" for w in words * 3), "en", "s0", 0) for i in range(8)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
-    judged = {r.id: r.outlier for r in quality.judge(frame).select("row.doc_id", "outlier").withColumnRenamed("doc_id", "id").collect()}
+    judged = {r.id: r.outlier for r in quality.judge(quality.described(frame, *frame.columns)).select("row.doc_id", "outlier").withColumnRenamed("doc_id", "id").collect()}
     assert all(judged[1000 + i] for i in range(8))
     assert sum(judged[i] for i in range(300)) == 0
 
