@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Most 8-byte ids that are broadcast: about 50 MB as a hash table. Longer lists are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+#: Links that one task of the component search takes; short lists thus leave few shuffle files.
+TASK_LINKS = 200_000
 
 
 def checked(rows: DataFrame) -> DataFrame:
@@ -37,12 +39,14 @@ def components(links: DataFrame) -> DataFrame:
 
     stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before, now = None, seen(stars)
+    tasks = now[0] // TASK_LINKS + 1
+    stars = stars.coalesce(tasks)
     while now != before:
         both = stars.selectExpr("a AS id", "b AS other").union(stars.selectExpr("b AS id", "a AS other"))
-        large = hand_over(both).where("other > id").select(F.col("other").alias("a"), F.least("id", "least").alias("b")).distinct()
+        large = hand_over(both).where("other > id").select(F.col("other").alias("a"), F.least("id", "least").alias("b")).distinct().coalesce(tasks)
         down = hand_over(large.selectExpr("a AS id", "b AS other"))
         small = down.select(F.explode(F.array("id", "other")).alias("a"), F.col("least").alias("b")).where("a <> b")
-        stars = small.distinct().checkpoint()
+        stars = small.distinct().coalesce(tasks).checkpoint()
         before, now = now, seen(stars)
     roots = stars.select(F.col("b").alias("id")).distinct()
     return stars.selectExpr("a AS id", "b AS component_id").union(roots.select("id", F.col("id").alias("component_id")))

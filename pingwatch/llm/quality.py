@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pingwatch.llm.graphs import checked
 from pingwatch.llm.words import WORD_BREAK, repeated, slices, window_hashes
 from pingwatch.session import ensure_checkpointing
 
@@ -211,7 +212,7 @@ def judge(documents: DataFrame, z: float = 10.0) -> DataFrame:
     measured = documents.withColumn("x", features(F.col("counts")))
     models = fit(measured.select("lang", "source", "x").checkpoint())
     distance = _squared_distance(F.col("x"), F.col("centre"), F.col("precision")) / F.greatest(F.lit(1.0), F.col("scale"))
-    return _with_models(measured, models).select(
+    return _with_models(measured, checked(models)).select(
         "row", "counts", distance.alias("distance"), (distance > _chi_square(z)).alias("outlier")
     )
 
