@@ -11,8 +11,8 @@ columns that play each role::
 ``--parquet PATH`` reads a columnar feed instead (its own schema is used;
 ``--schema`` then only casts and orders the columns). The zero and missing
 speed reports can also summarise a profile stored earlier, ``--profile
-PATH``, without reading the feed again. Every check writes its
-outputs under ``--output`` and, with ``--show N``, prints the first rows of
+PATH``, without reading the feed again; ``profile-summary`` takes one or
+more such profiles of either kind. Every check writes its outputs under ``--output`` and, with ``--show N``, prints the first rows of
 its result.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingwatch.operators import accuracy, completeness, consistency, gaps, temporal
 from pingwatch.operators.intervals import weighted_intervals
+from pingwatch.plans.storage import summarised_profiles
 from pingwatch.sources.feed import apply_declared_schema, map_columns, read_feed
 from pingwatch.sources.schema import read_schema_file
 from pingwatch.sources.sinks import read_profile, write_metrics, write_profile, write_report
@@ -118,13 +119,18 @@ PROFILE_REPORTS: dict[str, tuple[str, Callable[[DataFrame, str], DataFrame]]] =
 }
 
 
+# Summarises stored profiles of any kind and reads no feed.
+PROFILE_SUMMARY = "profile-summary"
+
+
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="pingwatch", description="Run one quality check over a ping feed.")
-    parser.add_argument("check", choices=sorted(CHECKS))
+    parser.add_argument("check", choices=sorted([*CHECKS, PROFILE_SUMMARY]))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="headed CSV files (path or glob), bound by position to --schema")
     source.add_argument("--parquet", help="Parquet files of the feed")
-    source.add_argument("--profile", help="profile stored by zero-profile or null-profile, for the matching report")
+    source.add_argument("--profile", nargs="+", metavar="PATH",
+                        help="profile stored by zero-profile or null-profile, for the matching report or profile-summary")
     parser.add_argument("--schema", help="declared schema file, one name:Type per line (required with --csv)")
     parser.add_argument("--role", action="append", default=[], metavar="ROLE=COLUMN",
                         help="column playing a role; defaults follow the shipped schema")
@@ -133,8 +139,12 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     args = parser.parse_args(argv)
     if args.csv and not args.schema:
         parser.error("--schema is required with --csv")
-    if args.profile and args.check not in PROFILE_REPORTS:
-        parser.error(f"--profile only goes with {' and '.join(PROFILE_REPORTS)}")
+    if args.profile and args.check not in (*PROFILE_REPORTS, PROFILE_SUMMARY):
+        parser.error(f"--profile only goes with {', '.join([*PROFILE_REPORTS, PROFILE_SUMMARY])}")
+    if args.check == PROFILE_SUMMARY and not args.profile:
+        parser.error(f"{PROFILE_SUMMARY} needs --profile")
+    if args.check in PROFILE_REPORTS and args.profile and len(args.profile) > 1:
+        parser.error(f"{args.check} takes one profile")
     return args
 
 
@@ -157,9 +167,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"pingwatch {args.check}").getOrCreate()
     output = args.output.rstrip("/")
-    if args.profile:
+    if args.check == PROFILE_SUMMARY:
+        result = summarised_profiles(spark, args.profile)
+        write_metrics(result, f"{output}/summary")
+    elif args.profile:
         kind, summarise = PROFILE_REPORTS[args.check]
-        result = summarise(read_profile(spark, args.profile, kind), output)
+        result = summarise(read_profile(spark, args.profile[0], kind), output)
     else:
         result = CHECKS[args.check](load_feed(spark, args), output)
     if args.show:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingwatch.operators import areas, attributes, cleaning, coverage, drift, trips
+from pingwatch.functions.columns import utc_date
+from pingwatch.operators import areas, attributes, cleaning, coverage, drift, movement, shared_silences, trips
 from pingwatch.operators.intervals import weighted_intervals
 from pingwatch.plans.feeds import pings, raw_pings
 from pingwatch.plans.jobs import stored
@@ -60,3 +61,30 @@ def attribute_consistency_job(spark: SparkSession, data_dir: str, output: str |
 def code_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stray spellings of vehicle, line, city and agency codes with the main spelling of each."""
     return attributes.spelling_repairs(raw_pings(spark, data_dir))
+
+
+def speed_movement_check_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per vehicle, how often its speeds contradict how far it moved; ``contradictions`` lists every such move."""
+    output = output or stable_output(spark, "speed_movement", data_dir)
+    moves = movement.vehicle_moves(pings(spark, data_dir))
+    moves.where(F.size("kinds") > 0).write.mode("overwrite").parquet(f"{output}/contradictions")
+    return stored(movement.speed_movement_by_bus(moves), f"{output}/figures")
+
+
+def positions_by_minute_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One position per vehicle and minute, in a table partitioned by UTC date (``date``)."""
+    output = output or stable_output(spark, "positions_by_minute", data_dir)
+    positions = movement.positions_by_minute(pings(spark, data_dir))
+    # Gathers each date into few files and splits busy dates over several tasks.
+    dated = positions.withColumn("date", utc_date("minute")).hint("rebalance", "date")
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(output)
+    return spark.read.schema(dated.schema).parquet(output).select(*positions.columns)
+
+
+def shared_silence_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every silence with the share of the other vehicles in service that were silent too."""
+    output = output or stable_output(spark, "shared_silences", data_dir)
+    feed = pings(spark, data_dir)
+    silent = stored(shared_silences.silences(weighted_intervals(feed)), f"{output}/silences")
+    spans = stored(shared_silences.service_spans(feed), f"{output}/service")
+    return stored(shared_silences.shared_silences(silent, spans), f"{output}/shared")

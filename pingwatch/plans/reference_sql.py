@@ -753,3 +753,66 @@ ranked AS (
 )
 SELECT column_name, spelling, main_spelling, n AS spelling_rows, main_rows FROM ranked WHERE spelling <> main_spelling
 """
+
+_USABLE_POSITION = """id IS NOT NULL AND atualizado_em IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+      AND abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0)"""
+
+SPEED_MOVEMENT_SQL = f"""
+WITH states AS (SELECT DISTINCT id, atualizado_em, lat, lon, velocidade FROM pings WHERE {_USABLE_POSITION}),
+settled AS (SELECT * FROM states QUALIFY count(*) OVER (PARTITION BY id, atualizado_em) = 1),
+steps AS (
+  SELECT id, lat, lon, velocidade AS v, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0, lag(velocidade) OVER w AS v0,
+         (epoch_us(atualizado_em) - lag(epoch_us(atualizado_em)) OVER w) / 1e6 AS seconds
+  FROM settled WINDOW w AS (PARTITION BY id ORDER BY atualizado_em)),
+moved AS (
+  SELECT *, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - lat0) / 2), 2)
+            + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2)))) AS km
+  FROM steps WHERE seconds <= 300),
+judged AS (
+  SELECT id, coalesce(v = 0 AND v0 = 0 AND km > 0.1, false) AS a,
+         coalesce(v > 0 AND v0 > 0 AND lat = lat0 AND lon = lon0, false) AS b, km / (seconds / 3600) > 140 AS c
+  FROM moved)
+SELECT id AS bus_id, count(*) AS moves, count(*) FILTER (WHERE a) AS zero_but_moved, count(*) FILTER (WHERE b) AS speed_but_still,
+       count(*) FILTER (WHERE c) AS impossible_moves, {_pct('count(*) FILTER (WHERE a OR b OR c)', 'count(*)')} AS percent_contradictory
+FROM judged GROUP BY id
+"""
+
+POSITIONS_BY_MINUTE_SQL = f"""
+WITH places AS (SELECT DISTINCT id, epoch_us(atualizado_em) AS t, lat, lon FROM pings WHERE {_USABLE_POSITION}),
+settled AS (SELECT * FROM places QUALIFY count(*) OVER (PARTITION BY id, t) = 1),
+steps AS (SELECT *, lead(t) OVER w AS t1, lead(lat) OVER w AS lat1, lead(lon) OVER w AS lon1
+          FROM settled WINDOW w AS (PARTITION BY id ORDER BY t)),
+between_reports AS (
+  SELECT *, unnest(range((t // 60000000 + 1) * 60000000, t1, 60000000)) AS m FROM steps WHERE t1 - t <= 300000000)
+SELECT id AS bus_id, make_timestamp(t) AS minute, lat, lon FROM settled WHERE t % 60000000 = 0
+UNION ALL
+SELECT id, make_timestamp(m), lat + (lat1 - lat) * ((m - t) / (t1 - t)), lon + (lon1 - lon) * ((m - t) / (t1 - t)) FROM between_reports
+"""
+
+SHARED_SILENCES_SQL = f"""
+WITH {INTERVALS_CTE},
+silent AS (
+  SELECT bus_id, prev_time AS silent_from, updated_at AS silent_until, time_diff AS silent_seconds,
+         {_sec('prev_time')} AS a, {_sec('updated_at')} AS b, ({_sec('prev_time')} + {_sec('updated_at')}) // 2 AS m
+  FROM flagged WHERE is_gap = 1),
+spans AS (SELECT id, min({_sec('atualizado_em')}) AS a, max({_sec('atualizado_em')}) AS b
+          FROM pings WHERE id IS NOT NULL AND atualizado_em IS NOT NULL GROUP BY id),
+counted AS (
+  SELECT s.*, (SELECT count(*) FROM spans o WHERE o.id <> s.bus_id AND o.a <= s.m AND o.b > s.m) AS others_in_service,
+         (SELECT count(DISTINCT o.bus_id) FROM silent o WHERE o.bus_id <> s.bus_id AND o.a <= s.m AND o.b > s.m) AS others_silent
+  FROM silent s)
+SELECT bus_id, silent_from, silent_until, silent_seconds, others_in_service, others_silent,
+       {_pct('others_silent', 'others_in_service')} AS percent_silent,
+       CAST({_pct('others_silent', 'others_in_service')} > 50 AS INTEGER) AS is_shared
+FROM counted
+"""
+
+STORED_PROFILE_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{profile}' AS profile, '{metric}' AS metric, CAST({metric} AS DOUBLE) AS value FROM ({sql})"
+    for profile, sql, metrics in (
+        ("zero", ZERO_SPEED_SUMMARY_SQL, ("avg_percent_zero", "lines_over_threshold", "percent_lines_over_threshold")),
+        ("null", NULL_SPEED_SUMMARY_SQL, ("total_lines", "all_null_lines", "percent_all_null", "no_null_lines",
+                                          "percent_no_null", "partly_null_lines", "percent_partly_null")),
+    )
+    for metric in metrics
+)

@@ -7,14 +7,18 @@ sees exactly what was stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pingwatch.operators import accuracy, completeness, consistency, gaps, temporal
 from pingwatch.operators.intervals import weighted_intervals
 from pingwatch.plans.feeds import pings
-from pingwatch.plans.jobs import AVG_INTERVAL_SCHEMA, GAP_BUS_SCHEMA
-from pingwatch.session import fresh_output
-from pingwatch.sources.sinks import read_metrics, read_profile, write_metrics, write_profile, write_report
+from pingwatch.plans.jobs import AVG_INTERVAL_SCHEMA, GAP_BUS_SCHEMA, null_speed_profile_job, zero_speed_profile_job
+from pingwatch.session import fresh_output, stable_output
+from pingwatch.sources.sinks import profile_kind, read_metrics, read_profile, write_metrics, write_profile, write_report
 
 
 def stored_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +57,30 @@ def stored_domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = consistency.speed_domain_summary(consistency.valid_speed_pings(pings(spark, data_dir)))
     write_report(summary, "domain", path)
     return spark.read.text(path)
+
+
+def summarised_profiles(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``profile, metric, value`` of each stored profile in ``paths``, without reading any feed.
+
+    The header tells a zero-speed from a missing-speed profile; any other
+    table raises :class:`~pingwatch.sources.sinks.ProfileKindError`.
+    """
+    parts = []
+    for path in paths:
+        kind = profile_kind(spark, path)
+        profile = read_profile(spark, path, kind)
+        if kind == "zero":
+            summary = accuracy.zero_speed_summary(profile)
+        else:
+            summary = completeness.null_speed_summary(completeness.null_speed_class_by_line(profile))
+        metrics = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in summary.columns]
+        parts.append(summary.select(F.lit(kind).alias("profile"), F.inline(F.array(*metrics))))
+    return reduce(DataFrame.union, parts)
+
+
+def stored_profile_summary_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store both speed profiles of operator A's feed, then summarise them from storage alone."""
+    output = output or stable_output(spark, "stored_profiles", data_dir)
+    zero_speed_profile_job(spark, data_dir, f"{output}/zero")
+    null_speed_profile_job(spark, data_dir, f"{output}/null")
+    return summarised_profiles(spark, [f"{output}/null", f"{output}/zero"])

@@ -59,6 +59,19 @@ def write_profile(df: DataFrame, path: str) -> None:
     write_csv(df, path, mode="overwrite")
 
 
+def _stored_header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path).columns
+
+
+def profile_kind(spark: SparkSession, path: str) -> str:
+    """Which kind of profile is stored at ``path``, told by its header; :class:`ProfileKindError` if none."""
+    header = _stored_header(spark, path)
+    for kind in PROFILE_KINDS:
+        if header == profile_schema(kind).fieldNames():
+            return kind
+    raise ProfileKindError(f"{path} holds columns {header}, which is no profile")
+
+
 def read_profile(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Reload a stored profile of ``kind`` (``zero`` or ``null``) with its declared types.
 
@@ -67,7 +80,7 @@ def read_profile(spark: SparkSession, path: str, kind: str) -> DataFrame:
     by position.
     """
     schema = profile_schema(kind)
-    header = spark.read.options(**_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path).columns
+    header = _stored_header(spark, path)
     if header != schema.fieldNames():
         raise ProfileKindError(f"{path} holds columns {header}, not a {kind!r} profile {schema.fieldNames()}")
     return spark.read.options(**_CSV_READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)

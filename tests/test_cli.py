@@ -54,3 +54,20 @@ def test_cli_summarises_a_stored_profile(spark, small_dir, tmp_path, kind, other
         cli.main([f"{other}-report", *profile, "--output", str(tmp_path / "wrong")])
     with pytest.raises(SystemExit):
         cli.main(["duplicates", *profile, "--output", str(tmp_path / "wrong")])
+
+
+def test_cli_summarises_stored_profiles_of_either_kind(spark, small_dir, tmp_path):
+    feed = ["--parquet", f"{small_dir}/pings.parquet"]
+    for kind in ("zero", "null"):
+        cli.main([f"{kind}-profile", *feed, "--output", str(tmp_path / kind)])
+    paths = [str(tmp_path / kind / "profile") for kind in ("zero", "null")]
+    found = []
+    for order in (paths, paths[::-1]):
+        assert cli.main(["profile-summary", "--profile", *order, "--output", str(tmp_path / "out")]) == 0
+        found.append(sorted(map(str, spark.read.option("header", True).csv(str(tmp_path / "out" / "summary")).collect())))
+    assert found[0] == found[1] and len(found[0]) == 10
+    spark.range(3).write.option("header", True).csv(str(tmp_path / "other"))
+    with pytest.raises(ProfileKindError):
+        cli.main(["profile-summary", "--profile", str(tmp_path / "other"), "--output", str(tmp_path / "out")])
+    with pytest.raises(SystemExit):
+        cli.main(["profile-summary", *feed, "--output", str(tmp_path / "out")])

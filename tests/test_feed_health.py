@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, spark_rows
-from pingwatch.operators import areas, attributes, cleaning, large_groups, trips
-from pingwatch.plans import feed_health
+from pingwatch.operators import areas, attributes, cleaning, large_groups, movement, trips
+from pingwatch.plans import feed_health, storage
 from pingwatch.plans import reference_sql as R
 from pingwatch.plans.feeds import pings, raw_pings
 
@@ -22,6 +22,10 @@ CASES = [
     (feed_health.report_coverage_job, R.REPORT_COVERAGE_SQL),
     (feed_health.attribute_consistency_job, R.ATTRIBUTE_CONSISTENCY_SQL),
     (feed_health.code_spelling_repairs, R.CODE_SPELLING_REPAIRS_SQL),
+    (feed_health.speed_movement_check_job, R.SPEED_MOVEMENT_SQL),
+    (feed_health.positions_by_minute_job, R.POSITIONS_BY_MINUTE_SQL),
+    (feed_health.shared_silence_job, R.SHARED_SILENCES_SQL),
+    (storage.stored_profile_summary_job, R.STORED_PROFILE_SUMMARY_SQL),
 ]
 
 
@@ -103,3 +107,44 @@ def test_every_conflicting_value_is_listed(spark, odd_dir, tmp_path):
     listed = {(r.entity_column, r.attribute_column): r.n for r in conflicts.groupBy("entity_column", "attribute_column").agg(
         F.countDistinct("entity").alias("n")).collect()}
     assert listed == {(r.entity_column, r.attribute_column): r.conflicting_entities for r in figures.collect() if r.conflicting_entities}
+
+
+@pytest.mark.parametrize("seconds", [60, 10**9])
+def test_movement_does_not_depend_on_how_histories_are_cut_or_on_copies(spark, odd_dir, seconds):
+    feed = pings(spark, odd_dir)
+    moves = movement.vehicle_moves(feed.union(feed), bucket_seconds=seconds)
+    assert_same_rows(movement.speed_movement_by_bus(moves), duck(odd_dir), R.SPEED_MOVEMENT_SQL)
+    assert_same_rows(movement.positions_by_minute(feed.union(feed), bucket_seconds=seconds), duck(odd_dir), R.POSITIONS_BY_MINUTE_SQL)
+
+
+def test_contradictory_moves_and_reports_that_disagree(spark):
+    # made-up reports: 0.01 degrees of latitude are 1.1 km
+    nan, none = float("nan"), None
+    rows = [
+        ("a", 0, 1.0, 1.0, 0.0), ("a", 60, 1.01, 1.0, 0.0), ("a", 120, 1.01, 1.0, 5.0), ("a", 180, 1.01, 1.0, nan),
+        ("a", 200, 2.0, 1.0, none), ("a", 501, 2.0, 1.0, none),
+        # two speeds at one time: neither counts
+        ("b", 0, 1.0, 1.0, 9.0), ("b", 30, 1.0, 1.0, none), ("b", 30, 1.0, 1.0, 9.0), ("b", 60, 1.0, 1.0, 9.0),
+        ("c", 0, 0.0, 0.0, 1.0), ("c", 9, nan, 1.0, 1.0), ("c", 10, 91.0, 1.0, 1.0), (none, 10, 1.0, 1.0, 1.0),
+    ]
+    df = spark.createDataFrame(rows, "bus_id string, s long, lat double, lon double, bus_speed double")
+    moves = movement.vehicle_moves(df.withColumn("updated_at", F.timestamp_seconds("s"))).select(
+        "bus_id", F.unix_seconds("from_time").alias("s"), "kinds")
+    assert {(r.bus_id, r.s): r.kinds for r in moves.collect()} == {
+        ("a", 0): ["zero_but_moved"], ("a", 60): [], ("a", 120): ["speed_but_still"], ("a", 180): ["impossible_moves"],
+        ("b", 0): ["speed_but_still"],
+    }
+
+
+def test_contradictory_moves_are_stored(spark, small_dir, tmp_path):
+    figures = feed_health.speed_movement_check_job(spark, small_dir, str(tmp_path))
+    listed = spark.read.parquet(f"{tmp_path}/contradictions")
+    total = figures.agg(F.sum(F.round(F.col("percent_contradictory") * F.col("moves") / 100))).first()[0]
+    assert listed.count() == total > 0
+
+
+def test_positions_are_partitioned_by_date(spark, small_dir, tmp_path):
+    for _ in range(2):
+        positions = feed_health.positions_by_minute_job(spark, small_dir, str(tmp_path / "p"))
+    by_date = spark.read.parquet(str(tmp_path / "p"))
+    assert by_date.where("date(minute) <> date").isEmpty() and by_date.count() == positions.count()
