@@ -42,7 +42,7 @@ LETTERS = ("a", "e", "i", "o", "u", "r", "s", "t", "n", "l", " ", "d", "h", "cm"
 _SEGMENTS = MAX_EDITS + 1
 
 
-def _keys(line: Column, chars: Column) -> Column:
+def _keys(line: Column, chars: Column) -> list[Column]:
     """Hashes of the line's segments and of the substrings that may equal a segment of another line."""
     keys = []
     for shorter in range(MAX_EDITS + 1):
@@ -54,7 +54,7 @@ def _keys(line: Column, chars: Column) -> Column:
             low, high = max(-i, shorter - (MAX_EDITS - i)), min(i, shorter + MAX_EDITS - i)
             for shift in range(low, high + 1):
                 keys.append(F.xxhash64(length, F.lit(i), F.substring(line, short * i + extra + shift + 1, size)))
-    return F.array(*keys)
+    return keys
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -78,6 +78,12 @@ def within_edits(a: Column, b: Column, edits: Column, most: int) -> Column:
     from one row of the band to the next; ``far`` is the distance in its last
     row, then in the last row of the table.
     """
+    # bound once, as every item of the band refers to them
+    given = F.struct(a.alias("a"), b.alias("b"), edits.alias("edits"))
+    return _let(given, lambda v: _within_edits(v["a"], v["b"], v["edits"], most))
+
+
+def _within_edits(a: Column, b: Column, edits: Column, most: int) -> Column:
     width = 2 * most + 1
     full = (1 << width) - 1
     band = [F.concat(F.array_repeat(F.lit("\n"), most - k), a) for k in range(most)]
@@ -125,23 +131,35 @@ def _characters(line: Column) -> Column:
     return F.when(F.length(line) > 0, F.split(line, "")).otherwise(F.array().cast("array<string>"))
 
 
-def alike(a: Column, b: Column) -> Column:
+def _letter_gap(x: str, y: str) -> Column:
+    """By how much the letter counts in two columns differ; an edited character adds two at most."""
+    gaps = [F.abs(F.col(x)[k] - F.col(y)[k]) for k in range(len(LETTERS))]
+    return sum(gaps[1:], gaps[0])
+
+
+def alike(a: Column, b: Column, letter_gap: Column) -> Column:
     """Whether two lines are within the edits that the shorter one allows, on characters or on words."""
+    words = F.struct(F.split(a, " ").alias("left"), F.split(b, " ").alias("right"))
+    return _let(words, lambda w: _alike(a, b, w["left"], w["right"], letter_gap))
+
+
+def _alike(a: Column, b: Column, left: Column, right: Column, letter_gap: Column) -> Column:
     edits = F.least(F.lit(MAX_EDITS), F.floor(F.least(F.length(a), F.length(b)) / EDIT_CHARS)).cast("int")
-    by_characters = within_edits(_characters(a), _characters(b), edits, MAX_EDITS)
-    left, right = F.split(a, " "), F.split(b, " ")
+    # Words that only one line has: an edited word adds one on each side, an edited character two at most.
+    changed = F.greatest(F.size(F.array_except(left, right)), F.size(F.array_except(right, left)))
+    by_characters = (changed <= 2 * edits) & (letter_gap <= 2 * edits) & within_edits(_characters(a), _characters(b), edits, MAX_EDITS)
     word_edits = F.least(F.lit(MOST_WORD_EDITS), F.floor(F.least(F.size(left), F.size(right)) / EDIT_WORDS)).cast("int")
-    by_words = within_edits(left, right, word_edits, MOST_WORD_EDITS)
+    by_words = (changed <= word_edits) & within_edits(left, right, word_edits, MOST_WORD_EDITS)
     # two edited characters change four words at most
-    return F.when(word_edits >= 2 * MAX_EDITS, by_words).when(word_edits > 0, by_characters | by_words).otherwise(by_characters)
+    return F.when(word_edits >= 2 * MAX_EDITS, by_words).when(word_edits > 0, by_words | by_characters).otherwise(by_characters)
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of line hashes whose lines are alike."""
-    both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("left")), "a").join(
-        texts.select(F.col("h").alias("b"), F.col("line").alias("right")), "b"
+    both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("left"), F.col("letters").alias("some")), "a").join(
+        texts.select(F.col("h").alias("b"), F.col("line").alias("right"), F.col("letters").alias("others")), "b"
     )
-    return both.where(alike(F.col("left"), F.col("right"))).select("a", "b").checkpoint()
+    return both.where(alike(F.col("left"), F.col("right"), _letter_gap("some", "others"))).select("a", "b").checkpoint()
 
 
 def _pairs(x: str, y: str) -> list[Column]:
@@ -174,9 +192,8 @@ def similar_lines(posted: DataFrame, lines: DataFrame) -> DataFrame:
     # lists of up to three members have met in full
     open_lists = placed.join(main.where("n > 3 AND homes > 1").select("key", "main"), "key").join(texts.select("h", "letters"), "h").checkpoint()
     x, y = open_lists.where("home <> main").alias("x"), open_lists.alias("y")
-    gaps = [F.abs(F.col("x.letters")[k] - F.col("y.letters")[k]) for k in range(len(LETTERS))]
     apart = (F.col("x.home") != F.col("y.home")) & ((F.col("y.home") == F.col("y.main")) | (F.col("x.h") < F.col("y.h")))
-    meet = (F.col("x.key") == F.col("y.key")) & apart & (sum(gaps[1:], gaps[0]) <= 2 * MAX_EDITS)
+    meet = (F.col("x.key") == F.col("y.key")) & apart & (_letter_gap("x.letters", "y.letters") <= 2 * MAX_EDITS)
     more = _linked(x.join(y, meet).select(*_pairs("x.h", "y.h")).distinct(), texts)
     return homes if more.isEmpty() else components(links.union(more))
 
@@ -190,8 +207,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``id`` and ``dropped``, the positions (from 0) of lines that repeat an earlier one, for ``id``, ``text``."""
     ensure_checkpointing(docs.sparkSession)
     lines = lines_of(docs)
-    none = F.array().cast("array<bigint>")
-    keys = F.when(F.col("chars") >= EDIT_CHARS, _keys(F.col("line"), F.col("chars"))).otherwise(none)
+    # Short lines keep none of their keys. Spark shares the parts of the keys only where every row needs them.
+    all_keys = _keys(F.col("line"), F.col("chars"))
+    keys = F.slice(F.array(*all_keys), F.lit(1), F.when(F.col("chars") >= EDIT_CHARS, len(all_keys)).otherwise(0))
     stored = lines.select("id", "at", "h", keys.alias("keys")).checkpoint()
     homes = similar_lines(stored, lines.where(F.col("chars") >= EDIT_CHARS)).select(F.col("id").alias("h"), "component_id").checkpoint()
     classed = stored.select("id", "at", "h").join(checked(homes), "h", "left").select("id", "at", F.coalesce("component_id", "h").alias("class"))
