@@ -213,10 +213,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that have a near duplicate with a smaller ``doc_id``."""
-    found = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), shingle_words, percent)
-    copies = found.where("component_id <> id").select(F.col("id").alias("doc_id")).checkpoint()
-    return docs.join(checked(copies), "doc_id", "left_anti")
+    """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``, missing ids last.
+
+    Documents are told apart by id and text, so a document loaded twice counts as
+    a group, and different texts under one id, or without one, are judged apart.
+    """
+    identity = F.xxhash64("doc_id", "text").alias("id")
+    found = near_duplicates(docs.select(identity, "text"), shingle_words, percent).where("n_shingles > 0")
+    members = found.groupBy("id", "component_id").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    groups = members.groupBy("component_id").agg(F.sum("copies").alias("n")).where("n > 1").select("component_id").checkpoint()
+    grouped = members.join(checked(groups), "component_id").checkpoint()
+    rank = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("id"))
+    firsts = docs.select("doc_id", identity).join(checked(grouped), "id").groupBy("component_id").agg(F.min(rank)["id"].alias("first"))
+    judged = grouped.join(firsts, "component_id").select("id", (F.col("id") == F.col("first")).alias("stays"), "copies").checkpoint()
+
+    rows = docs.select(F.struct("*").alias("doc"), identity)
+    single = rows.join(checked(judged.where("NOT stays OR copies > 1").select("id").checkpoint()), "id", "left_anti")
+    repeated = rows.join(checked(judged.where("stays AND copies > 1").select("id").checkpoint()), "id", "left_semi")
+    return single.union(repeated.dropDuplicates(["id"]).select(*single.columns)).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

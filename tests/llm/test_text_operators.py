@@ -131,6 +131,18 @@ def distance(a, b):
     return row[-1]
 
 
+def test_one_document_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))
+    rows = [(4, text, "a"), (3, near, "b"), (3, near, "b"), (3, other, "c"), (None, text, "d"), (None, "five words without a copy", "e")]
+    rows += [(7, "", "f"), (7, "", "f"), (8, None, "g"), (None, "loaded twice without an id", "h"), (None, "loaded twice without an id", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.component_id for r in kept.collect()) == ["b", "c", "e", "f", "f", "g", "h"]
+    assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("most", [2, 4])
 def test_banded_distance_matches_the_full_table(spark, most):
     words = ["", "a", "b", "ab", "ba", "abc", "acb", "abcd", "xabcd", "abcdx", "abxcd", "aabbccdd", "aabccdd", "é", "éa"]
