@@ -1,25 +1,29 @@
 """Find personal data and secrets in texts by weak supervision, with Spark functions only.
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow exact
-rules and are always reported. Secrets such as keys and passwords have no exact
-form: labelers that look at a candidate's shape, at gazetteers of words and
-prefixes, and at the characters around it vote for or against each candidate or
-abstain. Expectation-maximisation over the counts of vote patterns estimates how
-reliable each labeler is. The resulting probabilities train a naive Bayes
-classifier on features of the candidates, and that classifier has the last word.
+rules and are always reported. Secrets such as keys and passwords, names of
+persons and street addresses have no exact form: labelers that look at a
+candidate's shape, at gazetteers, and at the characters around it vote for or
+against each candidate or abstain. For each of these kinds, expectation-maximisation
+over the counts of vote patterns estimates how reliable each labeler is. The
+resulting probabilities train a naive Bayes classifier on features of the
+candidates, and that classifier has the last word.
 
 Defined results: NULL texts have no spans; a text of any length is searched
 whole, in linear time; repeated rows get equal results; without candidates only
-the exact rules report.
+the exact rules report; a name is only looked for after a title or from a listed
+given name on, and not inside a street address.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingwatch.llm import gazetteers as G
 from pingwatch.session import ensure_checkpointing
 
 #: Possessive quantifiers and look-behinds change no match; they keep long runs linear.
@@ -43,6 +47,27 @@ CONTEXT_CHARS = 24
 
 KEY_PREFIXES = r"^(AKIA|ASIA|ghp_|gho_|sk-|sk_live_|xox[abp]-|AIza|eyJ)"
 
+
+
+def _any(words: Iterable[str]) -> str:
+    """A pattern for any of the words."""
+    return "(?:" + "|".join(w.replace(".", r"\.") for w in words) + ")"
+
+
+_WORD = r"\p{Lu}[\p{L}'’-]{1,30}+"
+_OF = r"(?:(?:de la|de los|de las|de|del|du|des) |de l'|d')?"
+_TITLE = rf"(?<![\p{{L}}]){_any(G.TITLES)}\.? "
+NAME = (
+    rf"(?<={_TITLE}){_WORD}(?: {_WORD}){{0,2}}"
+    rf"|(?<![\p{{L}}'’-])(?={_any(G.GIVEN_NAMES)}[ -]){_WORD}(?: \p{{Lu}}\.)?(?: (?:de|del|la|von|van|der)){{0,2}}(?: {_WORD}){{1,2}}"
+)
+#: Street and house number in the order of each language, then postal code and town if they follow.
+ADDRESS = (
+    rf"(?:(?<![\p{{L}}0-9.,-])[0-9]{{1,5}}[A-Za-z]?,? (?:(?:{_WORD} ){{1,3}}?{_any(G.STREETS_AFTER)}|{_any(G.STREETS_NUMBER_FIRST)} {_OF}{_WORD}(?: {_WORD}){{0,2}})(?![\p{{L}}])"
+    rf"|(?<![\p{{L}}])(?:\p{{Lu}}[\p{{L}}-]{{1,30}}?{_any(G.STREETS_JOINED)}|{_any(G.STREETS_NUMBER_LAST)} {_OF}{_WORD}(?: {_WORD}){{0,2}},?) [0-9]{{1,4}}[a-z]?(?![\p{{L}}0-9]))"
+    rf"(?:,? [0-9]{{5}} {_WORD}|, {_WORD}(?: {_WORD})?,?(?: [A-Z]{{2}})? [0-9]{{5}}(?![0-9]))?"
+)
+
 LABELERS = 5
 EM_ROUNDS = 50
 
@@ -90,9 +115,14 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def exact_spans(docs: DataFrame) -> DataFrame:
-    """``id``, the spans of each exact kind, and the ``candidates`` for secrets with the text before them."""
+    """``id``, the spans of each exact kind, and the candidates of each kind that is judged, with the text before them."""
     text = F.coalesce("text", F.lit(""))
-    raw = docs.select("id", text.alias("text"), *(_spans(text, kind).alias(kind) for kind in PATTERNS), _matches(text, CANDIDATE, text.rlike("[0-9]") | text.rlike(SECRET_WORDS)).alias("raw"))
+    searched = {
+        "secret": _matches(text, CANDIDATE, text.rlike("[0-9]") | text.rlike(SECRET_WORDS)),
+        "name": _matches(text, NAME, text.rlike(r"\p{Lu}")),
+        "address": _matches(text, ADDRESS, text.rlike("[0-9]")),
+    }
+    raw = docs.select("id", text.alias("text"), *(_spans(text, kind).alias(kind) for kind in PATTERNS), *(found.alias(kind) for kind, found in searched.items()))
 
     def with_context(c: Column) -> Column:
         start = F.greatest(F.lit(0), c["start"] - CONTEXT_CHARS)
@@ -101,26 +131,50 @@ def exact_spans(docs: DataFrame) -> DataFrame:
     def valid(kind: str) -> Column:
         return F.filter(kind, lambda s: _valid(kind, s["match"])).alias(kind)
 
-    return raw.select("id", *map(valid, PATTERNS), F.transform("raw", with_context).alias("candidates"))
+    return raw.select("id", *map(valid, PATTERNS), *(F.transform(kind, with_context).alias(kind) for kind in searched))
+
+
+def _vote(yes: Column, no: Column | None = None) -> Column:
+    """1 for the kind, -1 against it, 0 undecided."""
+    return F.when(yes, 1).when(no if no is not None else F.lit(False), -1).otherwise(0)
+
+
+def _secret_votes(match: Column, before: Column) -> Column:
+    return F.array(
+        _vote(match.rlike("^[0-9a-f]{16,}$|^[A-Z0-9]{16,}$") & match.rlike("[A-Za-z]"), match.rlike("^[0-9/-]+$|^[A-Za-z]+[0-9]{1,4}$")),
+        _vote(before.rlike(SECRET_WORDS + r"\W{0,5}$") | match.rlike(SECRET_WORDS + "=")),
+        _vote(match.rlike(KEY_PREFIXES)),
+        _vote(before.rlike("[=:]\\s*[\"']?$") | match.rlike("[A-Za-z]=.{6}"), before.rlike(r"[.,;]\s$") | (~match.rlike("[0-9=]") & before.rlike(r"\w\s$"))),
+        _vote(F.length(match) >= 20, F.length(match) < 12),
+    )
 
 
-def _votes(match: Column, before: Column) -> Column:
-    """One vote per labeler: 1 for a secret, -1 against, 0 undecided."""
+def _name_votes(match: Column, before: Column) -> Column:
+    titled = before.rlike(rf"{_TITLE}$")
+    other = ~titled & (match.rlike(rf" {_any(G.NOT_PERSONS)}$") | match.rlike(r"^(\S+) \1"))
+    return F.array(
+        # a title and a listed given name rarely stand together, so they share a labeler
+        _vote((titled | match.rlike(rf"^{_any(G.GIVEN_NAMES)}[ -]")) & ~other, other),
+        _vote(match.rlike(rf"(^| ){_any(G.FAMILY_NAMES)}$"), other),
+        _vote(before.rlike(r"(?i)\b(name|contact|dear|by|from|signed|regards|with|patient|customer|employee|kontakt|von|nom|par|nombre|por)\W{1,3}$")),
+        _vote((titled | match.rlike(" ")) & ~other, other),
+        _vote(titled | match.rlike(r" \p{Lu}\. "), before.rlike(r"(?i)\b(saint|st|the|at|near|der|die|das)\.? $")),
+    )
 
-    def vote(yes: Column, no: Column | None = None) -> Column:
-        return F.when(yes, 1).when(no if no is not None else F.lit(False), -1).otherwise(0)
 
+def _address_votes(match: Column, before: Column) -> Column:
+    full = [w for w in G.STREETS_AFTER if len(w) > 5]
     return F.array(
-        vote(match.rlike("^[0-9a-f]{16,}$|^[A-Z0-9]{16,}$") & match.rlike("[A-Za-z]"), match.rlike("^[0-9/-]+$|^[A-Za-z]+[0-9]{1,4}$")),
-        vote(before.rlike(SECRET_WORDS + r"\W{0,5}$") | match.rlike(SECRET_WORDS + "=")),
-        vote(match.rlike(KEY_PREFIXES)),
-        vote(before.rlike("[=:]\\s*[\"']?$") | match.rlike("[A-Za-z]=.{6}"), before.rlike(r"[.,;]\s$") | (~match.rlike("[0-9=]") & before.rlike(r"\w\s$"))),
-        vote(F.length(match) >= 20, F.length(match) < 12),
+        _vote(match.rlike(rf" {_any(full)}\b|(?:straße|strasse|str\.) |^{_any(G.STREETS_NUMBER_LAST)} | {_any(G.STREETS_NUMBER_FIRST)} ")),
+        _vote(before.rlike(r"(?i)(address|lives? at|living at|ship to|deliver to|adresse|wohnt in der|habite( au)?|domicilio|dirección|vive en)\W{1,3}$"), before.rlike(r"(?i)\b(page|line|room|chapter|figure|the) $")),
+        _vote(match.rlike("[0-9]{5}")),
+        _vote(match.rlike(r"^[0-9]{1,3}[A-Za-z]?,? | [0-9]{1,3}[a-z]?(,|$)"), match.rlike(r"\b(19|20)[0-9]{2}\b")),
+        _vote(before.rlike(r"(?i)(\b(at|in|to|from|near|der|au|en)|[:,])\s$")),
     )
 
 
 def estimate_reliability(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:
-    """Probability that each pattern of votes marks a secret, by expectation-maximisation.
+    """Probability that each pattern of votes marks the kind looked for, by expectation-maximisation.
 
     Labelers are taken as independent given the truth; they start out as mostly right.
     """
@@ -142,7 +196,7 @@ def estimate_reliability(counts: dict[tuple[int, ...], int]) -> dict[tuple[int,
     return posterior
 
 
-def _features(match: Column, before: Column) -> Column:
+def _secret_features(match: Column, before: Column) -> Column:
     """A bounded number of discrete features, each tagged with its position."""
     share = F.floor(4 * F.length(_digits(match)) / F.length(match)).cast("string")
     values = [
@@ -155,9 +209,28 @@ def _features(match: Column, before: Column) -> Column:
     return F.array(*(F.concat(F.lit(f"{k}:"), F.when(F.length(v) <= 12, v).otherwise("")) for k, v in enumerate(values)))
 
 
-def find_secrets(candidates: DataFrame) -> DataFrame:
-    """The rows of ``match`` and ``before`` that the trained classifier takes for secrets."""
-    seen = candidates.withColumns({"votes": _votes(F.col("match"), F.col("before")), "features": _features(F.col("match"), F.col("before"))})
+def _vote_features(votes: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
+    """Features of candidates whose form says little more than the labelers: each vote, and the number of words."""
+
+    def features(match: Column, before: Column) -> Column:
+        values = F.transform(votes(match, before), lambda v, k: F.concat_ws(":", k.cast("string"), v.cast("string")))
+        return F.concat(values, F.array(F.concat(F.lit("words:"), F.least(F.lit(6), F.size(F.split(match, " "))).cast("string"))))
+
+    return features
+
+
+#: Labelers and features of each kind that has no exact form.
+JUDGED = {
+    "secret": (_secret_votes, _secret_features),
+    "name": (_name_votes, _vote_features(_name_votes)),
+    "address": (_address_votes, _vote_features(_address_votes)),
+}
+
+
+def find_likely(candidates: DataFrame, kind: str) -> DataFrame:
+    """The rows of ``match`` and ``before`` that the classifier trained on them takes for the kind."""
+    votes, features = (of(F.col("match"), F.col("before")) for of in JUDGED[kind])
+    seen = candidates.withColumns({"votes": votes, "features": features})
     patterns = {tuple(r["votes"]): r["n"] for r in seen.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not patterns:
         return candidates.limit(0)
@@ -171,24 +244,29 @@ def find_secrets(candidates: DataFrame) -> DataFrame:
     return seen.where(score > 0).select(*candidates.columns)
 
 
+def _apart(spans: Column, start: Column, end: Column) -> Column:
+    return ~F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``id`` with arrays of start and end per kind: the exact kinds and ``secret``, for ``id`` and ``text``.
+    """``id`` with arrays of start and end per kind, the exact ones and those of ``JUDGED``, for ``id`` and ``text``.
 
-    Secrets that overlap an exact span are left out.
+    Judged spans that overlap an exact one are left out, and names within street addresses.
     """
     ensure_checkpointing(docs.sparkSession)
-    found = exact_spans(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    exact = F.concat(*PATTERNS)
-    candidates = found.select("row", exact.alias("exact"), F.explode("candidates").alias("c")).where(
-        ~F.exists("exact", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
-    ).select("row", "c.*")
-    secrets = find_secrets(candidates).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("secret"))
 
     def ends(kind: str) -> Column:
-        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind)
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
-    none = F.array().cast("array<struct<start: int, end: int>>")
-    return found.join(secrets, "row", "left").select("id", *(ends(kind) for kind in PATTERNS), F.coalesce("secret", none).alias("secret"))
+    found = exact_spans(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    result = found.select("row", "id", *(ends(kind).alias(kind) for kind in PATTERNS))
+    for kind in JUDGED:
+        taken = F.concat(*map(ends, [*PATTERNS, *(["address"] if kind == "name" else [])]))
+        candidates = found.select("row", taken.alias("taken"), F.explode(kind).alias("c")).where(_apart(F.col("taken"), F.col("c.start"), F.col("c.end")))
+        likely = find_likely(candidates.select("row", "c.*"), kind).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(kind))
+        none = F.array().cast("array<struct<start: int, end: int>>")
+        result = result.join(likely, "row", "left").withColumn(kind, F.coalesce(kind, none))
+    return result.drop("row")
 
 
 def _listed(*kinds: str) -> Column:
@@ -205,5 +283,5 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(_listed(*PATTERNS), 256).alias("base_sha256"),
-        _listed(*PATTERNS, "secret").alias("spans"),
+        _listed(*PATTERNS, *JUDGED).alias("spans"),
     )
