@@ -57,13 +57,14 @@ def _any(words: Iterable[str]) -> str:
 _WORD = r"\p{Lu}[\p{L}'’-]{1,30}+"
 _OF = r"(?:(?:de la|de los|de las|de|del|du|des) |de l'|d')?"
 _TITLE = rf"(?<![\p{{L}}]){_any(G.TITLES)}\.? "
+#: The capital comes first, as most places in a text fail there.
 NAME = (
-    rf"(?<={_TITLE}){_WORD}(?: {_WORD}){{0,2}}"
-    rf"|(?<![\p{{L}}'’-])(?={_any(G.GIVEN_NAMES)}[ -]){_WORD}(?: \p{{Lu}}\.)?(?: (?:de|del|la|von|van|der)){{0,2}}(?: {_WORD}){{1,2}}"
+    rf"(?=\p{{Lu}})(?<![\p{{L}}'’-])(?:(?<={_TITLE}){_WORD}(?: {_WORD}){{0,2}}"
+    rf"|(?={_any(G.GIVEN_NAMES)}[ -]){_WORD}(?: \p{{Lu}}\.)?(?: (?:de|del|la|von|van|der)){{0,2}}(?: {_WORD}){{1,2}})"
 )
 #: Street and house number in the order of each language, then postal code and town if they follow.
 ADDRESS = (
-    rf"(?:(?<![\p{{L}}0-9.,-])[0-9]{{1,5}}[A-Za-z]?,? (?:(?:{_WORD} ){{1,3}}?{_any(G.STREETS_AFTER)}|{_any(G.STREETS_NUMBER_FIRST)} {_OF}{_WORD}(?: {_WORD}){{0,2}})(?![\p{{L}}])"
+    rf"(?=[0-9\p{{Lu}}])(?:(?<![\p{{L}}0-9.,-])[0-9]{{1,5}}[A-Za-z]?,? (?:(?:{_WORD} ){{1,3}}?{_any(G.STREETS_AFTER)}|{_any(G.STREETS_NUMBER_FIRST)} {_OF}{_WORD}(?: {_WORD}){{0,2}})(?![\p{{L}}])"
     rf"|(?<![\p{{L}}])(?:\p{{Lu}}[\p{{L}}-]{{1,30}}?{_any(G.STREETS_JOINED)}|{_any(G.STREETS_NUMBER_LAST)} {_OF}{_WORD}(?: {_WORD}){{0,2}},?) [0-9]{{1,4}}[a-z]?(?![\p{{L}}0-9]))"
     rf"(?:,? [0-9]{{5}} {_WORD}|, {_WORD}(?: {_WORD})?,?(?: [A-Z]{{2}})? [0-9]{{5}}(?![0-9]))?"
 )
