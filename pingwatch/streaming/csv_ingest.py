@@ -1,8 +1,9 @@
 """Ingesting operator B's CSV files as they land, file by file, into an append-only table.
 
-The file stream source lists the landing folder, takes files oldest first,
-``files_per_trigger`` per micro-batch, and records in its checkpoint which
-files it has taken; the Parquet file sink commits each batch exactly once.
+The file stream source lists the landing folder, takes files oldest first, as
+many per micro-batch as make up ``bytes_per_trigger`` (so that many small
+files don't cost a batch each), and records in its
+checkpoint which files it has taken; the Parquet file sink commits each batch exactly once.
 Together they give "only files not yet loaded, each loaded once", across
 stops and restarts.
 
@@ -22,6 +23,8 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from pingwatch.sources.csv_lines import read_feed_lines
 
+# Text taken per micro-batch, spread over the batch's tasks.
+BYTES_PER_TRIGGER = 1 << 30
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = StructType(
@@ -38,13 +41,14 @@ def _normal(path_col):
     return F.regexp_replace(path_col, "^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
 
 
-def csv_file_lines(spark: SparkSession, landing: str, pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
+def csv_file_lines(spark: SparkSession, landing: str, pattern: str = "*",
+                   bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """A stream of ``file_name, line_no, line`` from whole CSV files landing under ``landing``."""
     root = "/" + landing.split(":", 1)[-1].lstrip("/").rstrip("/") + "/"
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .load(landing)
@@ -62,9 +66,10 @@ def csv_file_lines(spark: SparkSession, landing: str, pattern: str = "*", files_
 
 
 def start_csv_ingest(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
-                     pattern: str = "*.csv", files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                     pattern: str = "*.csv", bytes_per_trigger: int = BYTES_PER_TRIGGER,
+                     available_now: bool = True) -> StreamingQuery:
     """Append the typed rows of every newly landed file to the Parquet table at ``table``."""
-    typed = read_feed_lines(csv_file_lines(spark, landing, pattern, files_per_trigger), schema)
+    typed = read_feed_lines(csv_file_lines(spark, landing, pattern, bytes_per_trigger), schema)
     writer = (
         typed.writeStream.outputMode("append").format("parquet").option("path", table)
         .option("checkpointLocation", checkpoint)
@@ -74,9 +79,9 @@ def start_csv_ingest(spark: SparkSession, landing: str, schema: StructType, tabl
 
 
 def run_csv_ingest(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
-                   pattern: str = "*.csv", files_per_trigger: int = 1) -> DataFrame:
+                   pattern: str = "*.csv", bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Load every file landed so far that is not loaded yet, then return the whole table."""
-    query = start_csv_ingest(spark, landing, schema, table, checkpoint, pattern, files_per_trigger)
+    query = start_csv_ingest(spark, landing, schema, table, checkpoint, pattern, bytes_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

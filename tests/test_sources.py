@@ -26,6 +26,7 @@ from pingwatch.sources.sinks import (
     write_profile,
     write_report,
 )
+from pingwatch.streaming.csv_ingest import run_csv_ingest
 
 FEED_A_SCHEMA = [
     "id:String", "cidade:String", "codigo_cidade:Integer", "adaptado:Boolean", "agencia:String",
@@ -251,3 +252,16 @@ def test_feed_lines_table_matches_plain_python(spark, odd_dir):
     for key, e in expected.items():
         g = tuple(v.replace(tzinfo=dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in got[key])
         assert all(_same(x, y) for x, y in zip(g, e)), (key, g, e)
+
+
+def test_many_small_csv_files_share_a_batch(spark, tmp_path):
+    """Thirty files, one line each, land and are loaded in one batch; the same call again loads nothing twice."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(30):
+        (landing / f"{i:02}.csv").write_text(f"veh_code;speed\nV{i};{i}\n")
+    schema = parse_schema_lines(["veh_code:String", "speed:Double"])
+    for _ in range(2):
+        table = run_csv_ingest(spark, str(landing), schema, f"{tmp_path}/table", f"{tmp_path}/state")
+    assert table.select("file_name").distinct().count() == 30 == table.count()
+    assert [f.name for f in (tmp_path / "state" / "commits").iterdir() if f.name.isdigit()] == ["0"]
