@@ -23,14 +23,15 @@ from pingwatch.operators.consistency import SPEED_LIMITS
 RECORD_KEY = ("id", "atualizado_em")
 
 
-def ping_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files arriving under ``path`` as a stream, oldest first, ``files_per_trigger`` per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(path)
-    )
+def ping_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1) -> DataFrame:
+    """Parquet files arriving under ``path`` as a stream, oldest first, ``files_per_trigger`` per batch.
+
+    With ``None`` a batch takes every file that has landed.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def start_snapshot(aggregate: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

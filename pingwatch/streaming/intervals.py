@@ -1,227 +1,149 @@
 """Reporting intervals kept current as reports stream in, late reports included.
 
-Two chained streaming queries, each with bounded state per key and an
-exactly-once Parquet file sink:
-
-1. **Bucket stage**, keyed by ``(bus, time bucket of the report time)``
-   (one hour by default, shorter for feeds where one id floods). The state
-   holds the bucket's distinct report times with their copy counts, so no
-   key grows with a vehicle's whole history; a placeholder id flooding the
-   feed spreads over its buckets. Each micro-batch merges the new times
-   and emits the *changes* to the bucket's intervals as signed rows: an
-   interval split by a late report is retracted (-1) and its two halves
-   added (+1); a repeated time adds 0-second intervals. It also emits the
-   bucket's first and last time.
-2. **Boundary stage** reads the bucket stage's output as a stream, keyed by
-   bus. Its state is one ``(first, last)`` pair per non-empty bucket of the
-   bus, and it emits the signed changes to the intervals that cross bucket
-   boundaries (a bucket's first time against the last time of the previous
-   non-empty bucket). Bucket summaries only widen, so several summaries of
-   one bucket in a batch merge by min and max, in any order.
-
-The current intervals are the sums of the signed rows of both sinks; the
-readers below turn them into intervals, per-bus means, gap metrics
-(thresholds over each bus's whole history) and silence alerts. Restarting
-either query from its checkpoint neither loses nor repeats a change.
+Every micro-batch is reduced to its distinct ``(bus, report time)`` keys with
+their copy counts, which are stored as the batch's own partition of the
+``keys`` table. Compared with the keys of earlier batches they give the
+*changes* to the intervals, stored as the batch's partition of ``changes``:
+signed rows, in which an interval split by a late report is withdrawn (-1) and
+its two halves are added (+1), and a repeated time adds 0-second intervals.
+
+Keys lie in time buckets (one hour by default). Inside a bucket that the batch
+touches, the keys are sorted once. Intervals that cross buckets follow from
+the first and last time of each bucket alone. So no task sorts a vehicle's
+whole history, and a placeholder id flooding the feed spreads over its buckets.
+
+The current intervals are the sums of the signed rows; the readers below turn
+them into intervals, per-bus means, gap metrics (thresholds over each bus's
+whole history) and silence alerts. A batch that is repeated after a stop
+replaces its partitions, so no change is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pingwatch.operators.intervals import Intervals, expand_weights
+from pingwatch.functions.columns import epoch_seconds
+from pingwatch.operators.intervals import Intervals, expand_weights, timed_keys
 
 BUCKET_SECONDS = 3600
 ALERT_SECONDS = 1800
-MICROS = 1_000_000
+BATCH = "batch_id"
 
+# Times are microseconds since 1970.
+KEY_SCHEMA = StructType(
+    [
+        StructField("bus_id", StringType(), True),
+        StructField("bucket", LongType(), True),
+        StructField("time", LongType(), True),
+        StructField("copies", LongType(), True),
+    ]
+)
 CHANGE_SCHEMA = StructType(
     [
-        StructField("kind", StringType(), False),
         StructField("bus_id", StringType(), True),
-        StructField("bucket", LongType(), False),
-        StructField("updated_at", LongType(), False),
-        StructField("prev_time", LongType(), False),
-        StructField("time_diff", LongType(), False),
-        StructField("change", LongType(), False),
+        StructField("bucket", LongType(), True),
+        StructField("updated_at", LongType(), True),
+        StructField("prev_time", LongType(), True),
+        StructField("change", LongType(), True),
     ]
 )
 
 
-def _rows(kind, bus, bucket, u, p, change) -> pd.DataFrame:
-    u = np.asarray(u, dtype="int64")
-    p = np.asarray(p, dtype="int64")
-    return pd.DataFrame(
-        {
-            "kind": kind,
-            "bus_id": bus,
-            "bucket": np.asarray(bucket, dtype="int64") if np.ndim(bucket) else bucket,
-            "updated_at": u,
-            "prev_time": p,
-            "time_diff": np.floor_divide(u, MICROS) - np.floor_divide(p, MICROS),
-            "change": np.asarray(change, dtype="int64"),
-        }
-    )
+def _change(later: Column, earlier: Column, change: Column | int) -> Column:
+    change = F.lit(change) if isinstance(change, int) else change
+    return F.struct(later.alias("updated_at"), earlier.alias("prev_time"), change.cast("long").alias("change"))
 
 
-def _bucket_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    bus, bucket = key
-    parts = [c["t"].to_numpy(dtype="int64") for c in batches]
-    new = np.concatenate(parts) if parts else np.empty(0, dtype="int64")
-    if new.size == 0:
-        return
-    new_ts, new_cnt = np.unique(new, return_counts=True)
-    if state.exists:
-        old_ts = np.asarray(state.get[0], dtype="int64")
-        old_cnt = np.asarray(state.get[1], dtype="int64")
-    else:
-        old_ts = np.empty(0, dtype="int64")
-        old_cnt = np.empty(0, dtype="int64")
-    merged = np.union1d(old_ts, new_ts)
-    counts = np.zeros(merged.size, dtype="int64")
-    np.add.at(counts, np.searchsorted(merged, old_ts), old_cnt)
-    np.add.at(counts, np.searchsorted(merged, new_ts), new_cnt)
-    was_old = np.isin(merged, old_ts)
-
-    out = []
-    # Steps between consecutive distinct times that involve a new time are added.
-    added = ~(was_old[:-1] & was_old[1:])
-    if added.any():
-        out.append(_rows("change", bus, bucket, merged[1:][added], merged[:-1][added], 1))
-    # Old steps with a new time inserted between their ends are retracted.
-    if old_ts.size >= 2:
-        gap_in_merged = np.searchsorted(merged, old_ts[1:]) - np.searchsorted(merged, old_ts[:-1])
-        split = gap_in_merged > 1
-        if split.any():
-            out.append(_rows("change", bus, bucket, old_ts[1:][split], old_ts[:-1][split], -1))
-    # Copies beyond the first of a time add 0-second intervals.
-    extra = new_cnt - np.where(np.isin(new_ts, old_ts), 0, 1)
-    if (extra > 0).any():
-        out.append(_rows("change", bus, bucket, new_ts[extra > 0], new_ts[extra > 0], extra[extra > 0]))
-    out.append(_rows("bucket", bus, bucket, [merged[-1]], [merged[0]], 0))
-    state.update((merged.tolist(), counts.tolist()))
-    yield pd.concat(out, ignore_index=True)
-
-
-def bucket_changes(stream: DataFrame, entity: str = "id", time: str = "atualizado_em",
-                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Bucket stage: signed interval changes within buckets plus bucket summaries, as a stream."""
-    prepared = stream.where(F.col(time).isNotNull()).select(
-        F.col(entity).alias("bus_id"),
-        F.floor(F.unix_seconds(F.col(time)) / F.lit(bucket_seconds)).cast("long").alias("bucket"),
-        F.unix_micros(F.col(time)).alias("t"),
-    )
-    return prepared.groupBy("bus_id", "bucket").applyInPandasWithState(
-        _bucket_changes,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType="times array<bigint>, copies array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def _moved(later: Column, earlier: Column, old_later: Column, old_earlier: Column) -> list[Column]:
+    """The new interval and the withdrawal of the old one, where they differ; NULL ends mean no interval."""
+    is_now, was = later.isNotNull() & earlier.isNotNull(), old_later.isNotNull() & old_earlier.isNotNull()
+    same = is_now & was & (later == old_later) & (earlier == old_earlier)
+    return [F.when(is_now & ~same, _change(later, earlier, 1)), F.when(was & ~same, _change(old_later, old_earlier, -1))]
 
 
-def _boundary_pairs(buckets: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> set[tuple[int, int, int]]:
-    """``(bucket, first time, last time of the previous non-empty bucket)`` for consecutive buckets."""
-    return {(int(buckets[i]), int(lo[i]), int(hi[i - 1])) for i in range(1, buckets.size)}
-
-
-def _boundary_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (bus,) = key
-    new = pd.concat(list(batches), ignore_index=True)
-    if new.empty:
-        return
-    if state.exists:
-        old = pd.DataFrame({"bucket": state.get[0], "lo": state.get[1], "hi": state.get[2]})
-    else:
-        old = pd.DataFrame({"bucket": pd.Series(dtype="int64"), "lo": pd.Series(dtype="int64"),
-                            "hi": pd.Series(dtype="int64")})
-    incoming = new.rename(columns={"prev_time": "lo", "updated_at": "hi"})[["bucket", "lo", "hi"]]
-    merged = (
-        pd.concat([old, incoming], ignore_index=True)
-        .groupby("bucket", as_index=False)
-        .agg(lo=("lo", "min"), hi=("hi", "max"))
-        .sort_values("bucket")
-    )
-    before = _boundary_pairs(old["bucket"].to_numpy(), old["lo"].to_numpy(), old["hi"].to_numpy())
-    after = _boundary_pairs(merged["bucket"].to_numpy(), merged["lo"].to_numpy(), merged["hi"].to_numpy())
-    state.update((merged["bucket"].tolist(), merged["lo"].tolist(), merged["hi"].tolist()))
-    removed = sorted(before - after)
-    added = sorted(after - before)
-    if not removed and not added:
-        return
-    rows = removed + added
-    yield _rows(
-        "change",
-        bus,
-        [r[0] for r in rows],
-        [r[1] for r in rows],
-        [r[2] for r in rows],
-        [-1] * len(removed) + [1] * len(added),
-    )
+def _emit(rows: DataFrame, changes: list[Column]) -> DataFrame:
+    return rows.select("bus_id", "bucket", F.inline(F.filter(F.array(*changes), lambda c: c.isNotNull())))
 
 
-def boundary_changes(bucket_rows: DataFrame) -> DataFrame:
-    """Boundary stage: signed changes to the intervals crossing bucket boundaries, as a stream."""
-    summaries = bucket_rows.where(F.col("kind") == "bucket")
-    return summaries.groupBy("bus_id").applyInPandasWithState(
-        _boundary_changes,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType="buckets array<bigint>, lo array<bigint>, hi array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def interval_changes(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Signed changes to the intervals of the ``known`` keys once the ``new`` ones join them."""
+    t, old_time = F.col("time"), F.col("old_time")
+    before = (Window.unboundedPreceding, -1)
+    keys = known.select("bus_id", "bucket", "time", F.col("time").alias("old_time"), F.lit(0).cast("long").alias("copies"))
+    added = new.select("bus_id", "bucket", "time", F.lit(None).cast("long").alias("old_time"), "copies")
 
+    ends = keys.union(added).groupBy("bus_id", "bucket").agg(
+        F.min("time").alias("first"), F.max("time").alias("last"),
+        F.min("old_time").alias("old_first"), F.max("old_time").alias("old_last"),
+    )
+    by_bus = Window.partitionBy("bus_id").orderBy("bucket")
+    ends = ends.withColumn("prev", F.lag("last").over(by_bus)).withColumn(
+        "old_prev", F.last("old_last", ignorenulls=True).over(by_bus.rowsBetween(*before))
+    )
+    across = _emit(ends, _moved(F.col("first"), F.col("prev"), F.col("old_first"), F.col("old_prev")))
 
-def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("append").format("parquet").option("path", path)
-        .option("checkpointLocation", checkpoint)
+    touched = new.select(F.col("bus_id").alias("_bus"), F.col("bucket").alias("_bucket")).distinct()
+    beside = keys.join(touched, F.col("bus_id").eqNullSafe(F.col("_bus")) & (F.col("bucket") == F.col("_bucket")), "left_semi")
+    merged = beside.union(added).groupBy("bus_id", "bucket", "time").agg(
+        F.max("old_time").alias("old_time"), F.sum("copies").alias("copies")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    by_time = Window.partitionBy("bus_id", "bucket").orderBy("time")
+    merged = merged.withColumn("prev", F.lag("time").over(by_time)).withColumn(
+        "old_prev", F.last("old_time", ignorenulls=True).over(by_time.rowsBetween(*before))
+    )
+    # Copies beyond the first of a time add 0-second intervals.
+    repeats = F.col("copies") - F.when(old_time.isNull(), 1).otherwise(0)
+    inside = _emit(merged, [*_moved(t, F.col("prev"), old_time, F.col("old_prev")), F.when(repeats > 0, _change(t, t, repeats))])
+    return across.union(inside)
+
+
+def write_interval_changes(batch: DataFrame, batch_id: int, output: str, entity: str = "id",
+                           time: str = "atualizado_em", bucket_seconds: int = BUCKET_SECONDS,
+                           spark: SparkSession | None = None) -> None:
+    """Store the keys of ``batch`` and the changes that they make to the intervals of all earlier batches."""
+    spark = spark or batch.sparkSession
+    bucket = F.floor(epoch_seconds("updated_at") / F.lit(bucket_seconds)).cast("long")
+    (
+        timed_keys(batch, entity, time)
+        .select("bus_id", bucket.alias("bucket"), F.unix_micros("updated_at").alias("time"), "copies")
+        .write.mode("overwrite").parquet(f"{output}/keys/{BATCH}={batch_id}")
+    )
+    keys = spark.read.schema(StructType([*KEY_SCHEMA.fields, StructField(BATCH, LongType())])).parquet(f"{output}/keys")
+    changes = interval_changes(keys.where(F.col(BATCH) < batch_id), keys.where(F.col(BATCH) == batch_id))
+    changes.write.mode("overwrite").parquet(f"{output}/changes/{BATCH}={batch_id}")
 
 
-def start_bucket_stage(stream: DataFrame, output: str, checkpoint: str, entity: str = "id",
-                       time: str = "atualizado_em", available_now: bool = True,
-                       bucket_seconds: int = BUCKET_SECONDS) -> StreamingQuery:
-    """Start the bucket stage; its rows go to ``output/buckets``.
+def start_interval_changes(stream: DataFrame, output: str, checkpoint: str, entity: str = "id",
+                           time: str = "atualizado_em", available_now: bool = True,
+                           bucket_seconds: int = BUCKET_SECONDS) -> StreamingQuery:
+    """Keep the tables ``keys`` and ``changes`` under ``output`` up to date with the stream.
 
-    ``bucket_seconds`` bounds each key's state to that much of one vehicle's
-    history; shorten it when one id floods the feed. Keep it fixed for the
-    life of a checkpoint.
+    ``bucket_seconds`` bounds how much of one vehicle's history a task sorts;
+    shorten it when one id floods the feed. Keep it fixed for the life of a
+    checkpoint.
     """
-    changes = bucket_changes(stream, entity, time, bucket_seconds)
-    return _sink(changes, f"{output}/buckets", f"{checkpoint}/buckets", available_now)
-
-
-def start_boundary_stage(spark: SparkSession, output: str, checkpoint: str, available_now: bool = True,
-                         files_per_trigger: int = 8) -> StreamingQuery:
-    """Start the boundary stage over the bucket stage's sink; its rows go to ``output/boundaries``."""
-    bucket_rows = (
-        spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{output}/buckets")
-    )
-    return _sink(boundary_changes(bucket_rows), f"{output}/boundaries", f"{checkpoint}/boundaries", available_now)
+    spark = stream.sparkSession
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_interval_changes(batch, batch_id, output, entity, time, bucket_seconds, spark)
+    ).option("checkpointLocation", f"{checkpoint}/intervals")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def _changes(spark: SparkSession, output: str) -> DataFrame:
-    inside = spark.read.schema(CHANGE_SCHEMA).parquet(f"{output}/buckets").where(F.col("kind") == "change")
-    across = spark.read.schema(CHANGE_SCHEMA).parquet(f"{output}/boundaries")
-    return inside.unionByName(across)
+    seconds = F.unix_seconds(F.timestamp_micros("updated_at")) - F.unix_seconds(F.timestamp_micros("prev_time"))
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{output}/changes").select(
+        *CHANGE_SCHEMA.fieldNames(), seconds.alias("time_diff")
+    )
 
 
 def _net(changes: DataFrame) -> DataFrame:
     return (
-        changes.groupBy("bus_id", "bucket", "updated_at", "prev_time", "time_diff")
-        .agg(F.sum("change").alias("weight"))
+        changes.groupBy("bus_id", "bucket", "updated_at", "prev_time")
+        .agg(F.sum("change").alias("weight"), F.first("time_diff").alias("time_diff"))
         .where(F.col("weight") > 0)
         .select(
             "bus_id",

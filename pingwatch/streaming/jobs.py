@@ -24,8 +24,7 @@ from pingwatch.streaming.intervals import (
     BUCKET_SECONDS,
     current_alerts,
     current_intervals,
-    start_boundary_stage,
-    start_bucket_stage,
+    start_interval_changes,
     tracked_intervals,
 )
 
@@ -37,7 +36,7 @@ def _await(query) -> None:
 
 
 def run_zero_speed_by_line(spark: SparkSession, landing: str, schema: StructType, output: str,
-                           checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                           checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Per-line zero-speed profile over every report received so far."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
     _await(agg.start_snapshot(agg.line_speed_counts(stream), output, checkpoint))
@@ -45,7 +44,7 @@ def run_zero_speed_by_line(spark: SparkSession, landing: str, schema: StructType
 
 
 def run_null_speed_by_line(spark: SparkSession, landing: str, schema: StructType, output: str,
-                           checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                           checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Per-line missing-speed profile over every report received so far."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
     _await(agg.start_snapshot(agg.line_speed_counts(stream), output, checkpoint))
@@ -53,7 +52,7 @@ def run_null_speed_by_line(spark: SparkSession, landing: str, schema: StructType
 
 
 def run_speed_domain(spark: SparkSession, landing: str, schema: StructType, output: str,
-                     checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                     checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Valid and implausibly high speed counts over every report received so far."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
     _await(agg.start_snapshot(agg.speed_domain_counts(stream), output, checkpoint))
@@ -61,7 +60,7 @@ def run_speed_domain(spark: SparkSession, landing: str, schema: StructType, outp
 
 
 def run_duplicate_rate(spark: SparkSession, landing: str, schema: StructType, output: str,
-                       checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                       checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Share of repeated vehicle-and-timestamp keys over every report received so far."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
     totals = agg.start_snapshot(agg.row_count(stream), f"{output}/totals", f"{checkpoint}/totals")
@@ -74,7 +73,7 @@ def run_duplicate_rate(spark: SparkSession, landing: str, schema: StructType, ou
 
 
 def run_dedup_sink(spark: SparkSession, landing: str, schema: StructType, output: str,
-                   checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                   checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
     """The clean table: the first received copy of every key."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
     _await(start_dedup_sink(stream, output, checkpoint))
@@ -82,26 +81,25 @@ def run_dedup_sink(spark: SparkSession, landing: str, schema: StructType, output
 
 
 def track_intervals(spark: SparkSession, landing: str, schema: StructType, output: str,
-                    checkpoint: str, files_per_trigger: int = 1, bucket_seconds: int = BUCKET_SECONDS) -> None:
+                    checkpoint: str, files_per_trigger: int | None = 1, bucket_seconds: int = BUCKET_SECONDS) -> None:
     """Bring the interval tables under ``output`` up to date with every landed file."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
-    _await(start_bucket_stage(stream, output, checkpoint, bucket_seconds=bucket_seconds))
-    _await(start_boundary_stage(spark, output, checkpoint))
+    _await(start_interval_changes(stream, output, checkpoint, bucket_seconds=bucket_seconds))
 
 
-def run_ping_intervals(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
+def run_ping_intervals(spark, landing, schema, output, checkpoint, files_per_trigger: int | None = 1) -> DataFrame:
     """Every current interval, late reports placed in time order."""
     track_intervals(spark, landing, schema, output, checkpoint, files_per_trigger)
     return current_intervals(spark, output)
 
 
-def run_avg_interval_by_bus(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
+def run_avg_interval_by_bus(spark, landing, schema, output, checkpoint, files_per_trigger: int | None = 1) -> DataFrame:
     """Each bus's current mean reporting interval."""
     track_intervals(spark, landing, schema, output, checkpoint, files_per_trigger)
     return temporal.avg_interval_by_bus(tracked_intervals(spark, output))
 
 
-def run_gap_metrics_by_bus(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
+def run_gap_metrics_by_bus(spark, landing, schema, output, checkpoint, files_per_trigger: int | None = 1) -> DataFrame:
     """Per-bus silence metrics with thresholds over each bus's whole current history."""
     track_intervals(spark, landing, schema, output, checkpoint, files_per_trigger)
     return gaps.gap_metrics_by_bus(tracked_intervals(spark, output))
@@ -122,7 +120,7 @@ def current_bus_scorecard(spark: SparkSession, output: str) -> DataFrame:
     return scorecard_from_counts(rows, intervals)
 
 
-def run_bus_scorecard(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
+def run_bus_scorecard(spark, landing, schema, output, checkpoint, files_per_trigger: int | None = 1) -> DataFrame:
     """Every vehicle's current scorecard: duplicates, missing speeds, intervals and silences, late reports included."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
     _await(agg.start_snapshot(agg.bus_row_counts(stream), f"{output}/counts", f"{checkpoint}/counts"))
@@ -130,13 +128,13 @@ def run_bus_scorecard(spark, landing, schema, output, checkpoint, files_per_trig
     return current_bus_scorecard(spark, output)
 
 
-def run_silence_alerts(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
+def run_silence_alerts(spark, landing, schema, output, checkpoint, files_per_trigger: int | None = 1) -> DataFrame:
     """Silences longer than 30 minutes that still stand after late reports."""
     track_intervals(spark, landing, schema, output, checkpoint, files_per_trigger)
     return current_alerts(spark, output)
 
 
-def run_line_quality_windows(spark, landing, schema, output, checkpoint, files_per_trigger: int = 1) -> DataFrame:
+def run_line_quality_windows(spark, landing, schema, output, checkpoint, files_per_trigger: int | None = 1) -> DataFrame:
     """Per-line zero and missing speed shares in five-minute windows, late reports dropped."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
     _await(start_line_windows(stream, output, checkpoint))
