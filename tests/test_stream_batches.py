@@ -11,6 +11,7 @@ from pingwatch.streaming import jobs
 
 RUNS = [
     jobs.run_avg_interval_by_bus,
+    jobs.run_bus_scorecard,
 ]
 
 
