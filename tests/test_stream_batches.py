@@ -12,6 +12,7 @@ from pingwatch.streaming import jobs
 RUNS = [
     jobs.run_avg_interval_by_bus,
     jobs.run_bus_scorecard,
+    jobs.run_gap_metrics_by_bus,
 ]
 
 
