@@ -13,6 +13,7 @@ RUNS = [
     jobs.run_avg_interval_by_bus,
     jobs.run_bus_scorecard,
     jobs.run_gap_metrics_by_bus,
+    jobs.run_silence_alerts,
 ]
 
 
