@@ -14,6 +14,7 @@ RUNS = [
     jobs.run_bus_scorecard,
     jobs.run_gap_metrics_by_bus,
     jobs.run_silence_alerts,
+    jobs.run_ping_intervals,
 ]
 
 
