@@ -7,17 +7,21 @@ event time. Every micro-batch writes the complete, small aggregate (one row
 per line, or one row) over the previous snapshot, so replaying a batch after
 a restart rewrites the same snapshot and nothing is counted twice. The
 checkpoint folder holds offsets and state; restarting with the same folder
-resumes where the query stopped.
+resumes where the query stopped. The duplicate rate needs every key seen so
+far; those are kept in a table instead, one partition per batch.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pingwatch.functions.columns import pct
+from pingwatch.operators.completeness import key_counts
 from pingwatch.operators.consistency import SPEED_LIMITS
 
 RECORD_KEY = ("id", "atualizado_em")
@@ -88,25 +92,41 @@ def speed_domain_from_counts(counts: DataFrame, limits=SPEED_LIMITS) -> DataFram
     return counts.select(*cols)
 
 
-def row_count(stream: DataFrame) -> DataFrame:
-    """Running count of all reports."""
-    return stream.agg(F.count(F.lit(1)).alias("total_rows"))
+def write_key_counts(batch: DataFrame, batch_id: int, output: str, keys=RECORD_KEY, spark: SparkSession | None = None) -> None:
+    """Store the rows of ``batch`` and the keys that no earlier batch had as its row of ``output/totals``.
+
+    The batch's keys go to ``output/keys``, where later batches find them, however late a copy arrives.
+    """
+    spark = spark or batch.sparkSession
+    counted = key_counts(batch, keys)
+    counted.write.mode("overwrite").parquet(f"{output}/keys/batch_id={batch_id}")
+    stored = spark.read.schema(StructType([*counted.schema.fields, StructField("batch_id", LongType())])).parquet(f"{output}/keys")
+    own = stored.where(F.col("batch_id") == batch_id)
+    seen = stored.where(F.col("batch_id") < batch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    totals = own.agg(F.sum("copies").alias("total_rows")).crossJoin(
+        own.join(seen, same, "left_anti").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
+    totals.write.mode("overwrite").parquet(f"{output}/totals/batch_id={batch_id}")
 
 
-def distinct_key_count(stream: DataFrame, keys=RECORD_KEY) -> DataFrame:
-    """Running count of distinct keys: streaming deduplication (every key kept in state, so a
-    copy counts as a repeat however late it arrives), then a count."""
-    return stream.dropDuplicates(list(keys)).agg(F.count(F.lit(1)).alias("distinct_rows"))
+def start_key_counts(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the row and distinct-key counts under ``output`` current; a repeated batch replaces its own."""
+    spark = stream.sparkSession
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_key_counts(batch, batch_id, output, spark=spark)
+    ).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
-def duplicate_rate_from_counts(totals: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Combine the two one-row snapshots; an empty stream gives ``(0, 0, 0.0)``."""
-    t = totals.agg(F.coalesce(F.sum("total_rows"), F.lit(0)).cast("long").alias("total_rows"))
-    d = distinct.agg(F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("long")).scalar()
-    return t.select(
+def duplicate_rate_from_counts(totals: DataFrame) -> DataFrame:
+    """The rate over the counts of all batches; an empty stream gives ``(0, 0, 0.0)``."""
+    summed = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("total_rows", "distinct_rows")])
+    return summed.select(
         "total_rows",
-        d.alias("distinct_rows"),
-        pct(F.col("total_rows") - d, "total_rows").alias("percent_duplicates"),
+        "distinct_rows",
+        pct(F.col("total_rows") - F.col("distinct_rows"), "total_rows").alias("percent_duplicates"),
     )
 
 

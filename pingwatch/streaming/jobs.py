@@ -63,13 +63,8 @@ def run_duplicate_rate(spark: SparkSession, landing: str, schema: StructType, ou
                        checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Share of repeated vehicle-and-timestamp keys over every report received so far."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
-    totals = agg.start_snapshot(agg.row_count(stream), f"{output}/totals", f"{checkpoint}/totals")
-    distinct = agg.start_snapshot(agg.distinct_key_count(stream), f"{output}/distinct", f"{checkpoint}/distinct")
-    _await(totals)
-    _await(distinct)
-    return agg.duplicate_rate_from_counts(
-        spark.read.parquet(f"{output}/totals"), spark.read.parquet(f"{output}/distinct")
-    )
+    _await(agg.start_key_counts(stream, output, checkpoint))
+    return agg.duplicate_rate_from_counts(spark.read.parquet(f"{output}/totals"))
 
 
 def run_dedup_sink(spark: SparkSession, landing: str, schema: StructType, output: str,

@@ -15,6 +15,7 @@ RUNS = [
     jobs.run_gap_metrics_by_bus,
     jobs.run_silence_alerts,
     jobs.run_ping_intervals,
+    jobs.run_duplicate_rate,
 ]
 
 
