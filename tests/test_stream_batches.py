@@ -16,6 +16,7 @@ RUNS = [
     jobs.run_silence_alerts,
     jobs.run_ping_intervals,
     jobs.run_duplicate_rate,
+    jobs.run_speed_domain,
 ]
 
 
