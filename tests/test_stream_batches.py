@@ -17,6 +17,7 @@ RUNS = [
     jobs.run_ping_intervals,
     jobs.run_duplicate_rate,
     jobs.run_speed_domain,
+    jobs.run_zero_speed_by_line,
 ]
 
 
