@@ -18,6 +18,7 @@ RUNS = [
     jobs.run_duplicate_rate,
     jobs.run_speed_domain,
     jobs.run_zero_speed_by_line,
+    jobs.run_dedup_sink,
 ]
 
 
