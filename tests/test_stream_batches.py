@@ -19,6 +19,7 @@ RUNS = [
     jobs.run_speed_domain,
     jobs.run_zero_speed_by_line,
     jobs.run_dedup_sink,
+    jobs.run_null_speed_by_line,
 ]
 
 
