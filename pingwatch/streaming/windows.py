@@ -10,23 +10,20 @@ push an event-time watermark forward and drop reports that are on time. The
 watermark trails the newest arrival by a day, since a day's arrivals may be
 spread over many files that are read in any order.
 
-State per ``(line, window)`` holds three counts. Each micro-batch emits the
-provisional counts of the windows it touched; when the arrival watermark
-passes a window's close time the window's final row is emitted and its state
-dropped. Rows go to a table partitioned by micro-batch, rewritten on replay,
-so a restart repeats no window. The current result takes, per window, its
-final row or else its latest provisional row.
+Every micro-batch is counted per ``(line, window)`` and added to the windows
+that the batch before it left open. Its partition of the table holds the
+result: a final row for every window that can no longer change and the counts
+so far of those still open. A batch that is repeated after a stop replaces its
+partition, so no window is repeated. The current result takes the final rows
+and the open windows of the latest batch. A report that was read more than a
+day out of arrival order adds a final row of its own, and readers add them up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from pingwatch.functions.columns import pct
@@ -34,7 +31,9 @@ from pingwatch.functions.columns import pct
 WINDOW_SECONDS = 300
 LATENESS_SECONDS = 600
 # Arrival-time watermark delay: the files of one arrival day may be read in any order.
-ARRIVAL_SLACK = "1 day"
+ARRIVAL_SLACK_SECONDS = 86_400
+BATCH = "batch_id"
+COUNTS = ("total_rows", "zero_rows", "null_rows")
 
 OUTPUT_SCHEMA = StructType(
     [
@@ -48,96 +47,67 @@ OUTPUT_SCHEMA = StructType(
 )
 
 
-def _window_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    line, start = key
-    if state.hasTimedOut:
-        total, zero, null = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {"line_code": [line], "window_start": [start], "total_rows": [total], "zero_rows": [zero],
-             "null_rows": [null], "final": [True]}
-        )
-        return
-    total, zero, null = state.get if state.exists else (0, 0, 0)
-    for chunk in batches:
-        speed = chunk["speed"]
-        total += len(chunk)
-        zero += int((speed == 0).sum())
-        null += int(chunk["missing"].sum())
-    state.update((total, zero, null))
-    close = pd.Timestamp(start)
-    if close.tzinfo is None:
-        close = close.tz_localize("UTC")
-    close_ms = int((close + pd.Timedelta(seconds=WINDOW_SECONDS + LATENESS_SECONDS)).timestamp() * 1000)
-    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(
-        {"line_code": [line], "window_start": [start], "total_rows": [total], "zero_rows": [zero],
-         "null_rows": [null], "final": [False]}
-    )
-
-
-def windowed_line_counts(stream: DataFrame, by: str = "codigo_linha", value: str = "velocidade",
+def windowed_line_counts(reports: DataFrame, by: str = "codigo_linha", value: str = "velocidade",
                          time: str = "atualizado_em", received: str = "recebido_em") -> DataFrame:
-    """Stateful per-(line, window) counts with provisional and final rows, as a stream."""
+    """Rows, zero and missing speeds per line and window, and the latest arrival; late reports are left out."""
     start = F.timestamp_seconds(
         F.floor(F.unix_seconds(F.col(time)) / F.lit(WINDOW_SECONDS)) * F.lit(WINDOW_SECONDS)
     )
-    kept = (
-        stream.where(F.col(time).isNotNull())
-        .select(
-            F.col(by).alias("line_code"),
-            start.alias("window_start"),
-            F.col(value).alias("speed"),
-            F.col(value).isNull().alias("missing"),  # pandas does not tell NULL from NaN
-            F.col(received).alias("arrived"),
-        )
-        .where(
-            F.unix_micros("arrived")
-            <= F.unix_micros("window_start") + F.lit((WINDOW_SECONDS + LATENESS_SECONDS) * 1_000_000)
+    speed = F.col(value)
+    return (
+        reports.where(F.col(time).isNotNull())
+        .withColumn("_start", start)
+        .where(F.unix_micros(received) <= F.unix_micros("_start") + F.lit((WINDOW_SECONDS + LATENESS_SECONDS) * 1_000_000))
+        .groupBy(F.col(by).alias("line_code"), F.col("_start").alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(speed == F.lit(0.0)).alias("zero_rows"),
+            F.count_if(speed.isNull()).alias("null_rows"),
+            F.max(received).alias("arrived"),
         )
-        .withWatermark("arrived", ARRIVAL_SLACK)
-    )
-    return kept.groupBy("line_code", "window_start").applyInPandasWithState(
-        _window_counts,
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType="total long, zero long, null long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
 
 
-def start_line_windows(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the windowed stream; each batch's rows become that batch's partition under ``output``."""
+def _table(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(StructType([*OUTPUT_SCHEMA.fields, StructField(BATCH, LongType())])).parquet(output)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output)
-        )
 
-    writer = (
-        windowed_line_counts(stream).writeStream.outputMode("append").foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+def write_windows(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Store the windows that ``batch`` closes and those that it leaves open as its partition of ``output``."""
+    spark = batch.sparkSession
+    counts = windowed_line_counts(batch).persist()
+    try:
+        newest = counts.agg(F.max(F.unix_seconds("arrived"))).first()[0]
+        windows = counts.drop("arrived")
+        if batch_id > 0:
+            left_open = _table(spark, output).where((F.col(BATCH) == batch_id - 1) & ~F.col("final"))
+            windows = windows.unionByName(left_open.select(*windows.columns))
+        closes = F.unix_seconds("window_start") + F.lit(WINDOW_SECONDS + LATENESS_SECONDS + ARRIVAL_SLACK_SECONDS)
+        merged = windows.groupBy("line_code", "window_start").agg(*[F.sum(c).alias(c) for c in COUNTS])
+        merged = merged.withColumn("final", F.coalesce(closes < F.lit(newest).cast("long"), F.lit(False)))
+        merged.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+    finally:
+        counts.unpersist()
+
+
+def start_line_windows(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the windowed stream; each batch's rows become that batch's partition under ``output``."""
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_windows(batch, batch_id, output)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def current_windows(spark: SparkSession, output: str) -> DataFrame:
-    """Per (line, window): the final counts, or the latest provisional ones, with the two shares."""
-    rows = spark.read.schema(StructType(OUTPUT_SCHEMA.fields + [StructField("batch_id", LongType())])).parquet(output)
-    w = Window.partitionBy("line_code", "window_start").orderBy(F.col("final").desc(), F.col("batch_id").desc())
-    latest = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-    return latest.select(
+    """Per (line, window): its counts so far, with the two shares."""
+    rows = _table(spark, output)
+    latest = rows.agg(F.max(BATCH)).first()[0]
+    current = rows.where(F.col("final") | (F.col(BATCH) == F.lit(latest).cast("long")))
+    return current.groupBy("line_code", "window_start").agg(*[F.sum(c).alias(c) for c in COUNTS]).select(
         "line_code",
         "window_start",
-        "total_rows",
-        "zero_rows",
-        "null_rows",
+        *COUNTS,
         pct("zero_rows", "total_rows").alias("percent_zero"),
         pct("null_rows", "total_rows").alias("percent_null"),
     )
-

@@ -20,6 +20,7 @@ RUNS = [
     jobs.run_zero_speed_by_line,
     jobs.run_dedup_sink,
     jobs.run_null_speed_by_line,
+    jobs.run_line_quality_windows,
 ]
 
 
