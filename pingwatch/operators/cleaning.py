@@ -7,7 +7,8 @@ supersedes the others; equally late ones compare column by column in table
 order, NULL smallest and NaN greatest, so the outcome never depends on row
 order. Of identical rows one stays.
 
-Only reports whose key occurs more than once are compared at all. They are
+Only reports whose key occurs more than once, and a few others that a compact
+filter of those keys lets through, are compared and shuffled at all. They are
 first grouped by all their columns, which spreads a key that holds a third of
 the feed and folds its identical copies.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingwatch.operators.intervals import expand_weights
-from pingwatch.operators.large_groups import broadcast_if_small
+from pingwatch.operators.large_groups import with_possible_members
 from pingwatch.session import ensure_checkpointing
 
 KEY = ("id", "atualizado_em")
@@ -55,9 +56,9 @@ def split_feed(feed: DataFrame, highest_speed: float = HIGHEST_SPEED, received:
     sound = judged.where(F.col("reason").isNull()).drop("reason")
 
     repeated = sound.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").checkpoint()
-    marked = sound.join(broadcast_if_small(repeated), key, "left")
-    single = marked.where(F.col("_n").isNull()).select(*columns)
-    versions = marked.where(F.col("_n").isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    marked = with_possible_members(sound, repeated, key, "_compared")
+    single = marked.where(~F.col("_compared")).select(*columns)
+    versions = marked.where("_compared").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     latest = versions.groupBy(*key).agg(F.max(F.struct(F.col(received).alias("_received"), *columns)).alias("_row"))
     survivors = latest.select("_row.*").select(*columns)
 
