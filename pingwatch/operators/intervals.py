@@ -60,10 +60,12 @@ class Intervals:
 
 
 def timed_keys(
-    pings: DataFrame, entity: str = "bus_id", time: str = "updated_at", label: str | None = None
+    pings: DataFrame, entity: str = "bus_id", time: str = "updated_at", label: str | None = None, unique: bool = False
 ) -> DataFrame:
     """Distinct ``(bus_id, updated_at)`` keys with a non-NULL time and their number of copies.
 
+    ``unique`` states that no key repeats in ``pings``, so that its rows need no grouping.
+
     With ``label``, each key also carries the label of its first copy when
     copies are ordered by label ascending, NULL first.
     """
@@ -72,9 +74,12 @@ def timed_keys(
     if label is not None:
         cols.append(F.col(label).alias("_label"))
         aggs.append(F.min(F.struct(F.col("_label").isNotNull(), F.col("_label"))).getField("_label").alias("label"))
+    timed = pings.select(*cols).where(F.col("updated_at").isNotNull())
+    if unique:
+        label_columns = [F.col("_label").alias("label")] if label is not None else []
+        return timed.select("bus_id", "updated_at", F.lit(1).cast("long").alias("copies"), *label_columns)
     return (
-        pings.select(*cols)
-        .where(F.col("updated_at").isNotNull())
+        timed
         .groupBy("bus_id", "updated_at")
         .agg(*aggs)
     )
@@ -131,13 +136,15 @@ def weighted_intervals(
     time: str = "updated_at",
     label: str | None = None,
     bucket_seconds: int = BUCKET_SECONDS,
+    unique: bool = False,
 ) -> Intervals:
     """Weighted reporting intervals of every bus (NULL bus included); see the module notes.
 
     ``label`` names a column to carry along: each interval gets the label of
-    the first copy (label order, NULL first) of its later ping.
+    the first copy (label order, NULL first) of its later ping. ``unique``
+    states that ``pings`` repeats no bus and time.
     """
-    keys = timed_keys(pings, entity, time, label)
+    keys = timed_keys(pings, entity, time, label, unique)
     extra = ["label"] if label is not None else []
     lagged = with_previous(keys, bucket_seconds=bucket_seconds)
 

@@ -168,7 +168,7 @@ def gap_metrics_global(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_metrics_after_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-bus silence figures after dropping repeated vehicle-and-timestamp reports."""
     distinct = completeness.dedup_pings(pings(spark, data_dir).select("bus_id", "updated_at"))
-    return gaps.gap_metrics_by_bus(weighted_intervals(distinct))
+    return gaps.gap_metrics_by_bus(weighted_intervals(distinct, unique=True))
 
 
 def gap_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

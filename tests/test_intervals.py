@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pingwatch.operators import gaps, silences, temporal
 from pingwatch.operators.approx import approx_fleet_interval_quantiles, approx_interval_quantiles_by_bus
-from pingwatch.operators.intervals import expand_intervals, weighted_intervals
+from pingwatch.operators.intervals import expand_intervals, timed_keys, weighted_intervals
 from pingwatch.plans.feeds import pings
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -249,3 +249,12 @@ def test_iterative_threshold_runs_to_its_end(spark):
     assert row.total_gaps == len(lengths) - len(kept)
     again = statistics.mean(kept) + 3 * statistics.stdev(kept)
     assert sum(d > again for d in lengths) == row.total_gaps
+
+
+def test_unique_times_are_not_grouped_again(spark):
+    """Times known to be distinct give the same intervals without another grouping."""
+    pings = spark.range(50).select(F.lit("V1").alias("bus_id"), F.timestamp_seconds(F.col("id") * F.col("id")).alias("updated_at"))
+    assert "Aggregate" not in timed_keys(pings, unique=True)._jdf.queryExecution().optimizedPlan().toString()
+    columns = ["bus_id", "updated_at", "time_diff", "weight"]
+    once, grouped = (weighted_intervals(pings, unique=u).rows.select(columns) for u in (True, False))
+    assert once.count() == 49 and once.exceptAll(grouped).count() == 0
