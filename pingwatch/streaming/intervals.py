@@ -9,12 +9,14 @@ its two halves are added (+1), and a repeated time adds 0-second intervals.
 
 Keys lie in time buckets (one hour by default). Inside a bucket that the batch
 touches, the keys are sorted once. Intervals that cross buckets follow from
-the first and last time of each bucket alone. So no task sorts a vehicle's
-whole history, and a placeholder id flooding the feed spreads over its buckets.
-
-The current intervals are the sums of the signed rows; the readers below turn
-them into intervals, per-bus means, gap metrics (thresholds over each bus's
-whole history) and silence alerts. A batch that is repeated after a stop
+the first and last time of each bucket alone, which every batch stores in the
+small ``ends`` table. So no task sorts a vehicle's whole history, a placeholder
+id flooding the feed spreads over its buckets, and of the earlier keys only
+those in touched buckets are shuffled.
+
+The current intervals are the signed rows taken together; the readers below
+turn them into intervals, per-bus means, gap metrics (thresholds over each
+bus's whole history) and silence alerts. A batch that is repeated after a stop
 replaces its partitions, so no change is lost or counted twice.
 """
 
@@ -27,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pingwatch.functions.columns import epoch_seconds
 from pingwatch.operators.intervals import Intervals, expand_weights, timed_keys
+from pingwatch.operators.large_groups import broadcast_if_small
 
 BUCKET_SECONDS = 3600
 ALERT_SECONDS = 1800
@@ -41,6 +44,14 @@ KEY_SCHEMA = StructType(
         StructField("copies", LongType(), True),
     ]
 )
+END_SCHEMA = StructType(
+    [
+        StructField("bus_id", StringType(), True),
+        StructField("bucket", LongType(), True),
+        StructField("first", LongType(), True),
+        StructField("last", LongType(), True),
+    ]
+)
 CHANGE_SCHEMA = StructType(
     [
         StructField("bus_id", StringType(), True),
@@ -65,39 +76,60 @@ def _moved(later: Column, earlier: Column, old_later: Column, old_earlier: Colum
 
 
 def _emit(rows: DataFrame, changes: list[Column]) -> DataFrame:
-    return rows.select("bus_id", "bucket", F.inline(F.filter(F.array(*changes), lambda c: c.isNotNull())))
+    # Dropping the empty ones afterwards keeps the work in compiled code, which a filter inside the array would leave.
+    return rows.select("bus_id", "bucket", F.inline(F.array(*changes))).where(F.col("change").isNotNull())
 
 
-def interval_changes(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Signed changes to the intervals of the ``known`` keys once the ``new`` ones join them."""
-    t, old_time = F.col("time"), F.col("old_time")
-    before = (Window.unboundedPreceding, -1)
-    keys = known.select("bus_id", "bucket", "time", F.col("time").alias("old_time"), F.lit(0).cast("long").alias("copies"))
-    added = new.select("bus_id", "bucket", "time", F.lit(None).cast("long").alias("old_time"), "copies")
+def bucket_ends(keys: DataFrame) -> DataFrame:
+    """The first and last time of every bucket: ``bus_id, bucket, first, last``."""
+    return keys.groupBy("bus_id", "bucket").agg(F.min("time").alias("first"), F.max("time").alias("last"))
 
-    ends = keys.union(added).groupBy("bus_id", "bucket").agg(
-        F.min("time").alias("first"), F.max("time").alias("last"),
-        F.min("old_time").alias("old_first"), F.max("old_time").alias("old_last"),
+
+def _changes_across(known_ends: DataFrame, new_ends: DataFrame) -> DataFrame:
+    """Signed changes to the intervals between the last time of a bucket and the first of the bus's next one."""
+    none = F.lit(None).cast("long")
+    ends = (
+        known_ends.select("*", F.col("first").alias("old_first"), F.col("last").alias("old_last"))
+        .union(new_ends.select("*", none, none))
+        .groupBy("bus_id", "bucket")
+        .agg(
+            F.min("first").alias("first"), F.max("last").alias("last"),
+            F.min("old_first").alias("old_first"), F.max("old_last").alias("old_last"),
+        )
     )
     by_bus = Window.partitionBy("bus_id").orderBy("bucket")
     ends = ends.withColumn("prev", F.lag("last").over(by_bus)).withColumn(
-        "old_prev", F.last("old_last", ignorenulls=True).over(by_bus.rowsBetween(*before))
+        "old_prev", F.last("old_last", ignorenulls=True).over(by_bus.rowsBetween(Window.unboundedPreceding, -1))
     )
-    across = _emit(ends, _moved(F.col("first"), F.col("prev"), F.col("old_first"), F.col("old_prev")))
+    return _emit(ends, _moved(F.col("first"), F.col("prev"), F.col("old_first"), F.col("old_prev")))
+
 
-    touched = new.select(F.col("bus_id").alias("_bus"), F.col("bucket").alias("_bucket")).distinct()
-    beside = keys.join(touched, F.col("bus_id").eqNullSafe(F.col("_bus")) & (F.col("bucket") == F.col("_bucket")), "left_semi")
-    merged = beside.union(added).groupBy("bus_id", "bucket", "time").agg(
-        F.max("old_time").alias("old_time"), F.sum("copies").alias("copies")
+def _changes_inside(known: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
+    """Signed changes to the intervals inside the ``touched`` buckets, which are those of the ``new`` keys."""
+    t, old_time = F.col("time"), F.col("old_time")
+    touched = touched.select(F.col("bus_id").alias("_bus"), F.col("bucket").alias("_bucket"))
+    beside = known.join(touched, F.col("bus_id").eqNullSafe(F.col("_bus")) & (F.col("bucket") == F.col("_bucket")), "left_semi")
+    merged = (
+        beside.select("bus_id", "bucket", "time", F.col("time").alias("old_time"), F.lit(0).cast("long").alias("copies"))
+        .union(new.select("bus_id", "bucket", "time", F.lit(None).cast("long"), "copies"))
+        # Keys are distinct within a batch, so one shuffle serves both the grouping and the window.
+        .repartition("bus_id", "bucket")
+        .groupBy("bus_id", "bucket", "time")
+        .agg(F.max("old_time").alias("old_time"), F.sum("copies").alias("copies"))
     )
     by_time = Window.partitionBy("bus_id", "bucket").orderBy("time")
     merged = merged.withColumn("prev", F.lag("time").over(by_time)).withColumn(
-        "old_prev", F.last("old_time", ignorenulls=True).over(by_time.rowsBetween(*before))
+        "old_prev", F.last("old_time", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     )
     # Copies beyond the first of a time add 0-second intervals.
     repeats = F.col("copies") - F.when(old_time.isNull(), 1).otherwise(0)
-    inside = _emit(merged, [*_moved(t, F.col("prev"), old_time, F.col("old_prev")), F.when(repeats > 0, _change(t, t, repeats))])
-    return across.union(inside)
+    return _emit(merged, [*_moved(t, F.col("prev"), old_time, F.col("old_prev")), F.when(repeats > 0, _change(t, t, repeats))])
+
+
+def _batches(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that earlier batches stored, and those of this one."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(table)
+    return rows.where(F.col(BATCH) < batch_id).drop(BATCH), rows.where(F.col(BATCH) == batch_id).drop(BATCH)
 
 
 def write_interval_changes(batch: DataFrame, batch_id: int, output: str, entity: str = "id",
@@ -111,15 +143,17 @@ def write_interval_changes(batch: DataFrame, batch_id: int, output: str, entity:
         .select("bus_id", bucket.alias("bucket"), F.unix_micros("updated_at").alias("time"), "copies")
         .write.mode("overwrite").parquet(f"{output}/keys/{BATCH}={batch_id}")
     )
-    keys = spark.read.schema(StructType([*KEY_SCHEMA.fields, StructField(BATCH, LongType())])).parquet(f"{output}/keys")
-    changes = interval_changes(keys.where(F.col(BATCH) < batch_id), keys.where(F.col(BATCH) == batch_id))
+    known, new = _batches(spark, f"{output}/keys", KEY_SCHEMA, batch_id)
+    bucket_ends(new).write.mode("overwrite").parquet(f"{output}/ends/{BATCH}={batch_id}")
+    known_ends, new_ends = _batches(spark, f"{output}/ends", END_SCHEMA, batch_id)
+    changes = _changes_across(known_ends, new_ends).union(_changes_inside(known, new, broadcast_if_small(new_ends)))
     changes.write.mode("overwrite").parquet(f"{output}/changes/{BATCH}={batch_id}")
 
 
 def start_interval_changes(stream: DataFrame, output: str, checkpoint: str, entity: str = "id",
                            time: str = "atualizado_em", available_now: bool = True,
                            bucket_seconds: int = BUCKET_SECONDS) -> StreamingQuery:
-    """Keep the tables ``keys`` and ``changes`` under ``output`` up to date with the stream.
+    """Keep the tables ``keys``, ``ends`` and ``changes`` under ``output`` up to date with the stream.
 
     ``bucket_seconds`` bounds how much of one vehicle's history a task sorts;
     shorten it when one id floods the feed. Keep it fixed for the life of a
