@@ -53,12 +53,15 @@ def flagged_intervals(intervals: Intervals, k: float = GAP_MULTIPLIER) -> DataFr
 
     Output: ``bus_id, bucket, updated_at, prev_time, time_diff, weight,
     repeat, gap_threshold, is_gap``. Repeated-time rows (``repeat``) are
-    0-second intervals and are never gaps.
+    0-second intervals and are never gaps. Intervals summed up per length have
+    no bucket and times; they are few, so their thresholds join by bus.
     """
     rows = intervals.rows.where(F.col("bus_id").isNotNull())
     stats = gap_thresholds(intervals, k, include_null_bus=False)
-    per_bucket = _thresholds_by_bucket(intervals, stats, ["gap_threshold"])
-    joined = rows.join(per_bucket, ["bus_id", "bucket"], "inner")
+    if intervals.buckets is None:
+        joined = rows.join(stats.select("bus_id", "gap_threshold"), "bus_id")
+    else:
+        joined = rows.join(_thresholds_by_bucket(intervals, stats, ["gap_threshold"]), ["bus_id", "bucket"])
     return joined.withColumn(
         "is_gap", F.when(F.col("time_diff") > F.col("gap_threshold"), F.lit(1)).otherwise(F.lit(0))
     )

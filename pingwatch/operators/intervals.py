@@ -52,11 +52,14 @@ class Intervals:
     bucket`` for every non-empty bucket. ``keys``: one row per distinct timed
     key, ``bus_id, bucket, updated_at, copies, prev_time`` (previous distinct
     time of the bus, NULL for its first), partitioned like ``rows``.
+
+    Intervals may also be summed up per bus and length. Then ``rows`` holds
+    ``bus_id, time_diff, weight, repeat``, and there are no buckets or keys.
     """
 
     rows: DataFrame
-    buckets: DataFrame
-    keys: DataFrame
+    buckets: DataFrame | None = None
+    keys: DataFrame | None = None
 
 
 def timed_keys(
@@ -207,12 +210,12 @@ def interval_moments(rows: DataFrame, keys: list[str] | tuple[str, ...] = ("bus_
     does not depend on row order or partitioning. The deviation is NULL with
     fewer than two intervals.
     """
-    d = F.col("time_diff")
-    wide = d.cast("decimal(19,0)")  # squares of intervals over 96 years exceed a long
+    seconds = F.col("time_diff") * F.col("weight")
+    wide = "decimal(19,0)"  # squares of intervals over 96 years exceed a long
     agg = rows.groupBy(*keys).agg(
         F.sum("weight").alias("total_intervals"),
-        F.sum(d).alias("total_seconds"),
-        F.sum(wide * wide).alias("_sq"),
+        F.sum(seconds).alias("total_seconds"),
+        F.sum(seconds.cast(wide) * F.col("time_diff").cast(wide)).alias("_sq"),
     )
     n = F.col("total_intervals")
     s = F.col("total_seconds").cast("decimal(38,0)")

@@ -31,7 +31,7 @@ INTERVAL_BUCKETS = (
 def avg_interval_by_bus(intervals: Intervals) -> DataFrame:
     """Per bus with an interval (NULL pseudo-bus included): ``bus_id, avg_seconds, avg_interval``."""
     agg = intervals.rows.groupBy("bus_id").agg(
-        (F.sum("time_diff").cast("double") / F.sum("weight")).alias("avg_seconds")
+        (F.sum(F.col("time_diff") * F.col("weight")).cast("double") / F.sum("weight")).alias("avg_seconds")
     )
     return agg.select("bus_id", "avg_seconds", hhmmss("avg_seconds").alias("avg_interval"))
 

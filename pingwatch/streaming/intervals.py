@@ -192,9 +192,14 @@ def _net(changes: DataFrame) -> DataFrame:
 
 
 def tracked_intervals(spark: SparkSession, output: str) -> Intervals:
-    """The current net intervals as weighted intervals, usable by every interval operator."""
-    rows = _net(_changes(spark, output))
-    return Intervals(rows, rows.select("bus_id", "bucket").distinct(), rows)
+    """How many current intervals of each length every bus has, for operators that need no times.
+
+    Withdrawn intervals cancel out in the sums, so the signed rows are read
+    once and only one row per bus and length is shuffled.
+    """
+    repeat = F.col("updated_at") == F.col("prev_time")
+    lengths = _changes(spark, output).groupBy("bus_id", "time_diff", repeat.alias("repeat")).agg(F.sum("change").alias("weight"))
+    return Intervals(lengths.where(F.col("weight") > 0))
 
 
 def current_intervals(spark: SparkSession, output: str) -> DataFrame:

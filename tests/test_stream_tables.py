@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingwatch.streaming import jobs
+from pingwatch.streaming.intervals import tracked_intervals
 
 
 @pytest.fixture
@@ -30,3 +31,10 @@ def test_late_reports_split_intervals_between_stored_bucket_ends(spark, tmp_path
     assert sorted(r.time_diff // 60 for r in intervals.collect()) == [5, 5, 90, 100]
     ends = spark.read.parquet(f"{tmp_path}/out/ends").groupBy("batch_id").count().collect()
     assert {tuple(r) for r in ends} == {(0, 2), (1, 2)}
+
+
+def test_gap_metrics_read_one_row_per_bus_and_length(spark, tmp_path, run_twice):
+    result = run_twice(jobs.run_gap_metrics_by_bus, [("a", m) for m in range(0, 40, 2)], [("a", 1), ("b", 5), ("b", 5), ("b", 8)])
+    assert {tuple(r) for r in result.select("bus_id", "total_intervals", "total_gaps").collect()} == {("a", 20, 0), ("b", 2, 0)}
+    rows = tracked_intervals(spark, f"{tmp_path}/out").rows.select("bus_id", "time_diff", "weight").collect()
+    assert sorted(tuple(r) for r in rows) == [("a", 60, 2), ("a", 120, 18), ("b", 0, 1), ("b", 180, 1)]
