@@ -22,6 +22,8 @@ replaces its partitions, so no change is lost or counted twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -175,19 +177,21 @@ def _changes(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _net(changes: DataFrame) -> DataFrame:
-    return (
-        changes.groupBy("bus_id", "bucket", "updated_at", "prev_time")
-        .agg(F.sum("change").alias("weight"), F.first("time_diff").alias("time_diff"))
-        .where(F.col("weight") > 0)
-        .select(
-            "bus_id",
-            "bucket",
-            F.timestamp_micros("updated_at").alias("updated_at"),
-            F.timestamp_micros("prev_time").alias("prev_time"),
-            "time_diff",
-            "weight",
-            (F.col("updated_at") == F.col("prev_time")).alias("repeat"),
-        )
+    """The intervals that were added and not withdrawn since, with their number as ``weight``.
+
+    A withdrawn interval has a report inside it and never returns, and
+    0-second intervals are never withdrawn. So only the withdrawals, which late
+    reports cause, are looked up, and the intervals themselves need no grouping.
+    """
+    ends = ["bus_id", "updated_at", "prev_time"]
+    withdrawn = changes.where(F.col("change") < 0).select(*[F.col(c).alias(f"_{c}") for c in ends])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ends])
+    return changes.where(F.col("change") > 0).join(broadcast_if_small(withdrawn), same, "left_anti").select(
+        "bus_id",
+        F.timestamp_micros("updated_at").alias("updated_at"),
+        F.timestamp_micros("prev_time").alias("prev_time"),
+        "time_diff",
+        F.col("change").alias("weight"),
     )
 
 

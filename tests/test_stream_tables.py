@@ -38,3 +38,11 @@ def test_gap_metrics_read_one_row_per_bus_and_length(spark, tmp_path, run_twice)
     assert {tuple(r) for r in result.select("bus_id", "total_intervals", "total_gaps").collect()} == {("a", 20, 0), ("b", 2, 0)}
     rows = tracked_intervals(spark, f"{tmp_path}/out").rows.select("bus_id", "time_diff", "weight").collect()
     assert sorted(tuple(r) for r in rows) == [("a", 60, 2), ("a", 120, 18), ("b", 0, 1), ("b", 180, 1)]
+
+
+def test_alerts_are_read_without_a_shuffle(capsys, run_twice):
+    alerts = run_twice(jobs.run_silence_alerts, [("a", 0), ("a", 100), ("b", 0)], [("a", 40), ("b", 31)])
+    assert {tuple(r) for r in alerts.select("bus_id", "silent_seconds").collect()} == {("a", 2400), ("a", 3600), ("b", 1860)}
+    capsys.readouterr()
+    alerts.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
