@@ -134,11 +134,12 @@ def bus_quality_scorecard(df: DataFrame, intervals: Intervals, k: float = 3.0) -
 def scorecard_from_counts(rows: DataFrame, intervals: Intervals, k: float = 3.0) -> DataFrame:
     """The vehicle scorecard from ``bus_id, total_rows, distinct_times, null_speeds`` and the intervals."""
     flagged = flagged_intervals(intervals, k)
+    seconds = F.col("time_diff") * F.col("weight")
     per_bus = flagged.groupBy("bus_id").agg(
         F.sum("weight").alias("total_intervals"),
-        F.sum("time_diff").alias("_seconds"),
+        F.sum(seconds).alias("_seconds"),
         F.sum(F.col("is_gap") * F.col("weight")).alias("total_gaps"),
-        F.sum(F.when(F.col("is_gap") == 1, F.col("time_diff")).otherwise(F.lit(0))).alias("total_gap_seconds"),
+        F.sum(F.when(F.col("is_gap") == 1, seconds).otherwise(F.lit(0))).alias("total_gap_seconds"),
     )
     gaps = per_bus.select(
         "bus_id",

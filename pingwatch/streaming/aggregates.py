@@ -8,7 +8,8 @@ per line, or one row) over the previous snapshot, so replaying a batch after
 a restart rewrites the same snapshot and nothing is counted twice. The
 checkpoint folder holds offsets and state; restarting with the same folder
 resumes where the query stopped. The duplicate rate needs every key seen so
-far; those are kept in a table instead, one partition per batch.
+far, and a scorecard every vehicle; those are kept in tables instead, one
+partition per batch.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pingwatch.operators.completeness import key_counts
 from pingwatch.operators.consistency import SPEED_LIMITS
 
 RECORD_KEY = ("id", "atualizado_em")
+BUS_COUNTS = ("total_rows", "untimed_rows", "null_speeds")
 
 
 def ping_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1) -> DataFrame:
@@ -130,10 +132,40 @@ def duplicate_rate_from_counts(totals: DataFrame) -> DataFrame:
     )
 
 
-def bus_row_counts(stream: DataFrame, by: str = "id", time: str = "atualizado_em", value: str = "velocidade") -> DataFrame:
-    """Running row, missing-time and missing-speed counts of every vehicle with a code."""
-    return stream.where(F.col(by).isNotNull()).groupBy(F.col(by).alias("bus_id")).agg(
+def bus_row_counts(reports: DataFrame, by: str = "id", time: str = "atualizado_em", value: str = "velocidade") -> DataFrame:
+    """Row, missing-time and missing-speed counts of every vehicle with a code."""
+    return reports.where(F.col(by).isNotNull()).groupBy(F.col(by).alias("bus_id")).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col(time).isNull()).alias("untimed_rows"),
         F.count_if(F.col(value).isNull()).alias("null_speeds"),
     )
+
+
+def _bus_counts(spark: SparkSession, output: str) -> DataFrame:
+    counts = ", ".join(f"{c} long" for c in BUS_COUNTS)
+    return spark.read.schema(f"bus_id string, {counts}, batch_id long").parquet(output)
+
+
+def write_bus_counts(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Add the counts of ``batch`` to those that the batch before it stored; its partition has one row per vehicle so far."""
+    counts = bus_row_counts(batch)
+    if batch_id > 0:
+        before = _bus_counts(batch.sparkSession, output).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        counts = counts.unionByName(before).groupBy("bus_id").agg(*[F.sum(c).alias(c) for c in BUS_COUNTS])
+    counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+
+def start_bus_counts(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every vehicle's row counts under ``output`` current; a repeated batch replaces its own."""
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_bus_counts(batch, batch_id, output)
+    ).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def current_bus_counts(spark: SparkSession, output: str) -> DataFrame:
+    """One row per vehicle seen so far, as the latest batch stored it."""
+    rows = _bus_counts(spark, output)
+    latest = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == F.lit(latest).cast("long")).drop("batch_id")

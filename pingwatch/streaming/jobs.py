@@ -106,7 +106,7 @@ def current_bus_scorecard(spark: SparkSession, output: str) -> DataFrame:
     A vehicle's distinct times are its timed rows less the 0-second intervals
     that its repeated times give.
     """
-    counts = spark.read.parquet(f"{output}/counts")
+    counts = agg.current_bus_counts(spark, f"{output}/counts")
     intervals = tracked_intervals(spark, output)
     repeats = intervals.rows.where("repeat").groupBy("bus_id").agg(F.sum("weight").alias("repeats"))
     untimed = F.least(F.col("untimed_rows"), F.lit(1))
@@ -118,7 +118,7 @@ def current_bus_scorecard(spark: SparkSession, output: str) -> DataFrame:
 def run_bus_scorecard(spark, landing, schema, output, checkpoint, files_per_trigger: int | None = 1) -> DataFrame:
     """Every vehicle's current scorecard: duplicates, missing speeds, intervals and silences, late reports included."""
     stream = agg.ping_stream(spark, landing, schema, files_per_trigger)
-    _await(agg.start_snapshot(agg.bus_row_counts(stream), f"{output}/counts", f"{checkpoint}/counts"))
+    _await(agg.start_bus_counts(stream, f"{output}/counts", f"{checkpoint}/counts"))
     track_intervals(spark, landing, schema, output, checkpoint, files_per_trigger)
     return current_bus_scorecard(spark, output)
 

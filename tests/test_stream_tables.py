@@ -46,3 +46,11 @@ def test_alerts_are_read_without_a_shuffle(capsys, run_twice):
     capsys.readouterr()
     alerts.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_scorecard_stores_one_row_of_counts_per_vehicle(spark, tmp_path, run_twice):
+    result = run_twice(jobs.run_bus_scorecard, [("a", 0), ("a", 1), ("b", 3)], [("a", 1), ("c", 5)])
+    cards = {tuple(r) for r in result.select("bus_id", "total_rows", "duplicate_rows").collect()}
+    assert cards == {("a", 3, 1), ("b", 1, 0), ("c", 1, 0)}
+    counts = spark.read.parquet(f"{tmp_path}/out/counts").where("batch_id = 1")
+    assert {tuple(r) for r in counts.select("bus_id", "total_rows").collect()} == {("a", 3), ("b", 1), ("c", 1)}
